@@ -25,11 +25,12 @@ def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def _bucketed(df: DataFrame, score: str, groups: list[str], buckets: int,
-              weighted: bool) -> DataFrame:
+def _bucketed(df: DataFrame, score: str, groups: list[str], buckets: int) -> DataFrame:
     """Adds ``_bucket``: how many of the group's quantile bounds lie below
-    the score (monotone in the score).  ``weighted`` takes the bounds over
-    rows, otherwise over the rows given (one per distinct score)."""
+    the score (monotone in the score).  The bounds are quantiles of the rows
+    given: of distinct scores for exact measures, of all rows for bins."""
+    if buckets <= 1:
+        return df.withColumn("_bucket", F.lit(0))
     qs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(score), qs, _ACCURACY).alias("_bounds"))
@@ -50,7 +51,7 @@ def score_counts(df: DataFrame, score: str, label: str,
     agg = df.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"))
-    tagged = _bucketed(agg, score, groups, buckets, weighted=False)
+    tagged = _bucketed(agg, score, groups, buckets)
     btot = tagged.groupBy(*groups, "_bucket").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = (Window.partitionBy(*groups).orderBy("_bucket")
@@ -106,7 +107,7 @@ def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataF
     """AUC from scores grouped into at most ``bins`` equal-frequency bins
     (pairs inside one bin count one half).  One row: n, auc."""
     rows, groups = _grouped(df.where(F.col(score).isNotNull()), [])
-    tagged = _bucketed(rows, score, groups, bins, weighted=True)
+    tagged = _bucketed(rows, score, groups, bins)
     per_bin = tagged.groupBy("_bucket").agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"))
