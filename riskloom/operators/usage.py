@@ -11,11 +11,15 @@ Days without usage count as zero: the variance is over all 45 days of the
 period, not over the observed ones.  Squares of daily flows overflow 64-bit
 integers, so the variance numerators are summed as ``decimal(38,0)`` and
 converted to double once.
+
+The wide expressions are written as SQL text: a table of 71 features is a
+few hundred expressions, and handing each to Spark as one string keeps the
+client-side plan construction cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 45
@@ -35,18 +39,21 @@ PERIOD_STEMS = {"visit_cnt": "times", "visit_dura": "time", "up_flow": "up",
 SEGMENTS = ("web", "app", "all", "lt_web", "lt_app", "lt_all")
 
 
-def _segment_predicates(keyword: str) -> dict[str, Column]:
-    web = F.col("wa_type") == 0
-    app = F.col("wa_type") == 1
-    kw = F.coalesce(F.col("wa_name").contains(keyword), F.lit(False))
-    return {
-        "web": F.coalesce(web, F.lit(False)),
-        "app": F.coalesce(app, F.lit(False)),
-        "all": F.lit(True),
-        "lt_web": F.coalesce(web, F.lit(False)) & kw,
-        "lt_app": F.coalesce(app, F.lit(False)) & kw,
-        "lt_all": kw,
-    }
+def _double(x: float) -> str:
+    """A double literal (a bare ``0.0001`` would be a decimal in Spark SQL)."""
+    return f"{float(x)!r}D"
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _segment_predicates(keyword: str) -> dict[str, str]:
+    web = "coalesce(wa_type = 0, false)"
+    app = "coalesce(wa_type = 1, false)"
+    kw = f"coalesce(contains(wa_name, {_quote(keyword)}), false)"
+    return {"web": web, "app": app, "all": "true",
+            "lt_web": f"{web} AND {kw}", "lt_app": f"{app} AND {kw}", "lt_all": kw}
 
 
 def daily_usage(usage: DataFrame, keyword: str = CARRIER_KEYWORD) -> DataFrame:
@@ -54,19 +61,17 @@ def daily_usage(usage: DataFrame, keyword: str = CARRIER_KEYWORD) -> DataFrame:
     metric (null when the day has no value), and the up/down sums over rows
     where both flows are present, for web, app and all rows."""
     seg = _segment_predicates(keyword)
-    both = F.col("up_flow").isNotNull() & F.col("down_flow").isNotNull()
-    aggs = []
-    for s in SEGMENTS:
-        for m in STEMS:
-            aggs.append(F.sum(F.when(seg[s], F.col(m))).alias(f"{s}__{m}"))
+    both = "up_flow IS NOT NULL AND down_flow IS NOT NULL"
+    aggs = [f"sum(CASE WHEN {seg[s]} THEN {m} END) AS {s}__{m}"
+            for s in SEGMENTS for m in STEMS]
     for s in ("web", "app", "all"):
-        aggs.append(F.sum(F.when(seg[s] & both, F.col("up_flow"))).alias(f"{s}__up_both"))
-        aggs.append(F.sum(F.when(seg[s] & both, F.col("down_flow"))).alias(f"{s}__down_both"))
-    return usage.groupBy("id", "date").agg(*aggs)
+        aggs.append(f"sum(CASE WHEN {seg[s]} AND {both} THEN up_flow END) AS {s}__up_both")
+        aggs.append(f"sum(CASE WHEN {seg[s]} AND {both} THEN down_flow END) AS {s}__down_both")
+    return usage.groupBy("id", "date").agg(*[F.expr(a) for a in aggs])
 
 
-def _dec(c: Column) -> Column:
-    return c.cast("decimal(38,0)")
+def _dec(expr: str) -> str:
+    return f"CAST({expr} AS DECIMAL(38,0))"
 
 
 def usage_profile(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
@@ -74,85 +79,87 @@ def usage_profile(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
     """Per id: for each segment and metric the total ``S``, the number of
     day groups ``k`` with a value and the exact sum of squared day sums;
     flow sums for the ratios; and period totals."""
-    daily = daily_usage(usage, keyword)
-    date = F.col("date")
-    period = F.when(date.between(horizon - PERIOD_LENGTH * PERIODS + 1, horizon),
-                    F.floor((F.lit(horizon) - date) / PERIOD_LENGTH) + 1)
-    daily = daily.withColumn("period", period.cast("int"))
+    first = horizon - PERIOD_LENGTH * PERIODS + 1
+    daily = daily_usage(usage, keyword).withColumn("period", F.expr(
+        f"CASE WHEN date BETWEEN {first} AND {horizon} "
+        f"THEN CAST(floor(({horizon} - date) / {PERIOD_LENGTH}) + 1 AS INT) END"))
     aggs = []
     for s in SEGMENTS:
         for m in STEMS:
-            v = F.col(f"{s}__{m}")
-            aggs += [
-                F.sum(_dec(v)).alias(f"{s}__{m}__S"),
-                F.count(v).alias(f"{s}__{m}__k"),
-                F.sum(_dec(v) * _dec(v)).alias(f"{s}__{m}__SS"),
-            ]
+            v = f"{s}__{m}"
+            aggs += [f"sum({_dec(v)}) AS {v}__S", f"count({v}) AS {v}__k",
+                     f"sum({_dec(v)} * {_dec(v)}) AS {v}__SS"]
     for s in ("web", "app", "all"):
-        aggs += [F.sum(F.col(f"{s}__up_both")).alias(f"{s}__up_both"),
-                 F.sum(F.col(f"{s}__down_both")).alias(f"{s}__down_both")]
+        aggs += [f"sum({s}__up_both) AS {s}__up_both",
+                 f"sum({s}__down_both) AS {s}__down_both"]
     for m in PERIOD_STEMS:
-        v = F.col(f"all__{m}")
-        aggs.append(F.count(F.when(F.col("period").isNotNull(), v)).alias(f"p__{m}__k"))
-        for p in range(1, PERIODS + 1):
-            aggs.append(F.sum(F.when(F.col("period") == p, v)).alias(f"p__{m}__{p}"))
-    aggs.append(F.count_if(F.col("period").isNotNull()).alias("p__rows"))
-    return daily.groupBy("id").agg(*aggs)
+        aggs.append(f"count(CASE WHEN period IS NOT NULL THEN all__{m} END) AS p__{m}__k")
+        aggs += [f"sum(CASE WHEN period = {p} THEN all__{m} END) AS p__{m}__{p}"
+                 for p in range(1, PERIODS + 1)]
+    aggs.append("count_if(period IS NOT NULL) AS p__rows")
+    return daily.groupBy("id").agg(*[F.expr(a) for a in aggs])
 
 
-def _daily_variance(s: str, m: str, horizon: int) -> Column:
+def _daily_variance(s: str, m: str, horizon: int) -> str:
     """Population variance of the ``horizon`` daily totals, missing days 0.
 
     With ``k`` day groups holding a value, total ``S`` and squared sums
     ``SS``: ``(SS - 2*S*A + max(k, H)*A^2) / H`` with ``A = S/H``, i.e.
     ``(H^2*SS + (max(k, H) - 2H)*S^2) / H^3``, evaluated exactly."""
-    S = F.col(f"{s}__{m}__S")
-    k = F.col(f"{s}__{m}__k")
-    SS = F.col(f"{s}__{m}__SS")
-    h = horizon
-    num = (F.lit(h * h).cast("decimal(38,0)") * SS
-           + _dec(F.greatest(k, F.lit(h)) - 2 * h) * (S * S))
-    return F.when(k > 0, num.cast("double") / float(h ** 3))
+    v, h = f"{s}__{m}", horizon
+    num = (f"{_dec(str(h * h))} * {v}__SS"
+           f" + {_dec(f'greatest({v}__k, {h}) - {2 * h}')} * ({v}__S * {v}__S)")
+    return f"CASE WHEN {v}__k > 0 THEN CAST({num} AS DOUBLE) / {_double(h ** 3)} END"
 
 
-def _total(s: str, m: str) -> Column:
-    return F.when(F.col(f"{s}__{m}__k") > 0, F.col(f"{s}__{m}__S").cast("bigint"))
+def _total(s: str, m: str) -> str:
+    return f"CASE WHEN {s}__{m}__k > 0 THEN CAST({s}__{m}__S AS BIGINT) END"
 
 
-def _mean(s: str, m: str, horizon: int) -> Column:
-    return F.when(F.col(f"{s}__{m}__k") > 0,
-                  F.col(f"{s}__{m}__S").cast("double") / float(horizon))
+def _mean(s: str, m: str, horizon: int) -> str:
+    return f"CASE WHEN {s}__{m}__k > 0 THEN CAST({s}__{m}__S AS DOUBLE) / {_double(horizon)} END"
 
 
 def _prefix(s: str) -> str:
     return "wa_" if s == "all" else f"wa_{s}_"
 
 
+def _period_values(m: str) -> list[str]:
+    return [f"CASE WHEN p__{m}__k > 0 THEN CAST(coalesce(p__{m}__{p}, 0) AS BIGINT) END"
+            for p in range(1, PERIODS + 1)]
+
+
+def _period_variance(m: str) -> str:
+    """``(6 * sum p^2 - (sum p)^2) / 36`` over the six period totals, exact."""
+    vals = [_dec(v) for v in _period_values(m)]
+    total = " + ".join(vals)
+    squares = " + ".join(f"{v} * {v}" for v in vals)
+    return (f"CAST({_dec(str(PERIODS))} * ({squares}) - ({total}) * ({total}) AS DOUBLE)"
+            f" / {_double(PERIODS * PERIODS)}")
+
+
 def usage_feature_columns(horizon: int = HORIZON_DAYS,
-                          eps: float = EPS) -> dict[str, Column]:
-    """Every usage feature, name -> expression over :func:`usage_profile`,
-    in the feature-table order."""
-    f: dict[str, Column] = {}
-    totals = {(s, m): _total(s, m) for s in SEGMENTS for m in STEMS}
+                          eps: float = EPS) -> dict[str, str]:
+    """Every usage feature, name -> SQL expression over
+    :func:`usage_profile`, in the feature-table order."""
+    f: dict[str, str] = {}
 
     def ratio(s):
-        up, down = F.col(f"{s}__up_both"), F.col(f"{s}__down_both")
-        return up / (down + F.lit(eps))
+        return f"{s}__up_both / ({s}__down_both + {_double(eps)})"
 
     for s in ("web", "app"):
         for m, stem in STEMS.items():
             p = _prefix(s)
-            f[f"{p}{stem}"] = totals[(s, m)]
+            f[f"{p}{stem}"] = _total(s, m)
             f[f"{p}{stem}a"] = _mean(s, m, horizon)
             f[f"{p}{stem}v"] = _daily_variance(s, m, horizon)
         f[f"{_prefix(s)}ratio"] = ratio(s)
     for m, stem in STEMS.items():
-        web, app = totals[("web", m)], totals[("app", m)]
-        f[f"wa_{stem}_ratio"] = F.when(
-            web.isNotNull() | app.isNotNull(),
-            F.coalesce(web, F.lit(0)).cast("double")
-            / (F.coalesce(app, F.lit(0)).cast("double") + F.lit(eps)))
-        f[f"wa_{stem}"] = totals[("all", m)]
+        web, app = _total("web", m), _total("app", m)
+        f[f"wa_{stem}_ratio"] = (
+            f"CASE WHEN ({web}) IS NOT NULL OR ({app}) IS NOT NULL THEN "
+            f"CAST(coalesce({web}, 0) AS DOUBLE) / (CAST(coalesce({app}, 0) AS DOUBLE) + {_double(eps)}) END")
+        f[f"wa_{stem}"] = _total("all", m)
         f[f"wa_{stem}a"] = _mean("all", m, horizon)
         f[f"wa_{stem}v"] = _daily_variance("all", m, horizon)
     f["wa_ratio"] = ratio("all")
@@ -166,38 +173,8 @@ def usage_feature_columns(horizon: int = HORIZON_DAYS,
     return f
 
 
-def _period_values(m: str) -> list[Column]:
-    has = F.col(f"p__{m}__k") > 0
-    return [F.when(has, F.coalesce(F.col(f"p__{m}__{p}"), F.lit(0)).cast("bigint"))
-            for p in range(1, PERIODS + 1)]
-
-
-def _period_variance(m: str) -> Column:
-    """``(6 * sum p^2 - (sum p)^2) / 36`` over the six period totals, exact."""
-    vals = [_dec(v) for v in _period_values(m)]
-    total = vals[0]
-    squares = vals[0] * vals[0]
-    for v in vals[1:]:
-        total = total + v
-        squares = squares + v * v
-    num = F.lit(PERIODS).cast("decimal(38,0)") * squares - total * total
-    return num.cast("double") / float(PERIODS * PERIODS)
-
-
 def _feature_names() -> list[str]:
-    names = []
-    for seg in ("wa_web_", "wa_app_"):
-        for stem in STEMS.values():
-            names += [f"{seg}{stem}", f"{seg}{stem}a", f"{seg}{stem}v"]
-        names.append(f"{seg}ratio")
-    for stem in STEMS.values():
-        names += [f"wa_{stem}_ratio", f"wa_{stem}", f"wa_{stem}a", f"wa_{stem}v"]
-    names.append("wa_ratio")
-    for seg in ("wa_lt_web_", "wa_lt_app_", "wa_lt_"):
-        for stem in STEMS.values():
-            names += [f"{seg}{stem}a", f"{seg}{stem}v"]
-    names += [f"{stem}_v" for stem in PERIOD_STEMS.values()]
-    return names
+    return list(usage_feature_columns().keys())
 
 
 # The 71 usage features in feature-table order.
@@ -217,7 +194,7 @@ def usage_features(usage: DataFrame, columns: list[str],
     if unknown:
         raise ValueError(f"unknown usage features: {sorted(unknown)}")
     prof = usage_profile(usage, keyword, horizon)
-    return prof.select("id", *[defs[c].alias(c) for c in columns])
+    return prof.selectExpr("id", *[f"{defs[c]} AS {c}" for c in columns])
 
 
 def usage_totals(usage: DataFrame, **kw) -> DataFrame:
@@ -254,23 +231,20 @@ def usage_period_totals(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
                         horizon: int = HORIZON_DAYS) -> DataFrame:
     """Totals in six seven-day periods counted back from the last day, and
     their mean; one row per id with usage rows dated in the periods."""
-    prof = usage_profile(usage, keyword, horizon).where(F.col("p__rows") > 0)
+    prof = usage_profile(usage, keyword, horizon).where("p__rows > 0")
     out = []
     for m, stem in PERIOD_STEMS.items():
         vals = _period_values(m)
-        out += [v.alias(f"{stem}_{p}") for p, v in enumerate(vals, start=1)]
-        total = vals[0]
-        for v in vals[1:]:
-            total = total + v
-        out.append((total.cast("double") / float(PERIODS)).alias(f"{stem}_m"))
-    return prof.select("id", *out)
+        out += [f"{v} AS {stem}_{p}" for p, v in enumerate(vals, start=1)]
+        out.append(f"CAST({' + '.join(vals)} AS DOUBLE) / {_double(PERIODS)} AS {stem}_m")
+    return prof.selectExpr("id", *out)
 
 
 def usage_period_variances(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
                            horizon: int = HORIZON_DAYS) -> DataFrame:
-    prof = usage_profile(usage, keyword, horizon).where(F.col("p__rows") > 0)
-    return prof.select("id", *[_period_variance(m).alias(f"{stem}_v")
-                               for m, stem in PERIOD_STEMS.items()])
+    prof = usage_profile(usage, keyword, horizon).where("p__rows > 0")
+    return prof.selectExpr("id", *[f"{_period_variance(m)} AS {stem}_v"
+                                   for m, stem in PERIOD_STEMS.items()])
 
 
 def usage_feature_table(usage: DataFrame, **kw) -> DataFrame:
@@ -285,16 +259,15 @@ def to_long(wide: DataFrame, features: list[str], filled: bool = False,
 
     Built with ``inline`` over an array of structs, a narrow generator that
     needs no shuffle."""
-    fields = []
+    structs = []
     for pos, name in enumerate(features, start=1):
-        v = F.col(name).cast("double")
-        parts = [F.lit(name).alias("feature"), F.lit(pos).alias("position"),
-                 v.alias("value")]
+        v = f"CAST(`{name}` AS DOUBLE)"
+        parts = f"'feature', '{name}', 'position', {pos}, 'value', {v}"
         if filled:
-            parts.append(F.coalesce(v, F.lit(0.0)).alias("value_filled"))
-        fields.append(F.struct(*parts))
+            parts += f", 'value_filled', coalesce({v}, 0.0)"
+        structs.append(f"named_struct({parts})")
     keep = ["id"] + (extra or [])
-    return wide.select(*keep, F.inline(F.array(*fields)))
+    return wide.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
 
 
 def usage_feature_rows(usage: DataFrame, **kw) -> DataFrame:
@@ -307,7 +280,7 @@ def feature_coverage(table: DataFrame, features: list[str] | None = None) -> Dat
     """Number of rows holding a value, per feature column: one aggregate
     over the table, unpivoted to one row per feature."""
     features = features or [c for c in table.columns if c != "id"]
-    counts = table.agg(*[F.count(F.col(c)).alias(c) for c in features])
+    counts = table.agg(*[F.expr(f"count(`{c}`) AS `{c}`") for c in features])
     return counts.unpivot([], features, "feature", "cnt")
 
 

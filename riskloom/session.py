@@ -29,6 +29,7 @@ def local_session(app_name: str = "riskloom", cores: str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.legacy.javaCharsets", "true")
     )
     if driver_memory:
