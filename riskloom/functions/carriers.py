@@ -61,3 +61,23 @@ def is_person_by_head_digit(length: str | Column = "opp_len",
         & (F.length(head) >= position)
         & (F.substring(head, position, 1) == digit),
         F.lit(False))
+
+
+def carrier_sql(carrier: str, head: str = "opp_head") -> str:
+    """SQL-text form of :func:`is_carrier`."""
+    codes = ", ".join(f"'{c}'" for c in CARRIER_PREFIXES[carrier])
+    return f"coalesce({head} IN ({codes}), false)"
+
+
+def service_line_sql(head: str = "opp_head") -> str:
+    return f"coalesce({head} = '{SERVICE_LINE_HEAD}', false)"
+
+
+def person_sql(length: str = "opp_len") -> str:
+    return f"coalesce({length} = {PERSON_NUMBER_LENGTH}, false)"
+
+
+def person_by_head_digit_sql(position: int = 2, digit: str = "1",
+                             length: str = "opp_len", head: str = "opp_head") -> str:
+    return (f"coalesce({length} = {PERSON_NUMBER_LENGTH} AND length({head}) >= {position}"
+            f" AND substring({head}, {position}, 1) = '{digit}', false)")

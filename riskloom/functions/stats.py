@@ -50,3 +50,26 @@ def smoothed_variance(n: Column, var_pop: Column, mean: Column,
 def safe_divide(a: Column, b: Column) -> Column:
     """``a / b`` or null when ``b`` is zero or null (ANSI-safe)."""
     return F.try_divide(a, b)
+
+
+def day_set_aggs_sql(cond: str | None, name: str, day: str = "day") -> list[str]:
+    """SQL-text form of :func:`day_set_aggs`."""
+    cond = cond or "true"
+    w = _MASK_WIDTH
+    return [
+        f"bit_or(CASE WHEN ({cond}) AND {day} BETWEEN 0 AND {w - 1} "
+        f"THEN shiftleft(CAST(1 AS BIGINT), {day}) END) AS {name}_lo",
+        f"bit_or(CASE WHEN ({cond}) AND {day} BETWEEN {w} AND {2 * w - 1} "
+        f"THEN shiftleft(CAST(1 AS BIGINT), {day} - {w}) END) AS {name}_hi",
+    ]
+
+
+def day_set_size_sql(name: str) -> str:
+    """SQL-text form of :func:`day_set_size`."""
+    return (f"CAST(bit_count(coalesce({name}_lo, CAST(0 AS BIGINT)))"
+            f" + bit_count(coalesce({name}_hi, CAST(0 AS BIGINT))) AS BIGINT)")
+
+
+def double_literal(x: float) -> str:
+    """A double literal for SQL text (a bare ``0.0001`` is a decimal)."""
+    return f"{float(x)!r}D"

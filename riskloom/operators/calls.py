@@ -21,13 +21,14 @@ subscribers with calls but not on the roster keep their true values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.carriers import (is_carrier, is_person,
-                                         is_person_by_head_digit,
-                                         is_service_line)
-from riskloom.functions.stats import day_set_aggs, day_set_size, smoothed_variance
+from riskloom.functions.carriers import (carrier_sql, is_person_by_head_digit,
+                                         person_by_head_digit_sql, person_sql,
+                                         service_line_sql)
+from riskloom.functions.stats import (day_set_aggs_sql, day_set_size_sql,
+                                      double_literal)
 from riskloom.sources.logs import with_call_seconds
 
 EPS = 1e-4          # smoothing added to denominators of shares and means
@@ -72,45 +73,42 @@ CALL_FEATURE_COLUMNS = [
 # --------------------------------------------------------------------------
 # the three aggregates
 # --------------------------------------------------------------------------
+# Expressions are SQL text: the full profile is some two hundred
+# expressions, and one string per expression keeps plan construction cheap.
 
 def call_profile(calls: DataFrame) -> DataFrame:
     """Every decomposable call feature input, one row per id with calls."""
     c = with_call_seconds(calls)
-    person = is_person("opp_len")
-    incoming = F.col("in_out") == 1
-    outgoing = F.col("in_out") == 0
-    dur = F.col("dur_s")
+    person = person_sql()
     aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(incoming).alias("n_in"),
-        F.count_if(outgoing).alias("n_out"),
-        *[F.sum(F.when(F.col("call_type") == code, F.lit(1).cast("bigint")))
-          .alias(f"type_{name}") for name, code in CALL_TYPES.items()],
-        F.sum(dur).alias("dur"),
-        F.sum(F.when(incoming, dur)).alias("dur_in"),
-        F.sum(F.when(person, dur)).alias("dur_person"),
-        F.sum(F.when(~person, dur)).alias("dur_business"),
-        F.count_if(person).alias("person"),
-        F.count_if(person & incoming).alias("person_in"),
-        F.count_if(~person).alias("business"),
-        F.count_if(~person & incoming).alias("business_in"),
-        F.max(dur).alias("dur_max"),
-        F.min(dur).alias("dur_min"),
-        F.var_pop(F.col("d")).alias("d_var_pop"),
-        *[F.count_if(F.col("hour").between(lo, hi)).alias(f"part_{name}")
+        "count(1) AS n",
+        "count_if(in_out = 1) AS n_in",
+        "count_if(in_out = 0) AS n_out",
+        *[f"sum(CASE WHEN call_type = {code} THEN CAST(1 AS BIGINT) END) AS type_{name}"
+          for name, code in CALL_TYPES.items()],
+        "sum(dur_s) AS dur",
+        "sum(CASE WHEN in_out = 1 THEN dur_s END) AS dur_in",
+        f"sum(CASE WHEN {person} THEN dur_s END) AS dur_person",
+        f"sum(CASE WHEN NOT {person} THEN dur_s END) AS dur_business",
+        f"count_if({person}) AS person",
+        f"count_if({person} AND in_out = 1) AS person_in",
+        f"count_if(NOT {person}) AS business",
+        f"count_if(NOT {person} AND in_out = 1) AS business_in",
+        "max(dur_s) AS dur_max",
+        "min(dur_s) AS dur_min",
+        "var_pop(d) AS d_var_pop",
+        *[f"count_if(hour BETWEEN {lo} AND {hi}) AS part_{name}"
           for name, (lo, hi) in DAYPARTS.items()],
-        F.count_if(dur <= SHORT_MAX_S).alias("band_short"),
-        F.count_if((dur > LONG_MIN_S) & (dur < VERY_LONG_MIN_S)).alias("band_long"),
-        F.count_if(dur >= VERY_LONG_MIN_S).alias("band_very_long"),
-        F.count_if(is_carrier("opp_head", "liantong")).alias("carrier_liantong"),
-        F.count_if(is_carrier("opp_head", "yidong")).alias("carrier_yidong"),
-        F.count_if(is_carrier("opp_head", "dianxin")).alias("carrier_dianxin"),
-        F.count_if(is_service_line("opp_head")).alias("carrier_kefu"),
-        *day_set_aggs(F.col("day"), None, "days"),
-        *day_set_aggs(F.col("day"), incoming, "days_in"),
-        *day_set_aggs(F.col("day"), outgoing, "days_out"),
+        f"count_if(dur_s <= {SHORT_MAX_S}) AS band_short",
+        f"count_if(dur_s > {LONG_MIN_S} AND dur_s < {VERY_LONG_MIN_S}) AS band_long",
+        f"count_if(dur_s >= {VERY_LONG_MIN_S}) AS band_very_long",
+        *[f"count_if({carrier_sql(k)}) AS carrier_{k}" for k in ("liantong", "yidong", "dianxin")],
+        f"count_if({service_line_sql()}) AS carrier_kefu",
+        *day_set_aggs_sql(None, "days"),
+        *day_set_aggs_sql("in_out = 1", "days_in"),
+        *day_set_aggs_sql("in_out = 0", "days_out"),
     ]
-    return c.groupBy("id").agg(*aggs)
+    return c.groupBy("id").agg(*[F.expr(a) for a in aggs])
 
 
 def call_contacts(calls: DataFrame, position: int = 2,
@@ -120,12 +118,13 @@ def call_contacts(calls: DataFrame, position: int = 2,
     A counterparty is personal when the number has eleven digits and the
     ``position``-th character of its head is ``digit``; every other row is
     business, so one number can count in both."""
-    person = is_person_by_head_digit("opp_len", "opp_head", position, digit)
-    pairs = (calls.where(F.col("opp_num").isNotNull())
-             .select("id", person.alias("is_person"), "opp_num").distinct())
+    pairs = (calls.where("opp_num IS NOT NULL")
+             .selectExpr("id", f"{person_by_head_digit_sql(position, digit)} AS is_person",
+                         "opp_num")
+             .distinct())
     return pairs.groupBy("id").agg(
-        F.count_if(F.col("is_person")).alias("howmanyperson"),
-        F.count_if(~F.col("is_person")).alias("howmanybusiness"))
+        F.expr("count_if(is_person) AS howmanyperson"),
+        F.expr("count_if(NOT is_person) AS howmanybusiness"))
 
 
 def call_gap_profile(calls: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def call_gap_profile(calls: DataFrame) -> DataFrame:
 
     Gaps are taken between start times cut to the minute.  Within one minute
     every gap is 0; between distinct minutes the gap is the step to the
-    previous distinct minute.  Columns: ``n`` calls, ``m`` distinct minutes,
-    first/last minute and min/max/mean/var_pop of the non-zero-minute steps.
+    previous distinct minute.  Columns: ``g_n`` calls, ``g_m`` distinct
+    minutes, first/last minute and min/max/mean/var_pop of the steps.
     """
     per_minute = (with_call_seconds(calls).groupBy("id", "start_minute")
                   .agg(F.count(F.lit(1)).alias("c")))
@@ -157,93 +156,85 @@ def call_gap_profile(calls: DataFrame) -> DataFrame:
 # feature expressions over the aggregates
 # --------------------------------------------------------------------------
 
-def _minutes(col: str) -> Column:
-    return F.col(col) / 60.0
-
-
-def _profile_features(eps: float) -> dict[str, tuple[Column, Column]]:
+def _profile_features(eps: float) -> dict[str, tuple[str, str]]:
     """name -> (value for an id with calls, value for a silent id)."""
-    n = F.col("n")
-    null_d = F.lit(None).cast("double")
-    null_l = F.lit(None).cast("bigint")
-    zero_l = F.lit(0).cast("bigint")
-    zero_d = F.lit(0.0)
-    time = _minutes("dur")
-    time_in = F.coalesce(_minutes("dur_in"), zero_d)
-    time_person = F.coalesce(_minutes("dur_person"), zero_d)
-    avg = time / (n + F.lit(eps))
+    e = double_literal(eps)
+    time = "(dur / 60.0D)"
+    time_in = "coalesce(dur_in / 60.0D, 0.0D)"
+    time_person = "coalesce(dur_person / 60.0D, 0.0D)"
+    avg = f"({time} / (n + {e}))"
+    mean = f"({time} / n)"
+    null_d, null_l, zero_l, zero_d = ("CAST(NULL AS DOUBLE)", "CAST(NULL AS BIGINT)",
+                                      "CAST(0 AS BIGINT)", "0.0D")
     f = {
-        "call_record": (F.lit(1), F.lit(0)),
-        "call_cnt": (n, null_l),
-        "call_cnt_in": (F.col("n_in"), zero_l),
-        "call_inoutratio": (F.col("n_in") / (n + F.lit(eps)), null_d),
-        **{f"call_{name}": (F.col(f"type_{name}"), null_l) for name in CALL_TYPES},
+        "call_record": ("1", "0"),
+        "call_cnt": ("n", null_l),
+        "call_cnt_in": ("n_in", zero_l),
+        "call_inoutratio": (f"n_in / (n + {e})", null_d),
+        **{f"call_{name}": (f"type_{name}", null_l) for name in CALL_TYPES},
         "call_time": (time, null_d),
         "call_time_in": (time_in, zero_d),
-        "call_time_inoutratio": (time_in / (time + F.lit(eps)), null_d),
+        "call_time_inoutratio": (f"{time_in} / ({time} + {e})", null_d),
         "call_time_person": (time_person, zero_d),
-        "call_time_business": (F.coalesce(_minutes("dur_business"), zero_d), zero_d),
-        "call_time_pbratio": (time_person / (time + F.lit(eps)), null_d),
-        "call_person": (F.col("person"), zero_l),
-        "call_person_in": (F.col("person_in"), zero_l),
-        "call_person_ratio": (F.col("person_in") / (F.col("person") + F.lit(eps)), zero_d),
-        "call_business": (F.col("business"), zero_l),
-        "call_business_in": (F.col("business_in"), zero_l),
-        "call_business_ratio": (F.col("business_in") / (F.col("business") + F.lit(eps)), zero_d),
-        "call_pbratio": (F.col("person") / (n + F.lit(eps)), null_d),
+        "call_time_business": ("coalesce(dur_business / 60.0D, 0.0D)", zero_d),
+        "call_time_pbratio": (f"{time_person} / ({time} + {e})", null_d),
+        "call_person": ("person", zero_l),
+        "call_person_in": ("person_in", zero_l),
+        "call_person_ratio": (f"person_in / (person + {e})", zero_d),
+        "call_business": ("business", zero_l),
+        "call_business_in": ("business_in", zero_l),
+        "call_business_ratio": (f"business_in / (business + {e})", zero_d),
+        "call_pbratio": (f"person / (n + {e})", null_d),
         "call_avgtime": (avg, null_d),
-        **{f"call_{name}": (F.col(f"part_{name}"), zero_l) for name in DAYPARTS},
-        "call_maxtime": (_minutes("dur_max"), null_d),
-        "call_mintime": (_minutes("dur_min"), null_d),
-        "call_timevar": (smoothed_variance(n, F.col("d_var_pop"), time / n, avg, eps), null_d),
-        "call_shorttime": (F.col("band_short"), zero_l),
-        "call_longtime": (F.col("band_long"), zero_l),
-        "call_llongtime": (F.col("band_very_long"), zero_l),
-        "call_liantong": (F.col("carrier_liantong"), zero_l),
-        "call_yidong": (F.col("carrier_yidong"), zero_l),
-        "call_dianxin": (F.col("carrier_dianxin"), zero_l),
-        "call_kefu": (F.col("carrier_kefu"), zero_l),
-        "call_daywithcall": (F.nullif(day_set_size("days"), zero_l), null_l),
-        "call_daywithcallin": (F.nullif(day_set_size("days_in"), zero_l), null_l),
-        "call_daywithcallout": (F.nullif(day_set_size("days_out"), zero_l), null_l),
+        **{f"call_{name}": (f"part_{name}", zero_l) for name in DAYPARTS},
+        "call_maxtime": ("dur_max / 60.0D", null_d),
+        "call_mintime": ("dur_min / 60.0D", null_d),
+        # sum((d - a)^2) = n * var_pop + n * (mean - a)^2, over n + eps
+        "call_timevar": (f"(n * d_var_pop + n * ({mean} - {avg}) * ({mean} - {avg})) / (n + {e})",
+                         null_d),
+        "call_shorttime": ("band_short", zero_l),
+        "call_longtime": ("band_long", zero_l),
+        "call_llongtime": ("band_very_long", zero_l),
+        "call_liantong": ("carrier_liantong", zero_l),
+        "call_yidong": ("carrier_yidong", zero_l),
+        "call_dianxin": ("carrier_dianxin", zero_l),
+        "call_kefu": ("carrier_kefu", zero_l),
+        "call_daywithcall": (f"nullif({day_set_size_sql('days')}, 0)", null_l),
+        "call_daywithcallin": (f"nullif({day_set_size_sql('days_in')}, 0)", null_l),
+        "call_daywithcallout": (f"nullif({day_set_size_sql('days_out')}, 0)", null_l),
     }
     return f
 
 
-def _contact_features() -> dict[str, tuple[Column, Column]]:
-    zero_l = F.lit(0).cast("bigint")
+def _contact_features() -> dict[str, tuple[str, str]]:
+    zero_l = "CAST(0 AS BIGINT)"
     return {
-        "call_howmanyperson": (F.coalesce(F.col("howmanyperson"), zero_l), zero_l),
-        "call_howmanybusiness": (F.coalesce(F.col("howmanybusiness"), zero_l), zero_l),
+        "call_howmanyperson": (f"coalesce(howmanyperson, {zero_l})", zero_l),
+        "call_howmanybusiness": (f"coalesce(howmanybusiness, {zero_l})", zero_l),
     }
 
 
-def _gap_features(eps: float, gap_eps: float, cap: float) -> dict[str, tuple[Column, Column]]:
-    n = F.col("g_n")
-    k = n - 1
-    zeros = n - F.col("g_m")
-    steps = F.col("g_m") - 1
-    cap_c = F.lit(cap)
-    several = n >= 2
-    sum_g = (F.col("g_last") - F.col("g_first")) / 60.0
-    mean = F.when(several, F.least(sum_g / (k + F.lit(gap_eps)), cap_c)).otherwise(cap_c)
-    min_g = F.when(zeros > 0, F.lit(0.0)).otherwise(F.col("g_step_min"))
-    max_g = F.coalesce(F.col("g_step_max"), F.lit(0.0))
+def _gap_features(eps: float, gap_eps: float, cap: float) -> dict[str, tuple[str, str]]:
+    e, ge, c = double_literal(eps), double_literal(gap_eps), double_literal(cap)
+    k = "(g_n - 1)"
+    zeros = "(g_n - g_m)"
+    steps = "(g_m - 1)"
+    sum_g = "((g_last - g_first) / 60.0D)"
+    mean = f"(CASE WHEN g_n >= 2 THEN least({sum_g} / ({k} + {ge}), {c}) ELSE {c} END)"
+    min_g = f"(CASE WHEN {zeros} > 0 THEN 0.0D ELSE g_step_min END)"
+    max_g = "coalesce(g_step_max, 0.0D)"
     # central moment of all k gaps: the non-zero steps merged with the zeros
-    m2_steps = F.coalesce(F.col("g_step_var") * steps, F.lit(0.0))
-    m2 = m2_steps + F.when((steps > 0) & (zeros > 0),
-                           steps * zeros / k * F.col("g_step_mean") * F.col("g_step_mean")
-                           ).otherwise(F.lit(0.0))
-    g_bar = sum_g / k
-    var = F.when(several, (m2 + k * (g_bar - mean) * (g_bar - mean)) / (k + F.lit(gap_eps))
-                 ).otherwise(F.lit(0.0))
-    silent_freq = F.lit(24.0) / (cap_c + F.lit(eps))
+    m2 = (f"(coalesce(g_step_var * {steps}, 0.0D) + CASE WHEN {steps} > 0 AND {zeros} > 0 "
+          f"THEN {steps} * {zeros} / {k} * g_step_mean * g_step_mean ELSE 0.0D END)")
+    g_bar = f"({sum_g} / {k})"
+    var = (f"CASE WHEN g_n >= 2 THEN ({m2} + {k} * ({g_bar} - {mean}) * ({g_bar} - {mean}))"
+           f" / ({k} + {ge}) ELSE 0.0D END")
     return {
-        "call_meanfreq": (mean, cap_c),
-        "call_minfreq": (F.when(several, F.least(min_g, cap_c)).otherwise(cap_c), cap_c),
-        "call_maxfreq": (F.when(several, F.least(max_g, cap_c)).otherwise(cap_c), cap_c),
-        "call_varfreq": (var, F.lit(0.0)),
-        "call_freqoneday": (F.lit(24.0) / (mean + F.lit(eps)), silent_freq),
+        "call_meanfreq": (mean, c),
+        "call_minfreq": (f"CASE WHEN g_n >= 2 THEN least({min_g}, {c}) ELSE {c} END", c),
+        "call_maxfreq": (f"CASE WHEN g_n >= 2 THEN least({max_g}, {c}) ELSE {c} END", c),
+        "call_varfreq": (var, "0.0D"),
+        "call_freqoneday": (f"24.0D / ({mean} + {e})", f"24.0D / ({c} + {e})"),
     }
 
 
@@ -277,11 +268,10 @@ def call_features(calls: DataFrame, roster: DataFrame | None,
     ids = _roster_ids(roster)
     if ids is not None:
         table = ids.join(table, "id", "full")
-    has_calls = F.coalesce(F.col("_has_calls"), F.lit(False))
     defs = {**profile, **contacts, **gaps}
-    out = [F.when(has_calls, defs[c][0]).otherwise(defs[c][1]).alias(c)
+    out = [f"CASE WHEN coalesce(_has_calls, false) THEN {defs[c][0]} ELSE {defs[c][1]} END AS {c}"
            for c in columns]
-    return table.select("id", *out)
+    return table.selectExpr("id", *out)
 
 
 def call_feature_table(calls: DataFrame, roster: DataFrame | None,

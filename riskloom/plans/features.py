@@ -62,11 +62,10 @@ class FeatureTables:
     def _roster_rows(self, cond, with_label: bool) -> DataFrame:
         ids = self.roster.where(cond)
         joined = ids.join(self.merged(), "id", "left")
-        cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                for c in MERGED_FEATURES]
+        cols = [f"coalesce(CAST({c} AS DOUBLE), 0.0D) AS {c}" for c in MERGED_FEATURES]
         if with_label:
-            cols.append(F.col("label").cast("double").alias("lable"))
-        return joined.select("id", *cols)
+            cols.append("CAST(label AS DOUBLE) AS lable")
+        return joined.selectExpr("id", *cols)
 
 
 def merge_feature_tables(spark, data_dir):
