@@ -40,10 +40,23 @@ def with_vector(rows: DataFrame, array_col: str = "features",
     return rows.withColumn(vector_col, array_to_vector(F.col(array_col)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Hash-partitions rows by id over the cluster's default parallelism when
+    the source has fewer splits (a matrix written as one file is one split).
+
+    Model fitting passes over the matrix many times, so giving every core a
+    share once is worth one shuffle of the matrix - one row per subscriber,
+    small beside the logs it was built from."""
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        return rows.repartition(parallelism, "id")
+    return rows
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled matrix rows (id, features, label) with split and vector."""
     rows = load_training_matrix(LogTables(spark, data_dir).risk_matrix())
-    return with_vector(with_split(rows))
+    return with_vector(with_split(spread(rows)))
 
 
 def select_indices(rows: DataFrame, indices: list[int], array_col: str = "features",
