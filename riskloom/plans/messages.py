@@ -98,3 +98,14 @@ SMS_VOLUME_FEATURES_SQL = _select(["id", "sms_cnt", "sms_in", "sms_out", "sms_in
 SMS_DISTINCT_CONTACTS_SQL = _select(["sms_howmanyperson", "sms_howmanybusiness", "id"])
 SMS_DAYPART_COUNTS_SQL = _select(["sms_daytime", "sms_afternoon", "sms_night", "sms_beforedawn", "id"])
 SMS_CARRIER_COUNTS_SQL = _select(["sms_liantong", "sms_dianxin", "sms_yidong", "id"])
+
+SMS_LOG_REJECTS_SQL = f"""
+SELECT id, opp_num, opp_head, opp_len, start_time, in_out,
+  CASE WHEN id IS NULL THEN 'id'
+       WHEN NOT coalesce(regexp_full_match(start_time, '{PACKED_TIME_REGEX}'), false) THEN 'start_time'
+       WHEN NOT coalesce(in_out IN (0, 1), false) THEN 'in_out' END AS reason
+FROM sms
+WHERE id IS NULL
+   OR NOT coalesce(regexp_full_match(start_time, '{PACKED_TIME_REGEX}'), false)
+   OR NOT coalesce(in_out IN (0, 1), false)
+"""
