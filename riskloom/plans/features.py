@@ -88,9 +88,9 @@ def unlabelled_feature_rows(spark, data_dir):
 def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str,
                          fmt: str = "parquet") -> dict[str, str]:
     """Runs the whole feature job and writes every output below ``out_dir``:
-    valid calls partitioned by day, the quarantines, the three feature
-    tables, the merged table, the labelled matrix and the scoring rows (CSV
-    with header).  Each output is replaced on a rerun."""
+    valid calls partitioned by day, valid messages, the quarantines, the
+    three feature tables, the merged table, the labelled matrix and the
+    scoring rows (CSV with header).  Each output is replaced on a rerun."""
     ft = FeatureTables(spark, data_dir, fmt)
     out = out_dir.rstrip("/")
     paths = {
@@ -102,9 +102,15 @@ def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str,
         "merged": f"{out}/merged_features", "matrix": f"{out}/matrix",
         "scoring": f"{out}/scoring_rows",
     }
+    paths["messages"] = f"{out}/messages"
     write_table(ft.calls, paths["calls"], partition_by=["day"])
     write_table(call_log_rejects(ft.tables.voice()), paths["call_rejects"])
+    write_table(ft.messages, paths["messages"])
     write_table(sms_log_rejects(ft.tables.sms()), paths["sms_rejects"])
+    # the feature tables read the written clean logs: validation and time
+    # parsing run once per log, and later scans read only the columns needed
+    ft.calls = spark.read.parquet(paths["calls"])
+    ft.messages = spark.read.parquet(paths["messages"])
     write_csv(ft.call_table(), paths["call_features"])
     write_csv(ft.sms_table(), paths["sms_features"])
     usage = ft.usage_table()

@@ -40,4 +40,12 @@ def test_build_writes_every_output(spark, odd, tmp_path):
     matrix = spark.read.option("header", "true").csv(paths["matrix"])
     assert matrix.columns == ["id"] + f.MERGED_FEATURES + ["lable"]
     assert matrix.count() == f.FeatureTables(spark, odd).labelled_matrix().count()
-    assert spark.read.parquet(paths["calls"]).count() == f.FeatureTables(spark, odd).calls.count()
+    ft = f.FeatureTables(spark, odd)
+    assert spark.read.parquet(paths["calls"]).count() == ft.calls.count()
+    # the call table computed from the written clean log equals the direct one
+    written = spark.read.option("header", "true").option("inferSchema", "true").csv(paths["call_features"])
+    direct = ft.call_table()
+    assert written.count() == direct.count()
+    w = {r.id: r.call_cnt for r in written.select("id", "call_cnt").collect()}
+    d = {r.id: r.call_cnt for r in direct.select("id", "call_cnt").collect()}
+    assert w == d
