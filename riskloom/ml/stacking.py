@@ -85,7 +85,8 @@ def out_of_fold_ensemble(train: DataFrame, valid: DataFrame, folds: int = 3,
                          models: dict | None = None, seed: int = 0):
     """Meta-model fitted on out-of-fold base scores.
 
-    Returns (validation rows with ``score``, fitted bases, meta-model)."""
+    Returns (validation rows scored by the out-of-fold ensemble, the same
+    rows scored by the in-sample ensemble, fitted bases, meta-model)."""
     models = models or BASE_MODELS
     names = list(models)
     train = train.withColumn("_fold", fold_column(folds)).persist()
@@ -98,10 +99,16 @@ def out_of_fold_ensemble(train: DataFrame, valid: DataFrame, folds: int = 3,
         meta_in = VectorAssembler(inputCols=names, outputCol="_meta_fv").transform(oof)
         meta = LogisticRegression(featuresCol="_meta_fv", labelCol=LABEL).fit(meta_in)
         full_bases = fit_bases(train, models, seed)
-        scored = base_scores(full_bases, valid, names)
-        scored = VectorAssembler(inputCols=names, outputCol="_meta_fv").transform(scored)
-        scored = meta.transform(scored).withColumn(
+        assemble = VectorAssembler(inputCols=names, outputCol="_meta_fv")
+        valid_bases = assemble.transform(base_scores(full_bases, valid, names))
+        scored = meta.transform(valid_bases).withColumn(
             "score", vector_to_array("probability")[1])
-        return scored, full_bases, meta
+        # the in-sample meta-model, for comparison: fitted on the scores the
+        # fully fitted bases give their own training rows
+        in_sample = LogisticRegression(featuresCol="_meta_fv", labelCol=LABEL).fit(
+            assemble.transform(base_scores(full_bases, train, names)))
+        in_sample_scored = in_sample.transform(valid_bases).withColumn(
+            "score", vector_to_array("probability")[1])
+        return scored, in_sample_scored, full_bases, meta
     finally:
         train.unpersist()

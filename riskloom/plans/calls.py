@@ -86,7 +86,7 @@ def approx_distinct_contacts(spark, data_dir):
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB dialect) over tables voice and subscribers
+# the same results as SQL (DuckDB dialect) over tables voice and subscribers
 # --------------------------------------------------------------------------
 
 PACKED_TIME_REGEX = "[0-9]{2}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"

@@ -123,7 +123,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB dialect) over voice, sms, wa and subscribers
+# the same results as SQL (DuckDB dialect) over voice, sms, wa and subscribers
 # --------------------------------------------------------------------------
 
 def _merged_wide_sql() -> str:

@@ -193,8 +193,9 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None):
 def out_of_fold_stacking(spark, data_dir, folds: int = 3):
     rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
     valid = rows.where(F.col("split") == "validation")
-    scored, _, _ = stacking.out_of_fold_ensemble(_train(rows), valid, folds)
+    scored, in_sample, _, _ = stacking.out_of_fold_ensemble(_train(rows), valid, folds)
     _report_auc("out-of-fold stacked ensemble", scored)
+    _report_auc("in-sample stacked ensemble", in_sample)
     return scored.select("id", "label", "score")
 
 
@@ -226,7 +227,7 @@ def subscriber_risk_scores(spark: SparkSession, data_dir: str,
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB dialect) over table risk_matrix
+# the same results as SQL (DuckDB dialect) over table risk_matrix
 # --------------------------------------------------------------------------
 
 _FEATS = [f"f{i:03d}" for i in range(1, 72)]

@@ -101,7 +101,7 @@ def call_summary_sql(spark, data_dir):
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB dialect)
+# the same results as SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
 _IDS = "ids AS (SELECT id FROM subscribers WHERE id IS NOT NULL UNION SELECT id FROM v)"

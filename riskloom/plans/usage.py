@@ -69,7 +69,7 @@ def approx_popular_apps(spark, data_dir, threshold: int = 200):
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB dialect) over table wa
+# the same results as SQL (DuckDB dialect) over table wa
 # --------------------------------------------------------------------------
 
 USAGE_ROWS_SQL = """

@@ -167,6 +167,6 @@ def _call_volume_stream_sql() -> str:
     return f"SELECT * FROM ({CALL_VOLUME_FEATURES_SQL}) WHERE call_record = 1"
 
 
-# Reference SQL (DuckDB dialect) for the final call-volume table: the batch
+# The same result as SQL (DuckDB dialect) for the final call-volume table: the batch
 # call-volume features of the subscribers that have valid calls.
 CALL_VOLUME_STREAM_SQL = _call_volume_stream_sql()
