@@ -277,3 +277,19 @@ CALL_GAP_STATS_SQL = _select_calls(
     ["id", "call_meanfreq", "call_minfreq", "call_maxfreq", "call_varfreq",
      "call_freqoneday"])
 LOAD_CALL_LOG_SQL = VALID_CALLS_SQL
+
+
+def call_feature_coverage(spark, data_dir):
+    """Subscribers holding a value, per column of the call feature table:
+    shows which call features are null for silent subscribers or unused
+    call types."""
+    from riskloom.operators.usage import feature_coverage
+    return feature_coverage(call_feature_table(spark, data_dir), ops.CALL_FEATURE_COLUMNS)
+
+
+CALL_FEATURE_COVERAGE_SQL = f"""
+WITH w AS ({CALL_FEATURE_TABLE_SQL})
+SELECT feature, CAST(cnt AS BIGINT) AS cnt FROM (
+  UNPIVOT (SELECT {", ".join(f"count({n}) AS {n}" for n in ops.CALL_FEATURE_COLUMNS)} FROM w)
+  ON {", ".join(ops.CALL_FEATURE_COLUMNS)} INTO NAME feature VALUE cnt)
+"""

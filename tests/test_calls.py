@@ -18,6 +18,7 @@ CASES = [
     ("call_active_days", plans.call_active_days, plans.CALL_ACTIVE_DAYS_SQL, ["id"]),
     ("call_gap_stats", plans.call_gap_stats, plans.CALL_GAP_STATS_SQL, ["id"]),
     ("load_roster", plans.load_roster_table, plans.LOAD_ROSTER_SQL, ["id"]),
+    ("call_feature_coverage", plans.call_feature_coverage, plans.CALL_FEATURE_COVERAGE_SQL, ["feature"]),
 ]
 
 
