@@ -139,14 +139,22 @@ def _dot(weights: list[float], intercept: float):
     return dot + F.lit(float(intercept))
 
 
+def labeled_points(rows: DataFrame):
+    """The rows as an RDD of labelled points for the gradient-descent
+    trainers; persist it when several fits share it."""
+    return _labeled_points(rows)
+
+
 def train_sgd(train: DataFrame, kind: str = "logistic", iterations: int = 100,
               step: float = 1.0, batch_fraction: float = 1.0, l2: float = 0.01,
-              intercept: bool = False, tolerance: float = 0.001) -> Trained:
+              intercept: bool = False, tolerance: float = 0.001,
+              points=None) -> Trained:
     """Linear logistic regression or SVM by mini-batch gradient descent on
     the raw features.  Scores: probability of class 1 (logistic, class 1
-    above 0.5) or the margin (SVM, class 1 above 0)."""
+    above 0.5) or the margin (SVM, class 1 above 0).  ``points`` may hold
+    the training rows already converted by :func:`labeled_points`."""
     from pyspark.mllib.classification import LogisticRegressionWithSGD, SVMWithSGD
-    points = _labeled_points(train)
+    points = points if points is not None else _labeled_points(train)
     if kind == "logistic":
         model = LogisticRegressionWithSGD.train(
             points, iterations=iterations, step=step, miniBatchFraction=batch_fraction,

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from riskloom.ml.metrics import classification_report
 from riskloom.ml.models import (Trained, boosted_trees, fit_probabilistic,
-                                random_forest, train_boosted_trees_by_loss,
-                                train_sgd)
+                                labeled_points, random_forest,
+                                train_boosted_trees_by_loss, train_sgd)
 
 # Forest grid: trees x impurity x depth x bins.
 FOREST_GRID = {"num_trees": [4, 5], "impurity": ["gini", "entropy"],
@@ -57,8 +57,9 @@ def _boosting(train: DataFrame, p: dict) -> Trained:
 
 
 def _sgd(kind: str):
-    def fit(train: DataFrame, p: dict) -> Trained:
-        return train_sgd(train, kind, p["iterations"], p["step"], p["batch_fraction"], p["l2"])
+    def fit(train: DataFrame, p: dict, points=None) -> Trained:
+        return train_sgd(train, kind, p["iterations"], p["step"], p["batch_fraction"],
+                         p["l2"], points=points)
     return fit
 
 
@@ -85,11 +86,14 @@ def grid_search(spark: SparkSession, rows: DataFrame, kind: str,
     fitter = FITTERS[kind]
     train = rows.where(F.col("split") == "train").persist()
     valid = rows.where(F.col("split") == "validation").persist()
+    # the gradient-descent trainers take an RDD of labelled points: convert
+    # the train rows once and share them across the trials
+    points = labeled_points(train).persist() if kind in ("logistic", "svm") else None
     results = []
     try:
         for trial, p in enumerate(grid(params), start=1):
             t0 = time.perf_counter()
-            trained = fitter(train, p)
+            trained = fitter(train, p, points) if points is not None else fitter(train, p)
             scored = trained.score(valid)
             rep = classification_report(scored, "score", "label",
                                         prediction="prediction").first()
@@ -98,6 +102,8 @@ def grid_search(spark: SparkSession, rows: DataFrame, kind: str,
     finally:
         train.unpersist()
         valid.unpersist()
+        if points is not None:
+            points.unpersist()
     schema = T.StructType(
         [T.StructField("trial", T.IntegerType())]
         + [T.StructField(n, _param_type(v)) for n, v in params.items()]
