@@ -103,9 +103,10 @@ def multi_range_call_features(calls: DataFrame, roster: DataFrame | None,
     """Inclusive range profiles for many ranges at once: one row per
     (id, range) for every roster id or id with any valid call.
 
-    One scan and one aggregate keyed by ``(id, range index)``; the id list is
-    expanded by a fixed-size ``inline`` rather than a join against a range
-    table, and the aggregate is joined back on both keys."""
+    One scan and one aggregate keyed by ``(id, range index)``; the range
+    profiles of a subscriber are then gathered into a map (at most one entry
+    per range, so bounded) and expanded over the fixed list of ranges, which
+    needs no join except the one onto the roster."""
     ranges = ranges or WEEKLY_RANGES
     day = F.col("day")
     idx = None
@@ -114,14 +115,19 @@ def multi_range_call_features(calls: DataFrame, roster: DataFrame | None,
             else idx.when(day.between(s, e), F.lit(i))
     rows = with_call_seconds(calls).withColumn("r", idx)
     agg = rows.groupBy("id", "r").agg(*_range_aggs())
-    ids = agg.select("id").distinct()
+    metrics = [c for c in agg.columns if c.startswith("r_")]
+    per_id = agg.groupBy("id").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("r").isNotNull(), F.struct("r", F.struct(*metrics))))).alias("m"))
     if roster is not None:
-        ids = ids.unionByName(roster.select("id")).distinct()
-    grid = ids.select("id", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("r"), F.lit(s).alias("range_start"),
+        per_id = roster.select("id").join(per_id, "id", "full")
+    grid = per_id.select("id", "m", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("ri"), F.lit(s).alias("range_start"),
                  F.lit(e).alias("range_end")) for i, (s, e) in enumerate(ranges)])))
-    joined = grid.join(agg.where(F.col("r").isNotNull()).withColumn("_has", F.lit(True)),
-                       ["id", "r"], "left")
-    vals = _range_values(F.coalesce(F.col("_has"), F.lit(False)))
-    return joined.select("id", "range_start", "range_end",
-                         *[vals[c].alias(c) for c in RANGE_COLUMNS])
+    flat = grid.select("id", "range_start", "range_end",
+                       F.col("m")[F.col("ri")].alias("v"))
+    flat = flat.select("id", "range_start", "range_end",
+                       *[F.col(f"v.{c}").alias(c) for c in metrics],
+                       F.col("v").isNotNull().alias("_has"))
+    vals = _range_values(F.col("_has"))
+    return flat.select("id", "range_start", "range_end",
+                       *[vals[c].alias(c) for c in RANGE_COLUMNS])
