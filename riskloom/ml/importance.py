@@ -38,6 +38,7 @@ def select_features(spark: SparkSession, rows: DataFrame, names: list[str],
     train = rows.where(F.col("split") == "train")
     ranked = feature_importance(spark, train, names, num_trees, max_depth, seed)
     kept = ranked.where(F.col("importance") >= threshold).orderBy("rank")
+    # at most one name per matrix column comes back to the driver
     kept_names = [r["feature"] for r in kept.select("feature").collect()]
     if not kept_names:
         return kept.select("feature", "importance"), None, None
