@@ -12,6 +12,8 @@ count one half throughout.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,22 @@ def _bucketed(df: DataFrame, score: str, groups: list[str], buckets: int) -> Dat
         F.percentile_approx(F.col(score), qs, _ACCURACY).alias("_bounds"))
     # one array of at most buckets - 1 doubles per group: bounded, broadcast
     tagged = df.join(F.broadcast(bounds), groups)
-    return tagged.withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(score)))
-    ).drop("_bounds")
+    return tagged.withColumn("_bucket", _rank_in_bounds("_bounds", score, buckets - 1)) \
+                 .drop("_bounds")
+
+
+def _rank_in_bounds(bounds: str, score: str, n: int):
+    """Number of the sorted ``bounds`` strictly below ``score``, found by
+    binary search: ceil(log2(n + 1)) halving steps instead of n comparisons
+    per row, all inside one JVM-side ``aggregate``."""
+    steps = max(1, math.ceil(math.log2(n + 1)) + 1)
+    return F.expr(
+        f"aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({bounds})), "
+        f"(acc, i) -> IF(acc.lo < acc.hi, "
+        f"IF(element_at({bounds}, CAST((acc.lo + acc.hi) DIV 2 AS INT) + 1) < `{score}`, "
+        f"named_struct('lo', CAST((acc.lo + acc.hi) DIV 2 AS INT) + 1, 'hi', acc.hi), "
+        f"named_struct('lo', acc.lo, 'hi', CAST((acc.lo + acc.hi) DIV 2 AS INT))), acc), "
+        f"acc -> acc.lo)")
 
 
 def score_counts(df: DataFrame, score: str, label: str,

@@ -32,7 +32,7 @@ def test_worked_scores(spark):
     assert rep.auc_hard == pytest.approx(0.583333, abs=1e-6)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
+@pytest.mark.parametrize("buckets", [1, 3, 16, 64, 256])
 def test_bucketed_auc_equals_brute_force(spark, buckets):
     rng = random.Random(buckets)
     # invented scores with many ties, spread over several groups
