@@ -38,50 +38,62 @@ def load_roster_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_feature_table(spark, data_dir):
+    """The 46-column call profile for every roster subscriber and every caller."""
     return ops.call_feature_table(*_inputs(spark, data_dir))
 
 
 def call_volume_features(spark, data_dir):
+    """Activity flag, calls, incoming calls, minutes and incoming shares per subscriber."""
     return ops.call_volume_features(*_inputs(spark, data_dir))
 
 
 def call_type_counts(spark, data_dir):
+    """Calls per call type (local to international), null for a type never used."""
     return ops.call_type_counts(*_inputs(spark, data_dir))
 
 
 def call_party_features(spark, data_dir):
+    """Calls and minutes with persons versus businesses, and their shares."""
     return ops.call_party_features(*_inputs(spark, data_dir))
 
 
 def call_distinct_contacts(spark, data_dir):
+    """Distinct personal and business counterparties per subscriber."""
     return ops.call_distinct_contacts(*_inputs(spark, data_dir))
 
 
 def call_duration_stats(spark, data_dir):
+    """Smoothed mean, maximum, minimum and smoothed variance of call minutes."""
     return ops.call_duration_stats(*_inputs(spark, data_dir))
 
 
 def call_daypart_counts(spark, data_dir):
+    """Calls starting in each of four overlapping parts of the day."""
     return ops.call_daypart_counts(*_inputs(spark, data_dir))
 
 
 def call_duration_band_counts(spark, data_dir):
+    """Counts of short, long and very long calls."""
     return ops.call_duration_band_counts(*_inputs(spark, data_dir))
 
 
 def call_carrier_counts(spark, data_dir):
+    """Calls to each mobile carrier by number prefix and to the service line."""
     return ops.call_carrier_counts(*_inputs(spark, data_dir))
 
 
 def call_active_days(spark, data_dir):
+    """Distinct days with any call, an incoming call and an outgoing call."""
     return ops.call_active_days(*_inputs(spark, data_dir))
 
 
 def call_gap_stats(spark, data_dir):
+    """Mean, minimum, maximum and variance of hours between calls, and calls per day."""
     return ops.call_gap_stats(*_inputs(spark, data_dir))
 
 
 def approx_distinct_contacts(spark, data_dir):
+    """Distinct counterparties estimated with HyperLogLog sketches, for very large logs."""
     return ops.approx_distinct_contacts(*_inputs(spark, data_dir))
 
 

@@ -18,6 +18,7 @@ from riskloom.sources.sinks import write_table
 
 def ingest_call_log(spark: SparkSession, data_dir: str, out_dir: str,
                     fmt: str = "parquet") -> dict[str, str]:
+    """Writes the valid call rows partitioned by start day, and the rejected rows with their reason."""
     voice = LogTables(spark, data_dir, fmt).voice()
     out = out_dir.rstrip("/")
     paths = {"calls": f"{out}/calls", "call_rejects": f"{out}/call_rejects"}
@@ -28,6 +29,7 @@ def ingest_call_log(spark: SparkSession, data_dir: str, out_dir: str,
 
 def ingest_sms_log(spark: SparkSession, data_dir: str, out_dir: str,
                    fmt: str = "parquet") -> dict[str, str]:
+    """Writes the valid message rows and the rejected rows with their reason."""
     sms = LogTables(spark, data_dir, fmt).sms()
     out = out_dir.rstrip("/")
     paths = {"messages": f"{out}/messages", "sms_rejects": f"{out}/sms_rejects"}
@@ -38,6 +40,7 @@ def ingest_sms_log(spark: SparkSession, data_dir: str, out_dir: str,
 
 def ingest_usage_log(spark: SparkSession, data_dir: str, out_dir: str,
                      fmt: str = "parquet") -> dict[str, str]:
+    """Writes the usage rows that carry at least one metric."""
     wa = LogTables(spark, data_dir, fmt).wa()
     path = f"{out_dir.rstrip('/')}/usage"
     write_table(load_usage_log(wa), path)

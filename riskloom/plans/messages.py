@@ -28,22 +28,27 @@ def sms_log_rejects(spark, data_dir):
 
 
 def sms_feature_table(spark, data_dir):
+    """The 13-column message profile for every roster subscriber and every sender."""
     return ops.sms_feature_table(*_inputs(spark, data_dir))
 
 
 def sms_volume_features(spark, data_dir):
+    """Messages, incoming, outgoing and the incoming share per subscriber."""
     return ops.sms_volume_features(*_inputs(spark, data_dir))
 
 
 def sms_distinct_contacts(spark, data_dir):
+    """Distinct message counterparties with eleven-digit numbers and with others."""
     return ops.sms_distinct_contacts(*_inputs(spark, data_dir))
 
 
 def sms_daypart_counts(spark, data_dir):
+    """Messages in each of four overlapping parts of the day."""
     return ops.sms_daypart_counts(*_inputs(spark, data_dir))
 
 
 def sms_carrier_counts(spark, data_dir):
+    """Messages exchanged with each mobile carrier by number prefix."""
     return ops.sms_carrier_counts(*_inputs(spark, data_dir))
 
 

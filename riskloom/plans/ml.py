@@ -49,19 +49,23 @@ def split_dataset(spark, data_dir):
 
 
 def univariate_feature_auc(spark, data_dir):
+    """Screens every matrix feature by the AUC of its raw value as a score."""
     matrix = LogTables(spark, data_dir).risk_matrix()
     return metrics.univariate_feature_auc(matrix, matrix_feature_names(matrix))
 
 
 def roc_curve(spark, data_dir, column: str = "f002"):
+    """False and true positive rates at every distinct value of one matrix column."""
     return metrics.roc_curve(LogTables(spark, data_dir).risk_matrix(), column, "lable")
 
 
 def binned_roc_auc(spark, data_dir, column: str = "f002"):
+    """AUC of one matrix column from at most 1,000 equal-frequency bins."""
     return metrics.binned_auc(LogTables(spark, data_dir).risk_matrix(), column, "lable")
 
 
 def classification_report(spark, data_dir, column: str = "f003", threshold: float = 0.5):
+    """Confusion counts and measures of one [0, 1] column thresholded at 0.5, plus its AUC."""
     return metrics.classification_report(LogTables(spark, data_dir).risk_matrix(),
                                          column, "lable", threshold)
 
@@ -73,17 +77,20 @@ def _fit_and_score(name, rows, trained, with_prediction=False):
 
 
 def train_random_forest(spark, data_dir, num_trees: int = 500, max_depth: int = 10):
+    """Validation scores of a random forest fitted on the train split."""
     rows = _rows(spark, data_dir)
     return _fit_and_score("random forest", rows,
                           models.train_random_forest(_train(rows), num_trees, max_depth))
 
 
 def train_boosted_trees(spark, data_dir, rounds: int = 6):
+    """Validation scores of logistic-loss boosted trees fitted on the train split."""
     rows = _rows(spark, data_dir)
     return _fit_and_score("boosted trees", rows, models.train_boosted_trees(_train(rows), rounds))
 
 
 def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared"):
+    """Validation margins and classes of boosted trees with squared or absolute loss."""
     rows = _rows(spark, data_dir)
     scored = models.validation_scores(
         models.train_boosted_trees_by_loss(_train(rows), loss), rows, with_prediction=True)
@@ -93,11 +100,13 @@ def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared"):
 
 
 def train_logistic(spark, data_dir):
+    """Validation probabilities of an unpenalised logistic regression."""
     rows = _rows(spark, data_dir)
     return _fit_and_score("logistic regression", rows, models.train_logistic(_train(rows)))
 
 
 def train_linear_svm(spark, data_dir):
+    """Validation margins of a linear support vector machine."""
     rows = _rows(spark, data_dir)
     return _fit_and_score("linear SVM", rows, models.train_linear_svm(_train(rows)))
 
@@ -112,10 +121,12 @@ def _sgd_job(spark, data_dir, kind):
 
 
 def train_logistic_sgd(spark, data_dir):
+    """Validation probabilities of logistic regression fitted by mini-batch gradient descent."""
     return _sgd_job(spark, data_dir, "logistic")
 
 
 def train_svm_sgd(spark, data_dir):
+    """Validation margins of a linear SVM fitted by mini-batch gradient descent."""
     return _sgd_job(spark, data_dir, "svm")
 
 
@@ -129,12 +140,14 @@ def score_subscribers(spark, data_dir, num_trees: int = 500, max_depth: int = 10
 
 
 def feature_importance(spark, data_dir):
+    """The 71 matrix features ranked by a small forest's impurity importance."""
     rows = _rows(spark, data_dir)
     names = matrix_feature_names(LogTables(spark, data_dir).risk_matrix())
     return importance.feature_importance(spark, _train(rows), names)
 
 
 def select_features(spark, data_dir, threshold: float = importance.IMPORTANCE_THRESHOLD):
+    """Features with importance of at least the threshold; the forest is refitted on them."""
     rows = _rows(spark, data_dir)
     names = matrix_feature_names(LogTables(spark, data_dir).risk_matrix())
     kept, model, narrowed = importance.select_features(spark, rows, names, threshold)
@@ -152,22 +165,27 @@ def _grid(spark, data_dir, kind):
 
 
 def grid_search_forest(spark, data_dir):
+    """One row of validation measures per random-forest parameter combination."""
     return _grid(spark, data_dir, "forest")
 
 
 def grid_search_boosting(spark, data_dir):
+    """One row of validation measures per boosted-trees parameter combination."""
     return _grid(spark, data_dir, "boosting")
 
 
 def grid_search_logistic(spark, data_dir):
+    """One row of validation measures per gradient-descent logistic combination."""
     return _grid(spark, data_dir, "logistic")
 
 
 def grid_search_svm(spark, data_dir):
+    """One row of validation measures per gradient-descent SVM combination."""
     return _grid(spark, data_dir, "svm")
 
 
 def base_model_scores(spark, data_dir):
+    """Class-1 probabilities of the four ensemble bases for every matrix row."""
     rows = _rows(spark, data_dir)
     names = list(stacking.BASE_MODELS)
     bases = stacking.fit_bases(_train(rows), seed=0)
@@ -191,6 +209,7 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None):
 
 
 def out_of_fold_stacking(spark, data_dir, folds: int = 3):
+    """Validation scores of a stacked ensemble whose meta-model learns from out-of-fold scores."""
     rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
     valid = rows.where(F.col("split") == "validation")
     scored, in_sample, _, _ = stacking.out_of_fold_ensemble(_train(rows), valid, folds)

@@ -28,16 +28,19 @@ def _roster(spark, data_dir):
 
 
 def call_range_features(spark, data_dir, start: int = 1, end: int = 7):
+    """Call profile over an inclusive day range, days 1 to 7 by default."""
     return ranges.call_range_features(_calls(spark, data_dir),
                                       _roster(spark, data_dir), start, end)
 
 
 def call_open_range_features(spark, data_dir, start: int = 1, end: int = 7):
+    """Call profile over the days strictly between two bounds, unprefixed."""
     return ranges.call_open_range_features(_calls(spark, data_dir),
                                            _roster(spark, data_dir), start, end)
 
 
 def multi_range_call_features(spark, data_dir):
+    """Inclusive range profiles for every week of the period, one row per subscriber and week."""
     return ranges.multi_range_call_features(_calls(spark, data_dir),
                                             _roster(spark, data_dir))
 
@@ -61,30 +64,37 @@ def _daily(spark, data_dir):
 
 
 def daily_traffic(spark, data_dir):
+    """Rows per day in each of the three logs."""
     return _daily(spark, data_dir)
 
 
 def weekly_traffic(spark, data_dir):
+    """Daily row counts of each log placed in weeks counted from day 1."""
     return traffic.weekly_traffic(_daily(spark, data_dir))
 
 
 def weekday_traffic(spark, data_dir):
+    """For each weekday position, the daily counts across the weeks."""
     return traffic.weekday_traffic(traffic.weekly_traffic(_daily(spark, data_dir)))
 
 
 def call_gaps(spark, data_dir):
+    """Hours between each call and the subscriber's previous call."""
     return call_events.call_gaps(_calls(spark, data_dir))
 
 
 def call_duration_deviations(spark, data_dir):
+    """Each call's minutes against its subscriber's smoothed mean."""
     return call_events.call_duration_deviations(_calls(spark, data_dir))
 
 
 def call_daily_series(spark, data_dir):
+    """Calls per day 1 to 45 for subscribers with at least two calls."""
     return call_events.call_daily_series(_calls(spark, data_dir))
 
 
 def distinct_contact_pairs(spark, data_dir):
+    """Distinct subscriber-counterparty pairs and their number of calls."""
     return call_events.distinct_contact_pairs(_calls(spark, data_dir))
 
 

@@ -21,30 +21,37 @@ def load_usage_log(spark, data_dir):
 
 
 def usage_totals(spark, data_dir):
+    """Totals and daily means of visits, time and flows for web, app and all usage."""
     return ops.usage_totals(_usage(spark, data_dir))
 
 
 def usage_daily_variances(spark, data_dir):
+    """Variance over the 45 days of each daily usage total, quiet days as zero."""
     return ops.usage_daily_variances(_usage(spark, data_dir))
 
 
 def usage_flow_ratios(spark, data_dir):
+    """Upload over download volume for web, app and all usage."""
     return ops.usage_flow_ratios(_usage(spark, data_dir))
 
 
 def usage_web_app_ratios(spark, data_dir):
+    """Web total over app total for visits, time, upload and download."""
     return ops.usage_web_app_ratios(_usage(spark, data_dir))
 
 
 def keyword_usage_stats(spark, data_dir):
+    """Daily mean and variance of usage on the carrier's own sites and apps."""
     return ops.keyword_usage_stats(_usage(spark, data_dir))
 
 
 def usage_period_totals(spark, data_dir):
+    """Usage totals in six seven-day periods counted back from the last day."""
     return ops.usage_period_totals(_usage(spark, data_dir))
 
 
 def usage_period_variances(spark, data_dir):
+    """Variance of the six seven-day usage totals."""
     return ops.usage_period_variances(_usage(spark, data_dir))
 
 
@@ -61,10 +68,12 @@ def feature_coverage(spark, data_dir):
 
 
 def popular_apps(spark, data_dir, threshold: int = 200):
+    """App names with more usage rows than the threshold."""
     return ops.popular_apps(LogTables(spark, data_dir).wa(), threshold)
 
 
 def approx_popular_apps(spark, data_dir, threshold: int = 200):
+    """Heavily used app names found in two passes, for logs with long-tailed names."""
     return ops.approx_popular_apps(LogTables(spark, data_dir).wa(), threshold)
 
 

@@ -143,6 +143,7 @@ def call_volume_stream(spark: SparkSession, data_dir: str,
 
 def daily_traffic_stream(spark: SparkSession, data_dir: str,
                          location: str | None = None) -> DataFrame:
+    """Streams the three logs through the rows-per-day counter and returns the current counts."""
     paths = [table_glob(data_dir, n) for n in ("voice", "sms", "wa")]
     location = location or default_location(spark, "daily_traffic", *paths)
     agg = daily_traffic_aggregate(stream_table(spark, paths[0], VOICE_SCHEMA),
@@ -155,6 +156,7 @@ def daily_traffic_stream(spark: SparkSession, data_dir: str,
 
 def usage_totals_stream(spark: SparkSession, data_dir: str,
                         location: str | None = None) -> DataFrame:
+    """Streams the usage log through the per-subscriber totals and returns the current table."""
     path = table_glob(data_dir, "wa")
     location = location or default_location(spark, "usage_totals", path)
     q = run_update_stream(usage_totals_aggregate(stream_table(spark, path, USAGE_SCHEMA)), location)
