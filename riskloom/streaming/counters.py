@@ -5,7 +5,9 @@ store) in ``update`` mode.  After every micro-batch ``foreachBatch`` writes
 the keys that changed to ``<output>/updates/batch=<id>`` with overwrite, so a
 batch replayed after a restart rewrites its own folder instead of adding
 rows.  The current table is the latest row per key across batches
-(``max_by`` on the batch number), an ordinary distributed aggregate.
+(``max_by`` on the batch number), an ordinary distributed aggregate;
+:func:`snapshot_table` writes it down so later reads start from the snapshot
+and only look at the batches after it.
 
 No watermark is set: the keys (subscribers, or channel and day) are not
 event-time windows, so late rows - days 0 and 46 included - always update
@@ -69,15 +71,46 @@ def run_update_stream(agg: DataFrame, location: str, query_name: str | None = No
     return writer.start()
 
 
-def current_table(spark: SparkSession, location: str, keys: list[str]) -> DataFrame:
-    """Latest row per key over all written batches."""
-    updates = spark.read.parquet(f"{location}/updates")
-    values = [c for c in updates.columns if c not in keys + ["batch"]]
-    latest = updates.groupBy(*keys).agg(
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys + ["batch"]]
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def current_table(spark: SparkSession, location: str, keys: list[str]) -> DataFrame:
+    """Latest row per key: the newest snapshot (if any) combined with the
+    batches written after it, so a read touches only the batches since the
+    last snapshot."""
+    updates = spark.read.parquet(f"{location}/updates")
+    snapshots = f"{location}/snapshots"
+    if not _exists(spark, snapshots):
+        return _latest_rows(updates, keys)
+    snaps = spark.read.parquet(snapshots)
+    upto = snaps.agg(F.max("upto")).first()[0]  # one number
+    base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+    newer = updates.where(F.col("batch") > upto)
+    return _latest_rows(base.unionByName(newer), keys)
+
+
+def snapshot_table(spark: SparkSession, location: str, keys: list[str]) -> int | None:
+    """Writes the current table as ``snapshots/upto=<last batch>`` and
+    returns that batch number (None before the first batch).  Rerunning it
+    rewrites the same snapshot."""
+    if not _exists(spark, f"{location}/updates"):
+        return None
+    last = spark.read.parquet(f"{location}/updates").agg(F.max("batch")).first()[0]
+    table = current_table(spark, location, keys)
+    table.write.mode("overwrite").parquet(f"{location}/snapshots/upto={last}")
+    return last
+
+
 # --------------------------------------------------------------------------
 # the three counters
 # --------------------------------------------------------------------------

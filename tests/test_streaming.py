@@ -25,3 +25,15 @@ def test_stream_equals_batch(spark, odd, stream, batch, keys):
     # a restart on the same checkpoint neither loses nor double-counts rows
     again = stream(spark, odd, location).toPandas()
     assert_frames_match(again, want, keys, rel=1e-9, abs_tol=1e-9)
+
+
+def test_snapshot_keeps_the_table(spark, odd):
+    location = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    want = counters.call_volume_stream(spark, odd, location).toPandas()
+    last = counters.snapshot_table(spark, location, ["id"])
+    assert last is not None
+    assert_frames_match(counters.current_table(spark, location, ["id"]).toPandas(), want,
+                        ["id"], rel=1e-9, abs_tol=1e-9)
+    # a restart after the snapshot reads the snapshot and any later batches
+    again = counters.call_volume_stream(spark, odd, location).toPandas()
+    assert_frames_match(again, want, ["id"], rel=1e-9, abs_tol=1e-9)
