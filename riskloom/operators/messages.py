@@ -7,10 +7,10 @@ join onto the roster for silent subscribers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.carriers import is_carrier, is_person
+from riskloom.functions.carriers import carrier_sql, person_sql
 from riskloom.operators.calls import DAYPARTS
 
 SMS_FEATURE_COLUMNS = [
@@ -21,41 +21,42 @@ SMS_FEATURE_COLUMNS = [
 
 
 def sms_profile(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("in_out") == 1).alias("n_in"),
-        F.count_if(F.col("in_out") == 0).alias("n_out"),
-        *[F.count_if(F.col("hour").between(lo, hi)).alias(f"part_{name}")
+    """Counts per id with messages: total, by direction, by daypart and by
+    carrier, in one partial hash aggregate."""
+    aggs = [
+        "count(1) AS n",
+        "count_if(in_out = 1) AS n_in",
+        "count_if(in_out = 0) AS n_out",
+        *[f"count_if(hour BETWEEN {lo} AND {hi}) AS part_{name}"
           for name, (lo, hi) in DAYPARTS.items()],
-        *[F.count_if(is_carrier("opp_head", c)).alias(f"carrier_{c}")
-          for c in ("liantong", "dianxin", "yidong")],
-    )
+        *[f"count_if({carrier_sql(c)}) AS carrier_{c}" for c in ("liantong", "dianxin", "yidong")],
+    ]
+    return messages.groupBy("id").agg(*[F.expr(a) for a in aggs])
 
 
 def sms_contacts(messages: DataFrame) -> DataFrame:
     """Distinct counterparties with eleven-digit numbers and with others."""
-    pairs = (messages.where(F.col("opp_num").isNotNull())
-             .select("id", is_person("opp_len").alias("is_person"), "opp_num")
+    pairs = (messages.where("opp_num IS NOT NULL")
+             .selectExpr("id", f"{person_sql()} AS is_person", "opp_num")
              .distinct())
     return pairs.groupBy("id").agg(
-        F.count_if(F.col("is_person")).alias("howmanyperson"),
-        F.count_if(~F.col("is_person")).alias("howmanybusiness"))
+        F.expr("count_if(is_person) AS howmanyperson"),
+        F.expr("count_if(NOT is_person) AS howmanybusiness"))
 
 
-def _features() -> dict[str, tuple[Column, Column]]:
-    zero = F.lit(0).cast("bigint")
-    n = F.col("n")
+def _features() -> dict[str, tuple[str, str]]:
+    """name -> (value for an id with messages, value for a silent id)."""
+    zero = "CAST(0 AS BIGINT)"
     f = {
-        "sms_cnt": (n, F.lit(None).cast("bigint")),
-        "sms_in": (F.col("n_in"), zero),
-        "sms_out": (F.col("n_out"), zero),
-        "sms_inoutratio": (F.col("n_in") / n, F.lit(None).cast("double")),
-        "sms_howmanyperson": (F.coalesce(F.col("howmanyperson"), zero), zero),
-        "sms_howmanybusiness": (F.coalesce(F.col("howmanybusiness"), zero), zero),
+        "sms_cnt": ("n", "CAST(NULL AS BIGINT)"),
+        "sms_in": ("n_in", zero),
+        "sms_out": ("n_out", zero),
+        "sms_inoutratio": ("n_in / n", "CAST(NULL AS DOUBLE)"),
+        "sms_howmanyperson": (f"coalesce(howmanyperson, {zero})", zero),
+        "sms_howmanybusiness": (f"coalesce(howmanybusiness, {zero})", zero),
     }
-    f.update({f"sms_{name}": (F.col(f"part_{name}"), zero) for name in DAYPARTS})
-    f.update({f"sms_{c}": (F.col(f"carrier_{c}"), zero)
-              for c in ("liantong", "dianxin", "yidong")})
+    f.update({f"sms_{name}": (f"part_{name}", zero) for name in DAYPARTS})
+    f.update({f"sms_{c}": (f"carrier_{c}", zero) for c in ("liantong", "dianxin", "yidong")})
     return f
 
 
@@ -73,10 +74,9 @@ def sms_features(messages: DataFrame, roster: DataFrame | None,
     table = table.withColumn("_has_rows", F.lit(True))
     if roster is not None:
         table = roster.select("id").join(table, "id", "full")
-    has = F.coalesce(F.col("_has_rows"), F.lit(False))
-    return table.select(
-        "id", *[F.when(has, defs[c][0]).otherwise(defs[c][1]).alias(c)
-                for c in columns])
+    return table.selectExpr(
+        "id", *[f"CASE WHEN coalesce(_has_rows, false) THEN {defs[c][0]} "
+                f"ELSE {defs[c][1]} END AS {c}" for c in columns])
 
 
 def sms_feature_table(messages, roster):
