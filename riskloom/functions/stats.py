@@ -37,21 +37,6 @@ def day_set_size(name: str) -> Column:
             ).cast("bigint")
 
 
-def smoothed_variance(n: Column, var_pop: Column, mean: Column,
-                      centre: Column, eps: float) -> Column:
-    """``sum((x - centre)^2) / (n + eps)`` from one-pass aggregates.
-
-    ``sum((x - centre)^2) = n * var_pop + n * (mean - centre)^2``; Spark's
-    ``var_pop`` merges partial moments stably, so this avoids both a second
-    pass over the rows and the cancellation of the raw power-sum form."""
-    return (n * var_pop + n * (mean - centre) * (mean - centre)) / (n + F.lit(eps))
-
-
-def safe_divide(a: Column, b: Column) -> Column:
-    """``a / b`` or null when ``b`` is zero or null (ANSI-safe)."""
-    return F.try_divide(a, b)
-
-
 def day_set_aggs_sql(cond: str | None, name: str, day: str = "day") -> list[str]:
     """SQL-text form of :func:`day_set_aggs`."""
     cond = cond or "true"

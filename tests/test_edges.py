@@ -45,3 +45,20 @@ def test_risk_scores_cover_unlabelled_roster(spark, odd):
 def test_boosting_by_loss_predicts_sign_of_score(spark, sf001, loss):
     out = ml.train_boosted_trees_by_loss(spark, sf001, loss).collect()
     assert out and all(r.prediction == float(r.score > 0) for r in out)
+
+
+def test_activity_flags_pairs_and_preview(spark, odd):
+    from riskloom.operators import call_events
+    from riskloom.operators.calls import activity_flags
+    from riskloom.sources.logs import load_call_log, load_roster
+    t = LogTables(spark, odd)
+    valid, roster = load_call_log(t.voice()), load_roster(t.subscribers())
+    flags = {r.id: r.call_record for r in activity_flags(valid, roster).collect()}
+    with_calls = {r.id for r in valid.select("id").distinct().collect()}
+    assert {i for i, f in flags.items() if f == 1} == with_calls
+    assert set(flags) == with_calls | {r.id for r in roster.collect()}
+    pairs = call_events.distinct_pairs(valid, "day")
+    assert pairs.count() == valid.select("id", "day").distinct().count()
+    head = call_events.preview_log(valid, 5, ["id", "start_time"]).collect()
+    assert len(head) == 5
+    assert [(r.id, r.start_time) for r in head] == sorted((r.id, r.start_time) for r in head)

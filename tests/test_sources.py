@@ -57,3 +57,23 @@ def test_popular_apps_export_in_gbk(spark, sf001):
     back = (spark.read.option("header", "true").option("encoding", "GBK")
             .schema("wa_name string, cnt bigint").csv(folder))
     assert sorted(back.collect()) == sorted(apps.collect())
+
+
+def test_generated_roster_pads_without_truncating(spark):
+    from riskloom.sources.logs import subscriber_roster
+    ids = [r.id for r in subscriber_roster(1, 12, width=1, spark=spark).orderBy("id").collect()]
+    assert ids[:3] == ["u1", "u10", "u11"] and len(ids) == 12
+    four = [r.id for r in subscriber_roster(9, 10, spark=spark).orderBy("id").collect()]
+    assert four == ["u0009", "u0010"]
+
+
+def test_feature_table_csv_reader(spark):
+    from riskloom.sources.logs import read_feature_table
+    folder = tempfile.mkdtemp(prefix="matrix-", dir="/tmp")
+    # an invented two-row matrix with a leftover index column
+    with open(os.path.join(folder, "m.csv"), "w") as fh:
+        fh.write(",id,f001,f002,lable\n0,u0001,1.5,,1\n1,u0002,2,3,0\n")
+    df = read_feature_table(spark, folder)
+    assert df.columns == ["id", "f001", "f002", "lable"]
+    rows = {r.id: r for r in df.collect()}
+    assert rows["u0001"].f001 == 1.5 and rows["u0001"].f002 is None and rows["u0002"].lable == 0.0
