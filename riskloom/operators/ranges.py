@@ -27,37 +27,37 @@ def in_range(day: Column, start: int, end: int, inclusive: bool = True) -> Colum
 
 
 def _range_aggs(extra: dict[str, Column] | None = None) -> list[Column]:
-    incoming = F.col("in_out") == 1
-    aggs = [
-        F.count(F.lit(1)).alias("r_cnt"),
-        F.count_if(incoming).alias("r_in"),
-        F.max("dur_s").alias("r_max"),
-        F.min("dur_s").alias("r_min"),
-        F.sum("dur_s").alias("r_dur"),
-        F.sum(F.when(incoming, F.col("dur_s"))).alias("r_dur_in"),
-        F.var_pop("d").alias("r_var"),
-    ]
+    aggs = [F.expr(a) for a in (
+        "count(1) AS r_cnt",
+        "count_if(in_out = 1) AS r_in",
+        "max(dur_s) AS r_max",
+        "min(dur_s) AS r_min",
+        "sum(dur_s) AS r_dur",
+        "sum(CASE WHEN in_out = 1 THEN dur_s END) AS r_dur_in",
+        "var_pop(d) AS r_var",
+    )]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(f"x_{name}"))
     return aggs
 
 
-def _range_values(has: Column) -> dict[str, Column]:
-    cnt = F.col("r_cnt")
-    time = F.col("r_dur") / 60.0
-    time_in = F.coalesce(F.col("r_dur_in") / 60.0, F.lit(0.0))
+def _range_values(has: str) -> dict[str, str]:
+    """SQL text per range column, given a boolean expression telling whether
+    the subscriber has calls in the range."""
+    time = "(r_dur / 60.0D)"
+    time_in = "coalesce(r_dur_in / 60.0D, 0.0D)"
     return {
-        "cnt": F.when(has, cnt),
-        "in": F.when(has, F.col("r_in")).otherwise(F.lit(0).cast("bigint")),
-        "inoutratio": F.when(has, F.col("r_in") / cnt),
-        "maxtime": F.when(has, F.col("r_max") / 60.0),
-        "mintime": F.when(has, F.col("r_min") / 60.0),
-        "record": F.when(has, F.lit(1)).otherwise(F.lit(0)),
-        "time": F.when(has, time),
-        "time_avg": F.when(has, time / cnt),
-        "time_in": F.when(has, time_in).otherwise(F.lit(0.0)),
-        "time_inoutratio": F.when(has, F.try_divide(time_in, time)),
-        "time_var": F.when(has, F.col("r_var")),
+        "cnt": f"CASE WHEN {has} THEN r_cnt END",
+        "in": f"CASE WHEN {has} THEN r_in ELSE CAST(0 AS BIGINT) END",
+        "inoutratio": f"CASE WHEN {has} THEN r_in / r_cnt END",
+        "maxtime": f"CASE WHEN {has} THEN r_max / 60.0D END",
+        "mintime": f"CASE WHEN {has} THEN r_min / 60.0D END",
+        "record": f"CASE WHEN {has} THEN 1 ELSE 0 END",
+        "time": f"CASE WHEN {has} THEN {time} END",
+        "time_avg": f"CASE WHEN {has} THEN {time} / r_cnt END",
+        "time_in": f"CASE WHEN {has} THEN {time_in} ELSE 0.0D END",
+        "time_inoutratio": f"CASE WHEN {has} THEN try_divide({time_in}, {time}) END",
+        "time_var": f"CASE WHEN {has} THEN r_var END",
     }
 
 
@@ -78,11 +78,10 @@ def call_range_features(calls: DataFrame, roster: DataFrame | None,
     agg = rows.groupBy("id").agg(*_range_aggs(extra)).withColumn("_has", F.lit(True))
     if roster is not None:
         agg = roster.select("id").join(agg, "id", "full")
-    has = F.coalesce(F.col("_has"), F.lit(False))
-    vals = _range_values(has)
-    out = [vals[c].alias(prefix + c) for c in cols]
-    out += [F.col(f"x_{name}").alias(prefix + name) for name in (extra or {})]
-    return agg.select("id", *out)
+    vals = _range_values("coalesce(_has, false)")
+    out = [f"{vals[c]} AS `{prefix}{c}`" for c in cols]
+    out += [f"x_{name} AS `{prefix}{name}`" for name in (extra or {})]
+    return agg.selectExpr("id", *out)
 
 
 def call_open_range_features(calls, roster, start: int = 1, end: int = 7):
@@ -128,6 +127,6 @@ def multi_range_call_features(calls: DataFrame, roster: DataFrame | None,
     flat = flat.select("id", "range_start", "range_end",
                        *[F.col(f"v.{c}").alias(c) for c in metrics],
                        F.col("v").isNotNull().alias("_has"))
-    vals = _range_values(F.col("_has"))
-    return flat.select("id", "range_start", "range_end",
-                       *[vals[c].alias(c) for c in RANGE_COLUMNS])
+    vals = _range_values("_has")
+    return flat.selectExpr("id", "range_start", "range_end",
+                           *[f"{vals[c]} AS `{c}`" for c in RANGE_COLUMNS])
