@@ -9,9 +9,9 @@ a signature costs time in proportion to the text, not to the coordinates.
 Texts whose signatures agree in a whole band are candidates.  Copies are
 joined first, by hash, so that bands hold different texts only.  In each bucket
 candidates are compared with its three most connected members instead of with
-each other.  Members of larger buckets that this has not united are joined again
-by their rarest elements, which similar texts must share, and compared with
-sixteen times as many members each round, until they are united or every pair was compared.
+each other.  Members of larger buckets that this has not united meet again by
+their rarest elements, which similar texts must share, if they can have enough in
+common; so no similar pair of a bucket stays apart, and few others are compared.
 Every link rests on the exact similarity of the two texts.
 
 Defined results for odd rows: null texts are documents without copies; texts
@@ -32,6 +32,8 @@ from riskloom.llm.staging import staged
 
 #: Words in a shingle, bands of a signature, coordinates in a band, least similarity.
 SHINGLE, BANDS, ROWS, SIMILARITY = 5, 20, 5, 0.8
+#: Members of a bucket that the others are compared with.
+HUBS = 3
 #: Characters of text whose signatures are computed together.
 CHUNK_CHARS = 1 << 20
 
@@ -147,32 +149,35 @@ def connected(edges: DataFrame, name: str) -> DataFrame:
             return labels
 
 
-def _ranked(members: DataFrame, name: str) -> DataFrame:
-    """(key, doc, size, rank) for groups of at least two, most connected documents first."""
-    fame = members.groupBy("doc").agg(F.sum("size").alias("fame"))
-    order = Window.partitionBy("key").orderBy(F.desc("fame"), "doc")
-    return staged(members.join(fame, "doc").select("key", "doc", "size", F.row_number().over(order).alias("rank")), name)
-
-
 def _sized(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return members.join(sizes, "key")
 
 
 def _rare_elements(codes: DataFrame, similarity: float) -> DataFrame:
-    """(key, doc) such that any two similar documents share a key: the rarest elements of each.
+    """(key, doc, len, common) such that any two similar documents share a key: the rarest elements of each.
 
     Two sets of which n elements, a share ``similarity``, must be common have one
     of them among the first len - n + 1 of each, in any fixed order.  Elements
-    of a single document come first in it and are only counted.
+    of a single document come first in it and are only counted.  ``common`` is the
+    number of the others from this key on: two sets cannot share more, if it is
+    the first key that they share.
     """
     one = codes.select("doc", F.size("codes").alias("len"), F.explode("codes").alias("key"))
     often = one.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = staged(one.join(often, "key"), "shared_elements")
-    lengths = shared.groupBy("doc").agg((F.count("*") - F.ceil(F.lit(similarity) * F.first("len") - 1e-9) + 1).alias("most"))
+    lengths = shared.groupBy("doc").agg(F.count("*").alias("common"), F.first("len").alias("_len")) \
+        .withColumn("most", F.col("common") - F.ceil(similarity * F.col("_len") - 1e-9) + 1)
     order = Window.partitionBy("doc").orderBy("n", "key")
     return shared.join(lengths.where("most > 0"), "doc").withColumn("place", F.row_number().over(order)) \
-        .where("place <= most").select("key", "doc")
+        .where("place <= most").select("key", "doc", "len", (F.col("common") - F.col("place") + 1).alias("common"))
+
+
+def _divided(members: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """The members (key, doc) of groups that links have not united, with their labels."""
+    known = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    split = known.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    return staged(known.join(split.select("key"), "key", "left_semi"), name)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -193,36 +198,30 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
                    .select(F.col("doc_id").alias("doc"), F.pandas_udf(_element_codes, "array<long>")("text").alias("codes")), "element_codes")
     same = F.pandas_udf(_similarity, "double")
 
-    def compared(open_members: DataFrame, low: int, high: int, name: str) -> DataFrame:
-        m, l = open_members.alias("m"), open_members.where((F.col("rank") > low) & (F.col("rank") <= high)).alias("l")
-        pairs = m.join(l, (F.col("m.key") == F.col("l.key")) & (F.col("m.rank") > F.col("l.rank")) & (F.col("m.label") != F.col("l.label"))) \
-            .select(F.least("m.doc", "l.doc").alias("a"), F.greatest("m.doc", "l.doc").alias("b")).distinct()
-        return staged(pairs.join(codes.select(F.col("doc").alias("a"), F.col("codes").alias("x")), "a")
-                      .join(codes.select(F.col("doc").alias("b"), F.col("codes").alias("y")), "b")
-                      .where(same("x", "y") >= similarity).select("a", "b"), name)
-
-    def divided(ranked: DataFrame, labels: DataFrame, least: int, name: str) -> DataFrame:
-        """The members of groups above ``least`` documents that links have not united, with their labels."""
-        known = ranked.where(F.col("size") > least).drop("label").join(labels.withColumnRenamed("node", "doc"), "doc", "left") \
-            .withColumn("label", F.coalesce("label", "doc"))
-        split = known.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-        return staged(known.join(split.select("key"), "key", "left_semi"), name)
-
-    ranked = _ranked(members, "band_ranks").withColumn("label", F.col("doc"))
-    links = compared(ranked, 0, 3, "links")
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        ordered = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        return staged(ordered.join(codes.select(F.col("doc").alias("a"), F.col("codes").alias("s")), "a")
+                      .join(codes.select(F.col("doc").alias("b"), F.col("codes").alias("t")), "b")
+                      .where(same("s", "t") >= similarity).select("a", "b"), name)
+
+    # Each member of a bucket is compared with those of its documents that meet the most others.
+    fame = members.groupBy("doc").agg(F.sum("size").alias("fame"))
+    order = Window.partitionBy("key").orderBy(F.desc("fame"), "doc")
+    ranked = staged(members.join(fame, "doc").select("key", "doc", "size", F.row_number().over(order).alias("rank")), "band_ranks")
+    hubs = ranked.where(F.col("rank") <= HUBS).select("key", F.col("doc").alias("y"), F.col("rank").alias("first"))
+    links = similar(ranked.join(hubs, "key").where("rank > first").select(F.col("doc").alias("x"), "y"), "links")
     labels = connected(links, "classes")
-    rest = divided(ranked, labels, 4, "divided")
-    # Large groups that stay divided mostly share a passage.  There, similar texts are found by their rarest elements.
-    ranked = _ranked(staged(_sized(_rare_elements(codes.join(rest.select("doc").distinct(), "doc", "left_semi"), similarity)),
-                            "rare_members"), "rare_ranks")
-    low, high = 0, 4
-    rest = divided(ranked, labels, 1, "divided_0")
-    while not rest.isEmpty():
-        more = compared(rest, low, high, f"links_{high}")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = connected(links, f"classes_{high}")
-        low, high = high, 16 * high
-        rest = divided(rest, labels, low + 1, f"divided_{low}")
+
+    # Members of larger buckets that this leaves apart meet again by their rarest elements.
+    apart = _divided(ranked.where(F.col("size") > HUBS + 1).select("key", "doc"), labels, "apart")
+    rare = _rare_elements(codes.join(apart.select("doc").distinct(), "doc", "left_semi"), similarity)
+    rest = _divided(staged(_sized(rare), "rare_members"), labels, "rare_apart")
+    main = rest.groupBy("key").agg(F.mode("label").alias("main"))
+    m, o = rest.join(main, "key").where("label <> main").alias("m"), rest.alias("o")
+    enough = F.least("m.common", "o.common") * (1 + similarity) >= similarity * (F.col("m.len") + F.col("o.len")) - 1e-6
+    more = similar(m.join(o, (F.col("m.key") == F.col("o.key")) & (F.col("m.label") != F.col("o.label")) & enough)
+                   .select(F.col("m.doc").alias("x"), F.col("o.doc").alias("y")), "more_links")
+    if not more.isEmpty():
+        labels = connected(links.union(more), "all_classes")
     return copies.join(firsts, "h").join(labels, F.col("rep") == F.col("node"), "left").select(
         "doc_id", F.coalesce("label", "rep").alias("class_id"))
