@@ -16,7 +16,7 @@ their key, and the state grows with the number of keys only.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +38,20 @@ def table_glob(base_dir: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, path: str, schema,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet folder (or file) read as a stream of rows."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder (or file) read as a stream of rows; all files that
+    are there go into one batch unless ``max_files_per_trigger`` is given."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
-def default_location(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A location below the shared folder, distinct per input set, so a
-    restart with the same inputs resumes from its checkpoint."""
-    tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/streams/{name}/{tag}"
+def new_location(spark: SparkSession, name: str) -> str:
+    """A new location below the shared folder.  To resume a counter, keep its
+    location and pass it again: state kept under the input's path would count
+    the rows of a rewritten table twice."""
+    return f"{shared_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
 
 
 def run_update_stream(agg: DataFrame, location: str, query_name: str | None = None,
@@ -168,7 +171,7 @@ def call_volume_stream(spark: SparkSession, data_dir: str,
     """Streams the call log through the per-subscriber counter until all
     rows are in, then returns the current per-subscriber table."""
     path = table_glob(data_dir, "voice")
-    location = location or default_location(spark, "call_volume", path)
+    location = location or new_location(spark, "call_volume")
     q = run_update_stream(call_volume_aggregate(stream_table(spark, path, VOICE_SCHEMA)), location)
     q.awaitTermination()
     return current_table(spark, location, ["id"])
@@ -178,7 +181,7 @@ def daily_traffic_stream(spark: SparkSession, data_dir: str,
                          location: str | None = None) -> DataFrame:
     """Streams the three logs through the rows-per-day counter and returns the current counts."""
     paths = [table_glob(data_dir, n) for n in ("voice", "sms", "wa")]
-    location = location or default_location(spark, "daily_traffic", *paths)
+    location = location or new_location(spark, "daily_traffic")
     agg = daily_traffic_aggregate(stream_table(spark, paths[0], VOICE_SCHEMA),
                                   stream_table(spark, paths[1], SMS_SCHEMA),
                                   stream_table(spark, paths[2], USAGE_SCHEMA))
@@ -191,7 +194,7 @@ def usage_totals_stream(spark: SparkSession, data_dir: str,
                         location: str | None = None) -> DataFrame:
     """Streams the usage log through the per-subscriber totals and returns the current table."""
     path = table_glob(data_dir, "wa")
-    location = location or default_location(spark, "usage_totals", path)
+    location = location or new_location(spark, "usage_totals")
     q = run_update_stream(usage_totals_aggregate(stream_table(spark, path, USAGE_SCHEMA)), location)
     q.awaitTermination()
     return current_table(spark, location, ["id"])

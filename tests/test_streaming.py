@@ -37,3 +37,25 @@ def test_snapshot_keeps_the_table(spark, odd):
     # a restart after the snapshot reads the snapshot and any later batches
     again = counters.call_volume_stream(spark, odd, location).toPandas()
     assert_frames_match(again, want, ["id"], rel=1e-9, abs_tol=1e-9)
+
+
+def test_rewritten_table_is_counted_once(spark, odd, tmp_path):
+    voice = spark.read.parquet(f"{odd}/voice.parquet")
+    path = f"{tmp_path}/voice.parquet"
+    voice.repartition(5).write.parquet(path)
+    want = counters.call_volume_stream(spark, odd).toPandas()
+    for parts in (1, 3):  # several files, then the same rows in new files
+        assert_frames_match(counters.call_volume_stream(spark, str(tmp_path)).toPandas(), want, ["id"])
+        voice.repartition(parts).write.mode("overwrite").parquet(path)
+
+
+def test_files_added_later_continue_the_count(spark, odd, tmp_path):
+    voice = spark.read.parquet(f"{odd}/voice.parquet")
+    first, second = voice.randomSplit([0.5, 0.5], seed=3)
+    location, path = f"{tmp_path}/state", f"{tmp_path}/voice.parquet"
+    first.write.parquet(path)
+    counters.call_volume_stream(spark, str(tmp_path), location)
+    second.write.mode("append").parquet(path)
+    got = counters.call_volume_stream(spark, str(tmp_path), location).toPandas()
+    whole = counters.call_volume_stream(spark, odd).toPandas()
+    assert_frames_match(got, whole, ["id"])
