@@ -1,11 +1,9 @@
 """Per-call outputs: gaps to the previous call, deviation from the mean,
 daily call series and subscriber-counterparty pairs.
 
-None of them sorts or collects a whole subscriber in one task: gaps order
-only the distinct start minutes of a subscriber (bounded by the number of
-minutes in the day range) and join back to the calls; per-subscriber means
-are an aggregate joined back on ``id``, where adaptive execution splits a
-heavy subscriber's rows across tasks.
+None of them gathers all calls of a subscriber in one task: gaps order only
+the distinct start seconds of a subscriber, whose number the period bounds, and
+means join the calls by subscriber, day and hour.
 """
 
 from __future__ import annotations
@@ -23,31 +21,32 @@ def call_gaps(calls: DataFrame) -> DataFrame:
     """Hours between each call and the subscriber's previous call, with
     seconds cut from both start times; null for the first call.
 
-    Per ``(id, minute)`` the earliest call (lowest start second, then a row
-    number fixed at the scan) carries the step from the previous distinct
-    minute; every other call of that minute is 0 hours after its
-    predecessor."""
-    c = with_call_seconds(calls).withColumn("_row", F.monotonically_increasing_id())
-    first = (c.groupBy("id", "start_minute")
-             .agg(F.min(F.struct("start_s", "_row")).alias("_first")))
-    w = Window.partitionBy("id").orderBy("start_minute")
-    first = first.withColumn(
-        "_step", (F.col("start_minute") - F.lag("start_minute").over(w)) / 60.0)
-    joined = c.join(first, ["id", "start_minute"])
-    is_first = F.struct("start_s", "_row") == F.col("_first")
-    return joined.select(
-        "id", "start_time",
-        F.when(is_first, F.col("_step")).otherwise(F.lit(0.0)).alias("gap_hours"))
+    Calls are counted per start second, the previous second is looked up among
+    these few rows, and the copies of a second are written out again, each 0
+    hours after the one before."""
+    seconds = (with_call_seconds(calls).groupBy("id", "start_time", "start_minute")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("id").orderBy("start_time")
+    step = (F.col("start_minute") - F.lag("start_minute").over(w)) / 60.0
+    copies = seconds.withColumn("_step", step).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    return copies.select("id", "start_time",
+                         F.when(F.col("_copy") == 1, F.col("_step")).otherwise(F.lit(0.0)).alias("gap_hours"))
 
 
 def call_duration_deviations(calls: DataFrame, eps: float = EPS) -> DataFrame:
-    """Each call's minutes against its subscriber's smoothed mean."""
+    """Each call's minutes against its subscriber's smoothed mean.
+
+    Calls meet the mean by subscriber, day and hour, so that a subscriber with
+    a large share of all calls is spread over as many tasks as it has hours."""
     c = with_call_seconds(calls)
-    stats = c.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.sum("dur_s") / 60.0).alias("_time"))
-    stats = stats.select("id", "n", (F.col("_time") / (F.col("n") + F.lit(eps))).alias("mean"))
-    joined = c.join(stats, "id")
+    hours = c.groupBy("id", "day", "hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("dur_s").alias("_dur_s"))
+    whole = Window.partitionBy("id")
+    stats = hours.select("id", "day", "hour", F.sum("_n").over(whole).alias("n"),
+                         (F.sum("_dur_s").over(whole) / 60.0).alias("_time"))
+    stats = stats.select("id", "day", "hour", "n", (F.col("_time") / (F.col("n") + F.lit(eps))).alias("mean"))
+    joined = c.join(stats, ["id", "day", "hour"])
     dev = F.col("d") - F.col("mean")
     return joined.select("id", "start_time", "d", "n", "mean",
                          (dev * dev).alias("sq_dev"))
