@@ -341,18 +341,20 @@ def activity_flags(calls: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contacts(calls: DataFrame, roster: DataFrame | None,
-                             relative_sd: float = 0.01, position: int = 2,
+                             log2_size: int = 14, position: int = 2,
                              digit: str = "1") -> DataFrame:
-    """Distinct counterparties estimated with HyperLogLog++ sketches.
+    """Distinct counterparties estimated with HyperLogLog sketches.
 
-    One aggregate with fixed-size sketches per id and no de-duplication
+    One aggregate with mergeable sketches per id and no de-duplication
     shuffle of the ``(id, opp_num)`` pairs, for logs too large for the exact
-    version.  An empty set still counts 0."""
+    version.  Small sets are kept as lists of hashes, so ordinary subscribers
+    cost little and their counts are right; large ones are within about 1%.
+    An empty set counts 0."""
     person = is_person_by_head_digit("opp_len", "opp_head", position, digit)
     num = F.col("opp_num")
     est = calls.groupBy("id").agg(
-        F.approx_count_distinct(F.when(person, num), relative_sd).alias("p"),
-        F.approx_count_distinct(F.when(~person, num), relative_sd).alias("b"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(person, num), log2_size)).alias("p"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~person, num), log2_size)).alias("b"))
     est = est.withColumn("_has_calls", F.lit(True))
     ids = _roster_ids(roster)
     table = est if ids is None else ids.join(est, "id", "full")

@@ -289,28 +289,3 @@ def popular_apps(wa: DataFrame, threshold: int = 200) -> DataFrame:
     apps = wa.where((F.col("wa_type") == 1) & F.col("wa_name").isNotNull())
     return (apps.groupBy("wa_name").agg(F.count(F.lit(1)).alias("cnt"))
             .where(F.col("cnt") > threshold))
-
-
-def approx_popular_apps(wa: DataFrame, threshold: int = 200,
-                        slack: float = 0.1,
-                        broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Heavily used app names for logs with a long tail of distinct names.
-
-    First pass: count rows per 64-bit hash of the name, so the shuffle and
-    the hash tables carry eight bytes per name instead of names up to a few
-    hundred characters.  Hashes above ``(1 - slack) * threshold`` are the
-    candidates (a collision can only raise a count, so no heavy name is
-    missed).  Second pass: count the candidate names exactly and keep those
-    above the threshold.  The candidate set is at most
-    ``rows / ((1 - slack) * threshold)`` hashes; it is broadcast only when a
-    count shows it under ``broadcast_limit``, else joined by shuffle."""
-    apps = wa.where((F.col("wa_type") == 1) & F.col("wa_name").isNotNull()) \
-             .select("wa_name", F.xxhash64("wa_name").alias("h"))
-    floor = (1.0 - slack) * threshold
-    candidates = (apps.groupBy("h").agg(F.count(F.lit(1)).alias("c"))
-                  .where(F.col("c") > floor).select("h"))
-    n_candidates = candidates.count()
-    side = F.broadcast(candidates) if n_candidates <= broadcast_limit else candidates
-    heavy = apps.join(side, "h", "left_semi")
-    return (heavy.groupBy("wa_name").agg(F.count(F.lit(1)).alias("cnt"))
-            .where(F.col("cnt") > threshold))

@@ -8,6 +8,7 @@ a two-pass variance with the missing days added, and a real six-period grid.
 from __future__ import annotations
 
 from riskloom.operators import usage as ops
+from riskloom.sources.sinks import write_gbk_csv
 from riskloom.sources.logs import LogTables, load_usage_log as _load_usage
 
 
@@ -73,8 +74,16 @@ def popular_apps(spark, data_dir, threshold: int = 200):
 
 
 def approx_popular_apps(spark, data_dir, threshold: int = 200):
-    """Heavily used app names found in two passes, for logs with long-tailed names."""
-    return ops.approx_popular_apps(LogTables(spark, data_dir).wa(), threshold)
+    """Heavily used app names.  Rows are summed within each task before the
+    shuffle, so exact counts also suit very large logs."""
+    return ops.popular_apps(LogTables(spark, data_dir).wa(), threshold)
+
+
+def export_popular_apps(spark, data_dir, out_dir, threshold: int = 200) -> str:
+    """Write the popular apps as GBK-encoded CSV with header; a rerun replaces it."""
+    path = f"{out_dir}/popular_apps_gbk"
+    write_gbk_csv(popular_apps(spark, data_dir, threshold), path)
+    return path
 
 
 # --------------------------------------------------------------------------
