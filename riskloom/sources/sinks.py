@@ -7,7 +7,8 @@ replaces the earlier attempt instead of adding rows to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -18,14 +19,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def _held(name: str, encoding: str) -> Column:
+    """The column, or an error that shows the value which ``encoding`` cannot hold."""
+    text = F.col(f"`{name}`")
+    back = F.decode(F.encode(text, encoding), encoding)
+    return F.when(back.eqNullSafe(text), text).otherwise(
+        F.raise_error(F.concat(F.lit(f"{encoding} cannot hold this value of {name}: "), text)))
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True,
               encoding: str = "UTF-8") -> None:
     """CSV with header.  Encodings other than UTF-8 (GBK for spreadsheet
     users) need ``spark.sql.legacy.javaCharsets``, which is switched on for
-    the session here."""
+    the session here; text that the encoding cannot hold stops the job.
+    White space around values is kept."""
     if encoding.upper() not in ("UTF-8", "UTF8"):
         df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
+        df = df.withColumns({c: _held(c, encoding) for c, kind in df.dtypes if kind == "string"})
     (df.write.mode("overwrite").option("header", str(header).lower())
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", encoding).csv(path))
 
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskloom.operators.usage import popular_apps
-from riskloom.plans import messages
+from riskloom.plans import messages, usage
 from riskloom.sources.logs import (LogTables, load_sms_log, read_delimited,
                                    sms_log_rejects)
 from riskloom.sources.schemas import SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
@@ -77,3 +77,10 @@ def test_feature_table_csv_reader(spark):
     assert df.columns == ["id", "f001", "f002", "lable"]
     rows = {r.id: r for r in df.collect()}
     assert rows["u0001"].f001 == 1.5 and rows["u0001"].f002 is None and rows["u0002"].lable == 0.0
+
+
+def test_popular_apps_job_replaces_its_export(spark, sf001, tmp_path):
+    for threshold in (20, 50):
+        path = usage.export_popular_apps(spark, sf001, str(tmp_path), threshold)
+    got = spark.read.option("header", "true").option("encoding", "GBK").csv(path)
+    assert got.count() == usage.popular_apps(spark, sf001, 50).count()
