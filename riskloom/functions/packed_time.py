@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Exactly eight ASCII digits with hour <= 23, minute <= 59, second <= 59;
 # any day value, including 00 and days after the period, is accepted.
-PACKED_TIME_PATTERN = r"^[0-9]{2}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
+# \z is the very end of the text; $ would also match before a final newline.
+PACKED_TIME_PATTERN = r"^[0-9]{2}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -40,17 +40,15 @@ def with_vector(rows: DataFrame, array_col: str = "features",
     return rows.withColumn(vector_col, array_to_vector(F.col(array_col)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Hash-partitions rows by id over the cluster's default parallelism when
-    the source has fewer splits (a matrix written as one file is one split).
+def spread(rows: DataFrame, partitions: int = 32) -> DataFrame:
+    """Hash-partitions rows by id, always into the same number of parts, so
+    that a model fitted with a seed does not depend on the cluster's size or
+    on how the matrix was written.
 
     Model fitting passes over the matrix many times, so giving every core a
     share once is worth one shuffle of the matrix - one row per subscriber,
     small beside the logs it was built from."""
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        return rows.repartition(parallelism, "id")
-    return rows
+    return rows.repartition(partitions, "id")
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataF
     res = c.agg(F.sum(F.col("pos") * (F.col("nb") + 0.5 * F.col("neg"))).alias("w"),
                 F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return res.select(
-        (F.col("P") + F.col("N")).cast("bigint").alias("n"),
+        F.coalesce(F.col("P") + F.col("N"), F.lit(0)).cast("bigint").alias("n"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("w") / (F.col("P") * F.col("N"))).alias("auc"))
 
 
@@ -181,9 +181,11 @@ def classification_report(df: DataFrame, score: str, label: str,
 def univariate_feature_auc(matrix: DataFrame, features: list[str],
                            label: str = "lable") -> DataFrame:
     """AUC of every raw feature as a score for the label, over the rows
-    where that feature is present."""
+    where that feature is present; a feature without values has n = 0."""
     long = matrix.unpivot([label], features, "feature", "value")
-    return exact_auc(long, "value", label, ["feature"])
+    names = matrix.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(exact_auc(long, "value", label, ["feature"]), "feature", "left") \
+        .select("feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "auc")
 
 
 def auc_value(df: DataFrame, score: str = "score", label: str = "label") -> float | None:
