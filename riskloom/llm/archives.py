@@ -37,7 +37,8 @@ RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_
 
 def train_dictionary(pages: DataFrame, samples: int = 500, size: int = 32_768) -> bytes:
     """A dictionary from the start of at most ``samples`` pages; empty if they are too few to learn from."""
-    rows = pages.where("octet_length(html) > 0").orderBy(F.xxhash64("page_id")).limit(samples).select(F.substring("html", 1, 8192).alias("html")).collect()
+    chosen = pages.where("octet_length(html) > 0").select("page_id").orderBy(F.xxhash64("page_id")).limit(samples)
+    rows = pages.join(F.broadcast(chosen.distinct()), "page_id").select(F.substring("html", 1, 8192).alias("html")).limit(samples).collect()
     try:
         return zstandard.train_dictionary(size, [r.html.encode("utf-8", "replace") for r in rows]).as_bytes()
     except zstandard.ZstdError:
