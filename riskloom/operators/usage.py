@@ -8,9 +8,8 @@ the second one only sees one row per subscriber and day, so a subscriber with
 a huge share of the rows is reduced before any shuffle.  No join is needed.
 
 Days without usage count as zero: the variance is over all 45 days of the
-period, not over the observed ones.  Squares of daily flows overflow 64-bit
-integers, so the variance numerators are summed as ``decimal(38,0)`` and
-converted to double once.
+period, not over the observed ones.  It is put together from the mergeable
+moments of the observed days, so no squares of daily flows are summed.
 
 The wide expressions are written as SQL text: a table of 71 features is a
 few hundred expressions, and handing each to Spark as one string keeps the
@@ -70,14 +69,10 @@ def daily_usage(usage: DataFrame, keyword: str = CARRIER_KEYWORD) -> DataFrame:
     return usage.groupBy("id", "date").agg(*[F.expr(a) for a in aggs])
 
 
-def _dec(expr: str) -> str:
-    return f"CAST({expr} AS DECIMAL(38,0))"
-
-
 def usage_profile(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
                   horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per id: for each segment and metric the total ``S``, the number of
-    day groups ``k`` with a value and the exact sum of squared day sums;
+    day groups ``k`` with a value and the variance ``V`` of the day sums;
     flow sums for the ratios; and period totals."""
     first = horizon - PERIOD_LENGTH * PERIODS + 1
     daily = daily_usage(usage, keyword).withColumn("period", F.expr(
@@ -87,8 +82,8 @@ def usage_profile(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
     for s in SEGMENTS:
         for m in STEMS:
             v = f"{s}__{m}"
-            aggs += [f"sum({_dec(v)}) AS {v}__S", f"count({v}) AS {v}__k",
-                     f"sum({_dec(v)} * {_dec(v)}) AS {v}__SS"]
+            aggs += [f"sum({v}) AS {v}__S", f"count({v}) AS {v}__k",
+                     f"var_pop({v}) AS {v}__V"]
     for s in ("web", "app", "all"):
         aggs += [f"sum({s}__up_both) AS {s}__up_both",
                  f"sum({s}__down_both) AS {s}__down_both"]
@@ -103,13 +98,18 @@ def usage_profile(usage: DataFrame, keyword: str = CARRIER_KEYWORD,
 def _daily_variance(s: str, m: str, horizon: int) -> str:
     """Population variance of the ``horizon`` daily totals, missing days 0.
 
-    With ``k`` day groups holding a value, total ``S`` and squared sums
-    ``SS``: ``(SS - 2*S*A + max(k, H)*A^2) / H`` with ``A = S/H``, i.e.
-    ``(H^2*SS + (max(k, H) - 2H)*S^2) / H^3``, evaluated exactly."""
-    v, h = f"{s}__{m}", horizon
-    num = (f"{_dec(str(h * h))} * {v}__SS"
-           f" + {_dec(f'greatest({v}__k, {h}) - {2 * h}')} * ({v}__S * {v}__S)")
-    return f"CASE WHEN {v}__k > 0 THEN CAST({num} AS DOUBLE) / {_double(h ** 3)} END"
+    With ``k`` day groups holding a value, their variance ``V`` and total
+    ``S``, the squared deviations from ``S/H`` add up to ``k*V`` (around the
+    mean of the observed days) plus ``S^2 * (H-k) / (k*H)`` for the shift of
+    that mean and the ``H-k`` missing days; with more than ``H`` groups (dates
+    outside the period) the shift alone gives ``S^2 * (k-H)^2 / (k*H^2)``.
+    All terms are positive, so nothing cancels."""
+    v, h = f"{s}__{m}", _double(horizon)
+    k, total = f"{v}__k", f"CAST({v}__S AS DOUBLE)"
+    shift = (f"CASE WHEN {k} <= {h} THEN ({h} - {k}) / ({k} * {h}) "
+             f"ELSE ({k} - {h}) * ({k} - {h}) / ({k} * {h} * {h}) END")
+    return (f"CASE WHEN {k} > 0 THEN "
+            f"({k} * {v}__V + {total} * {total} * {shift}) / {h} END")
 
 
 def _total(s: str, m: str) -> str:
@@ -130,12 +130,11 @@ def _period_values(m: str) -> list[str]:
 
 
 def _period_variance(m: str) -> str:
-    """``(6 * sum p^2 - (sum p)^2) / 36`` over the six period totals, exact."""
-    vals = [_dec(v) for v in _period_values(m)]
-    total = " + ".join(vals)
-    squares = " + ".join(f"{v} * {v}" for v in vals)
-    return (f"CAST({_dec(str(PERIODS))} * ({squares}) - ({total}) * ({total}) AS DOUBLE)"
-            f" / {_double(PERIODS * PERIODS)}")
+    """Population variance of the six period totals, around their mean."""
+    vals = _period_values(m)
+    mean = f"CAST({' + '.join(vals)} AS DOUBLE) / {_double(PERIODS)}"
+    squares = " + ".join(f"pow({v} - {mean}, 2)" for v in vals)
+    return f"({squares}) / {_double(PERIODS)}"
 
 
 def usage_feature_columns(horizon: int = HORIZON_DAYS,

@@ -187,10 +187,16 @@ def load_usage_log(wa: DataFrame) -> DataFrame:
     """Usage rows with at least one metric present; empty records dropped.
 
     Dates keep any value (also outside the period, or null)."""
-    any_metric = F.lit(False)
-    for m in USAGE_METRICS:
-        any_metric = any_metric | F.col(m).isNotNull()
-    return wa.where(any_metric).select(*USAGE_SCHEMA.fieldNames())
+    return wa.where(_has_metric()).select(*USAGE_SCHEMA.fieldNames())
+
+
+def usage_log_rejects(wa: DataFrame) -> DataFrame:
+    """Usage rows without any metric, set aside as empty records."""
+    return wa.where(~_has_metric()).withColumn("reason", F.lit("metrics"))
+
+
+def _has_metric() -> Column:
+    return F.coalesce(*[F.col(m) for m in USAGE_METRICS]).isNotNull()
 
 
 # --------------------------------------------------------------------------
@@ -241,7 +247,7 @@ __all__ = [
     "LogTables", "read_table", "read_delimited", "read_feature_table",
     "load_call_log", "call_log_rejects", "call_reject_reason",
     "with_call_seconds", "load_sms_log", "sms_log_rejects",
-    "load_usage_log", "load_roster", "subscriber_roster",
+    "load_usage_log", "usage_log_rejects", "load_roster", "subscriber_roster",
     "load_training_matrix", "matrix_feature_names", "MATRIX_FEATURES",
     "USAGE_METRICS",
 ]

@@ -13,12 +13,23 @@ from pyspark.sql import functions as F
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
+    """Writes the table; with ``partition_by`` the rows of one folder are first
+    brought together (large folders in several parts), so that tasks do not
+    each leave a small file in every folder."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes the table as Parquet and returns it as read back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _held(name: str, encoding: str) -> Column:
     """The column, or an error that shows the value which ``encoding`` cannot hold."""
     text = F.col(f"`{name}`")

@@ -4,6 +4,7 @@ import tempfile
 
 from riskloom.plans import ingest
 from riskloom.sources.logs import LogTables
+from tests.conftest import assert_frames_match, duck
 
 
 def test_ingest_twice_keeps_one_copy(spark, odd):
@@ -20,3 +21,11 @@ def test_ingest_twice_keeps_one_copy(spark, odd):
     assert spark.read.parquet(use["usage"]).count() <= t.wa().count()
     days = spark.read.parquet(calls["calls"]).where("day BETWEEN 1 AND 7")
     assert "PartitionFilters" in days._jdf.queryExecution().executedPlan().toString()
+
+
+def test_audit_matches_sql_and_reruns_agree(spark, odd, tmp_path):
+    first = ingest.ingest_logs(spark, odd, str(tmp_path))
+    again = ingest.ingest_logs(spark, odd, str(tmp_path))
+    assert sorted(first.collect()) == sorted(again.collect())
+    assert_frames_match(again.toPandas(), duck(odd, ingest.INGEST_LOGS_SQL), ["log"])
+    assert all(r.row_cnt == r.valid_cnt + r.rejected_cnt for r in again.collect())
