@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.calls import CALL_FEATURE_COLUMNS, call_feature_table
 from riskloom.operators.messages import SMS_FEATURE_COLUMNS, sms_feature_table
-from riskloom.operators.usage import (USAGE_FEATURE_NAMES, to_long,
+from riskloom.operators.ranges import call_range_features
+from riskloom.operators.usage import (USAGE_FEATURE_NAMES, popular_apps, to_long,
                                       usage_feature_table)
-from riskloom.sources.logs import (LogTables, call_log_rejects, load_call_log,
-                                   load_roster, load_sms_log, load_usage_log,
-                                   sms_log_rejects)
-from riskloom.sources.sinks import write_csv, write_table
+from riskloom.plans.ingest import ingest_call_log, ingest_sms_log
+from riskloom.session import shared_dir
+from riskloom.sources.logs import (LogTables, load_call_log, load_roster,
+                                   load_sms_log, load_usage_log)
+from riskloom.sources.sinks import stored, write_csv
 
 MERGED_FEATURES = CALL_FEATURE_COLUMNS + SMS_FEATURE_COLUMNS + USAGE_FEATURE_NAMES
 
 
 class FeatureTables:
-    """The three per-log feature tables of one folder of logs."""
+    """The three per-log feature tables of one folder of logs.
+
+    They are aggregated from the logs whenever they are asked for, until
+    :meth:`store` writes them; from then on the written tables are read."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         t = LogTables(spark, data_dir, fmt)
@@ -34,15 +39,30 @@ class FeatureTables:
         self.calls = load_call_log(t.voice())
         self.messages = load_sms_log(t.sms())
         self.usage = load_usage_log(t.wa())
+        self._written: dict[str, DataFrame] = {}
 
     def call_table(self) -> DataFrame:
-        return call_feature_table(self.calls, self.roster)
+        return self._written["call"] if "call" in self._written else call_feature_table(self.calls, self.roster)
 
     def sms_table(self) -> DataFrame:
-        return sms_feature_table(self.messages, self.roster)
+        return self._written["sms"] if "sms" in self._written else sms_feature_table(self.messages, self.roster)
 
     def usage_table(self) -> DataFrame:
-        return usage_feature_table(self.usage)
+        return self._written["usage"] if "usage" in self._written else usage_feature_table(self.usage)
+
+    def store(self, out_dir: str) -> FeatureTables:
+        """Writes the three tables below ``out_dir``, each aggregated once."""
+        tables = {"call": self.call_table(), "sms": self.sms_table(), "usage": self.usage_table()}
+        self._written = {name: stored(table, f"{out_dir}/per_subscriber/{name}")
+                         for name, table in tables.items()}
+        return self
+
+    def reuse(self, out_dir: str) -> FeatureTables:
+        """Reads the tables that an earlier :meth:`store` wrote below ``out_dir``."""
+        read = self.tables.spark.read
+        self._written = {name: read.parquet(f"{out_dir}/per_subscriber/{name}")
+                         for name in ("call", "sms", "usage")}
+        return self
 
     def merged(self) -> DataFrame:
         """All 130 features per id present in any table, nulls kept."""
@@ -85,38 +105,65 @@ def unlabelled_feature_rows(spark, data_dir):
     return to_long(FeatureTables(spark, data_dir).unlabelled_rows(), MERGED_FEATURES)
 
 
+def _publish(ft: FeatureTables, out: str) -> dict[str, tuple[DataFrame, str]]:
+    """Writes the seven published tables as CSV with header (popular apps in
+    GBK) and returns each with its path.  The profiles are aggregated from the
+    logs once, by :meth:`FeatureTables.store`; everything here derives from those."""
+    ft.store(out)
+    stores = f"{out}/per_subscriber"
+    usage = ft.usage_table()
+    ranges = stored(call_range_features(ft.calls, ft.roster), f"{stores}/call_range")
+    apps = stored(popular_apps(ft.tables.wa()), f"{stores}/popular_apps")
+    published = {
+        "call_feature_table": (ft.call_table(), f"{out}/call_features"),
+        "call_range_features": (ranges, f"{out}/call_range_features"),
+        "sms_feature_table": (ft.sms_table(), f"{out}/sms_features"),
+        "usage_feature_table": (usage, f"{out}/usage_features"),
+        "usage_feature_table_filled": (usage.na.fill(0), f"{out}/usage_features_filled"),
+        "merge_feature_tables": (ft.merged(), f"{out}/merged_features"),
+        "popular_apps": (apps, f"{out}/popular_apps_gbk"),
+    }
+    for name, (table, path) in published.items():
+        write_csv(table, path, encoding="GBK" if name == "popular_apps" else "UTF-8")
+    return published
+
+
+def publish_feature_tables(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Writes every feature table and export, and returns a manifest: rows,
+    feature columns and values that are not null, per table.
+
+    Writes to ``out_dir``, by default ``feature_tables`` in the shared folder.
+    The job stops with a message if GBK cannot hold an app's name.  The seven
+    manifest rows are held by the result, so a rerun does not change it."""
+    out = (out_dir or f"{shared_dir(spark)}/feature_tables").rstrip("/")
+    rows = []
+    for name, (table, _) in _publish(FeatureTables(spark, data_dir), out).items():
+        features = [c for c in table.columns if c not in ("id", "wa_name")]
+        values = " + ".join(f"count(`{c}`)" for c in features)
+        counts = table.selectExpr("count(*) AS n", f"{values} AS held").first()
+        rows.append((name, counts.n, len(features), counts.held))
+    return spark.createDataFrame(
+        rows, "table_name string, row_cnt bigint, feature_cnt int, value_cnt bigint")
+
+
 def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str,
                          fmt: str = "parquet") -> dict[str, str]:
     """Runs the whole feature job and writes every output below ``out_dir``:
     valid calls partitioned by day, valid messages, the quarantines, the
-    three feature tables, the merged table, the labelled matrix and the
-    scoring rows (CSV with header).  Each output is replaced on a rerun."""
-    ft = FeatureTables(spark, data_dir, fmt)
+    published tables, the labelled matrix and the scoring rows (CSV with
+    header), and the per-subscriber tables as Parquet, which
+    :meth:`FeatureTables.reuse` reads.  Each output is replaced on a rerun."""
     out = out_dir.rstrip("/")
-    paths = {
-        "calls": f"{out}/calls", "call_rejects": f"{out}/call_rejects",
-        "sms_rejects": f"{out}/sms_rejects",
-        "call_features": f"{out}/call_features", "sms_features": f"{out}/sms_features",
-        "usage_features": f"{out}/usage_features",
-        "usage_features_filled": f"{out}/usage_features_filled",
-        "merged": f"{out}/merged_features", "matrix": f"{out}/matrix",
-        "scoring": f"{out}/scoring_rows",
-    }
-    paths["messages"] = f"{out}/messages"
-    write_table(ft.calls, paths["calls"], partition_by=["day"])
-    write_table(call_log_rejects(ft.tables.voice()), paths["call_rejects"])
-    write_table(ft.messages, paths["messages"])
-    write_table(sms_log_rejects(ft.tables.sms()), paths["sms_rejects"])
-    # the feature tables read the written clean logs: validation and time
-    # parsing run once per log, and later scans read only the columns needed
+    # the features read the written clean logs: validation and time parsing
+    # run once per log, and later scans read only the columns needed
+    paths = {**ingest_call_log(spark, data_dir, out, fmt), **ingest_sms_log(spark, data_dir, out, fmt)}
+    ft = FeatureTables(spark, data_dir, fmt)
     ft.calls = spark.read.parquet(paths["calls"])
     ft.messages = spark.read.parquet(paths["messages"])
-    write_csv(ft.call_table(), paths["call_features"])
-    write_csv(ft.sms_table(), paths["sms_features"])
-    usage = ft.usage_table()
-    write_csv(usage, paths["usage_features"])
-    write_csv(usage.na.fill(0), paths["usage_features_filled"])
-    write_csv(ft.merged(), paths["merged"])
+    paths |= {path.rsplit("/", 1)[1]: path for _, path in _publish(ft, out).values()}
+    paths |= {"merged": f"{out}/merged_features", "matrix": f"{out}/matrix",
+              "scoring": f"{out}/scoring_rows"}
     write_csv(ft.labelled_matrix(), paths["matrix"])
     write_csv(ft.unlabelled_rows(), paths["scoring"])
     return paths

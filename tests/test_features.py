@@ -49,3 +49,18 @@ def test_build_writes_every_output(spark, odd, tmp_path):
     w = {r.id: r.call_cnt for r in written.select("id", "call_cnt").collect()}
     d = {r.id: r.call_cnt for r in direct.select("id", "call_cnt").collect()}
     assert w == d
+
+
+def test_manifest_counts_what_was_written(spark, odd, tmp_path):
+    got = {r.table_name: r for r in f.publish_feature_tables(spark, odd, str(tmp_path)).collect()}
+    assert {n: r.feature_cnt for n, r in got.items()} == {
+        "call_feature_table": 46, "call_range_features": 11, "sms_feature_table": 13,
+        "usage_feature_table": 71, "usage_feature_table_filled": 71,
+        "merge_feature_tables": 130, "popular_apps": 1}
+    assert got["merge_feature_tables"].value_cnt == sum(
+        got[n].value_cnt for n in ("call_feature_table", "sms_feature_table", "usage_feature_table"))
+    filled = got["usage_feature_table_filled"]
+    assert filled.value_cnt == 71 * filled.row_cnt
+    for name, folder in (("call_range_features", "call_range_features"), ("merge_feature_tables", "merged_features")):
+        written = spark.read.option("header", "true").csv(f"{tmp_path}/{folder}")
+        assert (written.count(), len(written.columns)) == (got[name].row_cnt, got[name].feature_cnt + 1)
