@@ -23,6 +23,15 @@ def split_column(validation_share: float = VALIDATION_SHARE,
     return F.when(u < validation_share, F.lit("validation")).otherwise(F.lit("train"))
 
 
+def three_way_split_column(seed: int = SPLIT_SEED, id_col: str = "id"):
+    """'train', 'validation' or 'test' in the proportion 8 to 1 to 1, from the id
+    alone.  The train ids are those of :func:`split_column`; a second hash
+    halves its validation ids."""
+    half = F.pmod(F.xxhash64(F.lit(seed), F.lit("test"), F.col(id_col)), F.lit(2)) == 0
+    two_way = split_column(seed=seed, id_col=id_col)
+    return F.when((two_way == "validation") & half, F.lit("test")).otherwise(two_way)
+
+
 def split_dataset(rows: DataFrame, validation_share: float = VALIDATION_SHARE,
                   seed: int = SPLIT_SEED) -> DataFrame:
     """(id, split) for every row of the matrix."""

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.ml.metrics import auc_value
 from riskloom.ml.models import FEATURES, LABEL, boosted_trees, random_forest
 
 # Base models of the ensemble: name -> (kind, trees or rounds, depth).
@@ -71,9 +72,19 @@ def fit_stacked_ensemble(train: DataFrame, models: dict | None = None,
     return Pipeline(stages=base_estimators(models, seed) + _meta_stages(names)).fit(train)
 
 
-def ensemble_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def ensemble_scores(model: PipelineModel, rows: DataFrame,
+                    bases: list[str] | None = None) -> DataFrame:
+    """Rows with the ensemble's ``score`` and those of the named bases."""
     out = model.transform(rows)
-    return out.select(*rows.columns, vector_to_array("meta_probability")[1].alias("score"))
+    return out.select(*rows.columns, vector_to_array("meta_probability")[1].alias("score"),
+                      *[vector_to_array(f"{n}_probability")[1].alias(n) for n in bases or []])
+
+
+def measures(scored: DataFrame, bases: list[str]) -> DataFrame:
+    """(model, auc) of the ensemble (``stacked``) and each base over scored rows."""
+    columns = {"stacked": "score", **{n: n for n in bases}}
+    rows = [(name, auc_value(scored, column)) for name, column in columns.items()]
+    return scored.sparkSession.createDataFrame(rows, "model string, auc double")
 
 
 def fold_column(folds: int, seed: int = 17):

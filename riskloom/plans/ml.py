@@ -9,15 +9,17 @@ keep the full model sizes.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.ml import importance, metrics, models, stacking, tuning
-from riskloom.ml.data import split_column, training_rows, with_vector
+from riskloom.ml.data import (split_column, spread, three_way_split_column,
+                              training_rows, with_vector)
 from riskloom.sources.logs import (LogTables, load_training_matrix as _load_matrix,
                                    matrix_feature_names)
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import stored
 from riskloom.session import shared_dir
 
 log = logging.getLogger("riskloom")
@@ -48,6 +50,20 @@ def split_dataset(spark, data_dir):
         "id", split_column().alias("split"))
 
 
+def three_way_split(spark, data_dir):
+    """(id, split): repeatable train, validation and test parts, 8 to 1 to 1.
+    The part sizes are logged; :func:`split_sizes` gives them as a table."""
+    parts = _load_matrix(LogTables(spark, data_dir).risk_matrix()).select(
+        "id", three_way_split_column().alias("split"))
+    log.info("split sizes: %s", {r.split: r.rows for r in split_sizes(parts).collect()})
+    return parts
+
+
+def split_sizes(parts: DataFrame) -> DataFrame:
+    """Number of rows in each part of a split."""
+    return parts.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def univariate_feature_auc(spark, data_dir):
     """Screens every matrix feature by the AUC of its raw value as a score."""
     matrix = LogTables(spark, data_dir).risk_matrix()
@@ -71,7 +87,8 @@ def classification_report(spark, data_dir, column: str = "f003", threshold: floa
 
 
 def _fit_and_score(name, rows, trained, with_prediction=False):
-    scored = models.validation_scores(trained, rows, with_prediction)
+    # kept, so that the rows pass through the model once for the measure and the result
+    scored = models.validation_scores(trained, rows, with_prediction).persist()
     _report_auc(name, scored)
     return scored
 
@@ -196,15 +213,21 @@ def base_model_scores(spark, data_dir):
     return scored.select("id", "split", "label", *names)
 
 
-def stacked_ensemble(spark, data_dir, save_to: str | None = None):
+def stacked_ensemble(spark, data_dir, save_to: str | None = None,
+                     base_models: dict | None = None):
     """In-sample stacked ensemble; the fitted pipeline is saved below the
-    shared folder (or ``save_to``) so it can score later."""
+    shared folder (or ``save_to``) so it can score later.  The validation AUCs
+    of the ensemble and of each base are logged; ``stacking.measures`` gives
+    them as a table."""
     rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
-    model = stacking.fit_stacked_ensemble(_train(rows))
+    model = stacking.fit_stacked_ensemble(_train(rows), base_models)
     path = save_to or f"{shared_dir(spark)}/models/stacked_ensemble"
     model.write().overwrite().save(path)
-    scored = stacking.ensemble_scores(model, rows.where(F.col("split") == "validation"))
-    _report_auc("stacked ensemble", scored)
+    names = list(base_models or stacking.BASE_MODELS)
+    scored = stacking.ensemble_scores(
+        model, rows.where(F.col("split") == "validation"), names).persist()
+    for r in stacking.measures(scored, names).collect():
+        log.info("%s validation AUC: %s", r.model, r.auc)
     return scored.select("id", "label", "score")
 
 
@@ -223,26 +246,30 @@ def subscriber_risk_scores(spark: SparkSession, data_dir: str,
                            max_depth: int = 10) -> DataFrame:
     """From raw logs to risk scores for the unlabelled roster subscribers.
 
-    The labelled matrix is checkpointed to the shared folder before the
-    forest iterates over it, so a lost executor re-reads it instead of
-    re-running the whole feature job.  With ``out_dir`` the feature tables,
-    matrix and scores are also written there (each replaced on a rerun)."""
+    The per-subscriber tables, the training matrix and the scores are written,
+    so each log is aggregated once and a lost executor re-reads the matrix
+    instead of running the feature job again.  They go to ``out_dir``, together
+    with every other output of the feature job and each replaced on a rerun;
+    without it, to a new folder below the shared one."""
     from riskloom.plans.features import MERGED_FEATURES, FeatureTables, build_feature_tables
 
-    if out_dir:
-        build_feature_tables(spark, data_dir, out_dir)
     ft = FeatureTables(spark, data_dir)
+    if out_dir:
+        out = out_dir.rstrip("/")
+        build_feature_tables(spark, data_dir, out)
+        ft.reuse(out)
+    else:
+        out = f"{shared_dir(spark)}/risk_scores/{uuid.uuid4().hex}"
+        ft.store(out)
     feats = F.array(*[F.col(c) for c in MERGED_FEATURES])
     labelled = ft.labelled_matrix().select(
         "id", feats.alias("features"), F.col("lable").alias("label"))
-    labelled = with_vector(labelled.withColumn("split", split_column())).checkpoint()
+    labelled = stored(labelled.withColumn("split", split_column()), f"{out}/training_matrix")
+    labelled = with_vector(spread(labelled))
     trained = models.train_random_forest(_train(labelled), num_trees, max_depth)
     _report_auc("risk scores", models.validation_scores(trained, labelled))
     scoring = with_vector(ft.unlabelled_rows().select("id", feats.alias("features")))
-    scores = trained.score(scoring).select("id", "score")
-    if out_dir:
-        write_table(scores, f"{out_dir.rstrip('/')}/risk_scores")
-    return scores
+    return stored(trained.score(scoring).select("id", "score"), f"{out}/risk_scores")
 
 
 # --------------------------------------------------------------------------
