@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskloom.sources.logs import with_call_seconds
 
@@ -130,3 +131,29 @@ def multi_range_call_features(calls: DataFrame, roster: DataFrame | None,
     vals = _range_values("_has")
     return flat.selectExpr("id", "range_start", "range_end",
                            *[f"{vals[c]} AS `{c}`" for c in RANGE_COLUMNS])
+
+
+def growing_range_features(calls: DataFrame, roster: DataFrame, ends: list[int],
+                           start: int = 1) -> DataFrame:
+    """Profiles of days ``start`` to each of ``ends``, one row per roster id and
+    ``last_day``.
+
+    Each call is counted once, in the stretch of days up to the next end;
+    running totals over a subscriber's few stretches give the profiles."""
+    ends = sorted(ends)
+    stretch = F.array_min(F.filter(F.array(*map(F.lit, ends)), lambda end: end >= F.col("day")))
+    pieces = (with_call_seconds(calls).where(F.col("day").between(start, ends[-1]))
+              .groupBy("id", stretch.alias("last_day")).agg(*_range_aggs()))
+    grid = roster.select("id", F.explode(F.array(*map(F.lit, ends))).alias("last_day"))
+    so_far = Window.partitionBy("id").orderBy("last_day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.sum(c).over(so_far) for c in ("r_cnt", "r_in", "r_dur", "r_dur_in")}
+    # a stretch's sum of squares follows from its variance and mean
+    squares = F.col("r_cnt") * (F.col("r_var") + F.pow(F.col("r_dur") / 60.0 / F.col("r_cnt"), 2))
+    merged = grid.join(pieces, ["id", "last_day"], "left").select(
+        "id", "last_day", *[total.alias(c) for c, total in totals.items()],
+        F.max("r_max").over(so_far).alias("r_max"), F.min("r_min").over(so_far).alias("r_min"),
+        F.sum(squares).over(so_far).alias("_squares"))
+    variance = F.col("_squares") / F.col("r_cnt") - F.pow(F.col("r_dur") / 60.0 / F.col("r_cnt"), 2)
+    vals = _range_values("r_cnt IS NOT NULL")
+    return merged.withColumn("r_var", F.greatest(variance, F.lit(0.0))).selectExpr(
+        "id", "last_day", *[f"{vals[c]} AS `{c}`" for c in RANGE_COLUMNS])

@@ -9,14 +9,17 @@ again leaves one copy of every row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import shared_dir
 from riskloom.sources.logs import (LogTables, call_log_rejects, load_call_log, load_roster,
-                                   load_sms_log, load_usage_log, sms_log_rejects,
-                                   usage_log_rejects)
-from riskloom.sources.sinks import write_table
+                                   load_sms_log, load_usage_log, read_delimited,
+                                   sms_log_rejects, usage_log_rejects)
+from riskloom.sources.schemas import SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
+from riskloom.sources.sinks import fits_delimited, write_delimited, write_table
 
 PERIOD_DAYS = 45
 
@@ -99,6 +102,24 @@ def ingest_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.createDataFrame(audit.collect(), audit.schema)
 
 
+def delimited_log_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hands the three logs on as tab-separated text and returns the rows as
+    read back from it, with the name of their ``log``.
+
+    Rows that the format cannot hold are written as tables below ``set_aside``
+    instead.  Without ``out_dir`` each run has a new folder below the shared one."""
+    out = out_dir or f"{shared_dir(spark)}/delimited_logs/{uuid.uuid4().hex}"
+    tables = LogTables(spark, data_dir)
+    back = []
+    for name, rows in (("voice", tables.voice()), ("sms", tables.sms()), ("wa", tables.wa())):
+        fits = fits_delimited(rows)
+        write_table(rows.where(~fits), f"{out}/set_aside/{name}")
+        write_delimited(rows.where(fits), f"{out}/{name}")
+        back.append(read_delimited(spark, f"{out}/{name}", rows.schema, "NULL").select(F.lit(name).alias("log"), "*"))
+    voice, sms, usage = back
+    return voice.unionByName(sms, allowMissingColumns=True).unionByName(usage, allowMissingColumns=True)
+
+
 # the same counts as SQL (DuckDB dialect) over voice, sms, wa and subscribers
 
 def _audit_sql(log: str, valid_sql: str, columns: str, day: str) -> str:
@@ -115,7 +136,6 @@ def _ingest_logs_sql() -> str:
     from riskloom.plans.calls import VALID_CALLS_SQL
     from riskloom.plans.messages import VALID_SMS_SQL
     from riskloom.plans.usage import USAGE_ROWS_SQL
-    from riskloom.sources.schemas import SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
     return " UNION ALL ".join([
         _audit_sql("voice", VALID_CALLS_SQL, ", ".join(VOICE_SCHEMA.fieldNames()), "day"),
         _audit_sql("sms", VALID_SMS_SQL, ", ".join(SMS_SCHEMA.fieldNames()), "day"),
@@ -123,3 +143,13 @@ def _ingest_logs_sql() -> str:
 
 
 INGEST_LOGS_SQL = _ingest_logs_sql()
+
+
+def _delimited_sql(log: str, schema) -> str:
+    texts = [f.name for f in schema if f.dataType.simpleString() == "string"]
+    fits = " AND ".join(f"coalesce({c} <> 'NULL' AND NOT regexp_matches({c}, '[\\t\\n\\r]'), true)" for c in texts)
+    return f"SELECT '{log}' AS log, * FROM {log} WHERE {fits}"
+
+
+DELIMITED_LOG_SQL = " UNION ALL BY NAME ".join([
+    _delimited_sql("voice", VOICE_SCHEMA), _delimited_sql("sms", SMS_SCHEMA), _delimited_sql("wa", USAGE_SCHEMA)])

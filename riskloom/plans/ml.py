@@ -11,13 +11,17 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.ml import importance, metrics, models, stacking, tuning
 from riskloom.ml.data import (split_column, spread, three_way_split_column,
                               training_rows, with_vector)
-from riskloom.sources.logs import (LogTables, load_training_matrix as _load_matrix,
+from riskloom.operators.ranges import RANGE_COLUMNS, growing_range_features
+from riskloom.sources.logs import (LogTables, load_call_log, load_roster,
+                                   load_training_matrix as _load_matrix,
                                    matrix_feature_names)
 from riskloom.sources.sinks import stored
 from riskloom.session import shared_dir
@@ -201,11 +205,11 @@ def grid_search_svm(spark, data_dir):
     return _grid(spark, data_dir, "svm")
 
 
-def base_model_scores(spark, data_dir):
-    """Class-1 probabilities of the four ensemble bases for every matrix row."""
+def base_model_scores(spark, data_dir, base_models: dict | None = None):
+    """Class-1 probabilities of the ensemble's bases for every matrix row."""
     rows = _rows(spark, data_dir)
-    names = list(stacking.BASE_MODELS)
-    bases = stacking.fit_bases(_train(rows), seed=0)
+    names = list(base_models or stacking.BASE_MODELS)
+    bases = stacking.fit_bases(_train(rows), base_models)
     scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names)
     valid = scored.where(F.col("split") == "validation")
     for n in names:
@@ -241,6 +245,75 @@ def out_of_fold_stacking(spark, data_dir, folds: int = 3):
     return scored.select("id", "label", "score")
 
 
+def select_risk_model(spark, data_dir, save_to: str | None = None,
+                      base_models: dict | None = None):
+    """Fits every classifier on the train part, chooses the one with the best
+    validation AUC and reports it on the test part, which no fit or choice sees.
+
+    The chosen model is saved as a pipeline to ``save_to``, a folder that does
+    not exist yet (by default a new one below the shared folder);
+    ``PipelineModel.load`` reads it.  The bases are taken from the fitted
+    ensemble, so each is fitted once."""
+    rows = _rows(spark, data_dir).withColumn("split", three_way_split_column())
+    log.info("split sizes: %s", {r.split: r.rows for r in split_sizes(rows).collect()})
+    train = _train(rows).persist()
+    stacked = stacking.fit_stacked_ensemble(train, base_models)
+    linear = {"logistic": models.train_logistic(train), "svm": models.train_linear_svm(train)}
+    train.unpersist()
+    bases = list(base_models or stacking.BASE_MODELS)
+    fitted = {**dict(zip(bases, stacked.stages)), **{n: t.model for n, t in linear.items()}, "stacked": stacked}
+
+    scored = stacking.ensemble_scores(stacked, rows.where("split <> 'train'"), bases).withColumnRenamed("score", "stacked")
+    for name, trained in linear.items():
+        scored = trained.score(scored).withColumnRenamed("score", name).drop("probability", "prediction")
+    folder = f"{shared_dir(spark)}/models/{uuid.uuid4().hex}"
+    scored = stored(scored.select("id", "split", "label", *fitted), f"{folder}/held_out_scores")
+    long = scored.unpivot(["split", "label"], list(fitted), "model", "score")
+    auc = {(r.model, r.split): r.auc for r in metrics.exact_auc(long, "score", "label", ["model", "split"]).collect()}
+
+    valid = {n: auc.get((n, "validation")) for n in fitted}
+    best = max(fitted, key=lambda n: -1.0 if valid[n] is None else valid[n])  # the first of equals
+    PipelineModel([fitted[best]]).save(save_to or f"{folder}/chosen")
+    log.info("chosen model: %s, saved to %s", best, save_to or f"{folder}/chosen")
+    return spark.createDataFrame([(n, valid[n], auc.get((n, "test")), n == best) for n in fitted],
+                                 "model string, validation_auc double, test_auc double, chosen boolean")
+
+
+def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14, 21, 28, 35, 42, 45),
+                           folds: int = 3, num_trees: int = 60, max_depth: int = 5):
+    """Risk scores of the labelled subscribers from their first days of calls only.
+
+    For each of ``last_days`` a forest learns from the calls up to that day.
+    Subscribers are scored in ``folds`` groups by id, each with a forest that
+    has not seen the group.  Trees average the 0/1 labels, so a score is a
+    probability even if the train rows hold a single class."""
+    tables = LogTables(spark, data_dir)
+    roster = load_roster(tables.subscribers()).where("label IS NOT NULL")
+    profile = growing_range_features(load_call_log(tables.voice()), roster, list(last_days))
+    features = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in RANGE_COLUMNS])
+    folder = f"{shared_dir(spark)}/early_detection/{uuid.uuid4().hex}"
+    rows = stored(profile.select("id", "last_day", features.alias("features")).join(
+        roster.select("id", F.col("label").cast("double").alias("label")), "id"), f"{folder}/profiles")
+    rows = with_vector(spread(rows)).withColumn("fold", stacking.fold_column(folds)).persist()
+    forest = RandomForestRegressor(featuresCol="fv", labelCol="label", predictionCol="score",
+                                   numTrees=num_trees, maxDepth=max_depth, seed=0)
+    scored = None
+    for day in last_days:
+        for fold in range(folds):
+            same_day, held_out = rows.where(F.col("last_day") == day), F.col("fold") == fold
+            if same_day.where(held_out).isEmpty():
+                continue
+            part = forest.fit(same_day.where(~held_out)).transform(same_day.where(held_out))
+            scored = part if scored is None else scored.union(part)
+    if scored is None:
+        scored = rows.withColumn("score", F.lit(None).cast("double"))  # no labelled subscriber, no row
+    scored = stored(scored.select("id", "last_day", "label", "score"), f"{folder}/scores")
+    rows.unpersist()
+    for r in metrics.exact_auc(scored, "score", "label", ["last_day"]).orderBy("last_day").collect():
+        log.info("AUC from days 1 to %s: %s", r.last_day, r.auc)
+    return scored
+
+
 def subscriber_risk_scores(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None, num_trees: int = 200,
                            max_depth: int = 10) -> DataFrame:

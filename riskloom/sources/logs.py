@@ -28,19 +28,17 @@ USAGE_METRICS = ("visit_cnt", "visit_dura", "up_flow", "down_flow")
 
 def read_delimited(spark: SparkSession, path: str, schema,
                    null_text: str | None = None) -> DataFrame:
-    """Tab-separated text with no header and no quoting.
+    """Tab-separated text with no header, quoting or escaping.
 
-    Quoting is switched off so that a field starting with ``"`` does not
-    swallow the rest of the line.  ``null_text`` (``NULL`` for the usage
-    log) is read as a SQL null.
+    ``null_text`` (``NULL`` in the logs) is read as a SQL null and empty text
+    stays as it is; without it, empty text is null.  Numbers that cannot be
+    read and fields missing at the end of a line are null; blank lines are
+    skipped.
     """
-    reader = (spark.read.schema(schema)
-              .option("sep", "\t").option("header", "false")
-              .option("quote", "").option("escape", "")
-              .option("mode", "PERMISSIVE"))
-    if null_text is not None:
-        reader = reader.option("nullValue", null_text)
-    return reader.csv(path)
+    parts = F.split("value", "\t", -1)
+    return spark.read.text(path).where("value <> ''").select(*[
+        F.nullif(F.get(parts, F.lit(i)), F.lit(null_text or "")).try_cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema)])
 
 
 def read_table(spark: SparkSession, path: str, schema,

@@ -54,3 +54,21 @@ def write_csv(df: DataFrame, path: str, header: bool = True,
 
 def write_gbk_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path, header=True, encoding="GBK")
+
+
+def fits_delimited(df: DataFrame, null_text: str = "NULL") -> Column:
+    """Whether tab-separated lines can hold a row: none of its texts has a tab
+    or line end, or equals the text that stands for null."""
+    fits = F.lit(True)
+    for name, kind in df.dtypes:
+        if kind == "string":
+            lost = F.col(name).rlike(r"[\t\n\r]") | (F.col(name) == null_text)
+            fits = fits & ~F.coalesce(lost, F.lit(False))
+    return fits
+
+
+def write_delimited(df: DataFrame, path: str, null_text: str = "NULL") -> None:
+    """Tab-separated text with no header, quoting or escaping, as the logs
+    arrive; rows must pass :func:`fits_delimited`."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]
+    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)

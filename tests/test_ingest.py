@@ -4,6 +4,7 @@ import tempfile
 
 from riskloom.plans import ingest
 from riskloom.sources.logs import LogTables
+from riskloom.sources.schemas import SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
 from tests.conftest import assert_frames_match, duck
 
 
@@ -29,3 +30,24 @@ def test_audit_matches_sql_and_reruns_agree(spark, odd, tmp_path):
     assert sorted(first.collect()) == sorted(again.collect())
     assert_frames_match(again.toPandas(), duck(odd, ingest.INGEST_LOGS_SQL), ["log"])
     assert all(r.row_cnt == r.valid_cnt + r.rejected_cnt for r in again.collect())
+
+
+def test_logs_handed_on_as_text_come_back_whole(spark, odd, tmp_path):
+    back = ingest.delimited_log_round_trip(spark, odd, str(tmp_path))
+    assert_frames_match(back.toPandas(), duck(odd, ingest.DELIMITED_LOG_SQL))
+    t = LogTables(spark, odd)
+    aside = sum(spark.read.parquet(f"{tmp_path}/set_aside/{log}").count() for log in ("voice", "sms", "wa"))
+    assert back.count() + aside == t.voice().count() + t.sms().count() + t.wa().count()
+
+
+def test_text_that_lines_cannot_hold_is_set_aside(spark, tmp_path):
+    # invented site names with characters that matter to text formats
+    names = ["", " qq ", '"qq', "a\\tb", "null", None, "微信", " ", "a\tb", "a\nb", "a\rb", "NULL"]
+    rows = [(f"u{i}", n, None, i, 0, 5_000_000_000, 1, 5) for i, n in enumerate(names)]
+    spark.createDataFrame(rows, USAGE_SCHEMA).write.parquet(f"{tmp_path}/wa.parquet")
+    spark.createDataFrame([], VOICE_SCHEMA).write.parquet(f"{tmp_path}/voice.parquet")
+    spark.createDataFrame([], SMS_SCHEMA).write.parquet(f"{tmp_path}/sms.parquet")
+    back = ingest.delimited_log_round_trip(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(tuple(r) for r in back.select(*USAGE_SCHEMA.names).collect()) == sorted(rows[:8])
+    aside = spark.read.parquet(f"{tmp_path}/out/set_aside/wa").collect()
+    assert {r.wa_name for r in aside} == set(names[8:])

@@ -2,10 +2,14 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.ml import stacking, tuning
 from riskloom.ml.data import training_rows
+from riskloom.ml.metrics import exact_auc
 from riskloom.plans import ml
 
 SMALL = {"trees": ("forest", 5, 3), "boosted": ("boosting", 2, 3)}
@@ -52,3 +56,50 @@ def test_risk_scores_are_replaced_on_a_rerun(spark, sf0001, tmp_path):
     assert set(got) == {r.id for r in unlabelled.collect()}
     assert all(0.0 <= score <= 1.0 for score in got.values())
     assert spark.read.parquet(f"{tmp_path}/risk_scores").count() == len(got)
+
+
+def test_chosen_model_is_the_best_on_validation_rows_and_scores_again(spark, sf001, tmp_path):
+    found = ml.select_risk_model(spark, sf001, f"{tmp_path}/chosen", SMALL).collect()
+    assert [r.model for r in found] == ["trees", "boosted", "logistic", "svm", "stacked"]
+    best, = [r for r in found if r.chosen]
+    assert best.validation_auc == max(r.validation_auc for r in found)
+    rows = training_rows(spark, sf001).join(ml.three_way_split(spark, sf001).withColumnRenamed("split", "part"), "id")
+    column = "meta_probability" if best.model == "stacked" else "rawPrediction" if best.model == "svm" \
+        else "probability" if best.model == "logistic" else f"{best.model}_probability"
+    again = PipelineModel.load(f"{tmp_path}/chosen").transform(rows.where("part = 'test'")) \
+        .select("label", vector_to_array(column)[1].alias("score"))
+    assert exact_auc(again, "score", "label").first().auc == pytest.approx(best.test_auc)
+
+
+def test_early_scores_cover_labelled_subscribers_and_ignore_later_calls(spark, sf001, tmp_path):
+    small = {"last_days": (7, 45), "folds": 2, "num_trees": 5, "max_depth": 3}
+    full = {(r.id, r.last_day): r.score for r in ml.early_detection_scores(spark, sf001, **small).collect()}
+    roster = spark.read.parquet(f"{sf001}/subscribers.parquet")
+    assert set(full) == {(r.id, day) for r in roster.where("label IS NOT NULL").collect() for day in (7, 45)}
+    assert all(0.0 <= score <= 1.0 for score in full.values())
+    roster.write.parquet(f"{tmp_path}/subscribers.parquet")
+    spark.read.parquet(f"{sf001}/voice.parquet").where("start_time < '08'").write.parquet(f"{tmp_path}/voice.parquet")
+    early = {(r.id, r.last_day): r.score for r in ml.early_detection_scores(spark, str(tmp_path), **small).collect()}
+    assert {k: s for k, s in early.items() if k[1] == 7} == {k: pytest.approx(s) for k, s in full.items() if k[1] == 7}
+
+
+def test_out_of_fold_scores_come_from_models_without_the_fold(spark, sf001):
+    rows = training_rows(spark, sf001).select("id", "split", "label", "fv")
+    train, valid = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    scored, in_sample, bases, meta = stacking.out_of_fold_ensemble(train, valid, 2, SMALL)
+    assert {r.id for r in scored.collect()} == {r.id for r in in_sample.collect()} == {r.id for r in valid.collect()}
+    # the meta-model fitted by hand on scores of bases that never saw the row's fold
+    parts = [train.where(stacking.fold_column(2) == k) for k in (0, 1)]
+    by_hand = stacking.base_scores(stacking.fit_bases(parts[1], SMALL), parts[0], list(SMALL)).union(
+        stacking.base_scores(stacking.fit_bases(parts[0], SMALL), parts[1], list(SMALL)))
+    again = LogisticRegression(featuresCol="x", labelCol="label").fit(
+        VectorAssembler(inputCols=list(SMALL), outputCol="x").transform(by_hand))
+    assert list(meta.coefficients) == pytest.approx(list(again.coefficients), rel=1e-3)
+
+
+def test_base_scores_are_those_of_models_fitted_on_train_rows(spark, sf001):
+    scores = ml.base_model_scores(spark, sf001, SMALL)
+    assert scores.columns == ["id", "split", "label", "trees", "boosted"]
+    alone = stacking.fit_bases(training_rows(spark, sf001).where("split = 'train'"), {"trees": SMALL["trees"]})
+    want = stacking.base_scores(alone, training_rows(spark, sf001).select("id", "fv"), ["trees"])
+    assert {r.id: r.trees for r in scores.collect()} == {r.id: pytest.approx(r.trees) for r in want.collect()}

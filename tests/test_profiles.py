@@ -39,3 +39,13 @@ def test_custom_range_extends_the_builtin_profile(spark, odd):
     has = base["call_day1today7_cnt"].notna()
     assert (ext.loc[has, "call_day1today7_n2"] == base.loc[has, "call_day1today7_cnt"]).all()
     assert ext.loc[~has, "call_day1today7_n2"].isna().all()
+
+
+def test_growing_ranges_equal_single_ranges(spark, odd):
+    t = LogTables(spark, odd)
+    calls, roster = load_call_log(t.voice()), load_roster(t.subscribers())
+    growing = ranges.growing_range_features(calls, roster, [7, 20, 45])
+    for end in (7, 20, 45):
+        got = growing.where(F.col("last_day") == end).drop("last_day")
+        want = ranges.call_range_features(calls, roster, 1, end, prefix="").join(roster.select("id"), "id")
+        assert_frames_match(got.toPandas(), want.toPandas(), ["id"], rel=1e-9, abs_tol=1e-6)
