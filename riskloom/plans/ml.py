@@ -2,13 +2,13 @@
 scoring job, the raw logs and roster).
 
 Each job returns a DataFrame; measures the job reports (validation AUC, the
-best trial, ...) are logged on the ``riskloom`` logger.  Library defaults
-keep the full model sizes.
+best trial, ...) are logged on the ``riskloom`` logger and kept as the table
+that ``riskloom.ml.reports.reported_measures`` reads.  Library defaults keep the
+full model sizes.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.ml import importance, metrics, models, stacking, tuning
 from riskloom.ml.data import (split_column, spread, three_way_split_column,
                               training_rows, with_vector)
+from riskloom.ml.reports import report
 from riskloom.operators.ranges import RANGE_COLUMNS, growing_range_features
 from riskloom.sources.logs import (LogTables, load_call_log, load_roster,
                                    load_training_matrix as _load_matrix,
@@ -26,8 +27,6 @@ from riskloom.sources.logs import (LogTables, load_call_log, load_roster,
 from riskloom.sources.sinks import stored
 from riskloom.session import shared_dir
 
-log = logging.getLogger("riskloom")
-
 
 def _rows(spark, data_dir) -> DataFrame:
     return training_rows(spark, data_dir)
@@ -37,10 +36,15 @@ def _train(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def _report_auc(name: str, scored: DataFrame) -> float | None:
-    auc = metrics.auc_value(scored)
-    log.info("%s validation AUC: %s", name, auc)
-    return auc
+def _report_auc(name: str, scored: DataFrame) -> None:
+    report(scored.sparkSession, name, {"validation AUC": metrics.auc_value(scored)})
+
+
+def _report_row(job: str, rows: DataFrame) -> None:
+    """Reports the numbers in the first row."""
+    row = rows.first()
+    if row:
+        report(rows.sparkSession, job, {k: v for k, v in row.asDict().items() if not isinstance(v, str)})
 
 
 def load_training_matrix(spark, data_dir):
@@ -56,10 +60,10 @@ def split_dataset(spark, data_dir):
 
 def three_way_split(spark, data_dir):
     """(id, split): repeatable train, validation and test parts, 8 to 1 to 1.
-    The part sizes are logged; :func:`split_sizes` gives them as a table."""
+    The part sizes are reported."""
     parts = _load_matrix(LogTables(spark, data_dir).risk_matrix()).select(
         "id", three_way_split_column().alias("split"))
-    log.info("split sizes: %s", {r.split: r.rows for r in split_sizes(parts).collect()})
+    report(spark, "three-way split", {r.split: r.rows for r in split_sizes(parts).collect()})
     return parts
 
 
@@ -115,8 +119,8 @@ def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared"):
     rows = _rows(spark, data_dir)
     scored = models.validation_scores(
         models.train_boosted_trees_by_loss(_train(rows), loss), rows, with_prediction=True)
-    rep = metrics.classification_report(scored, "score", "label", prediction="prediction").first()
-    log.info("boosted trees (%s loss) validation: %s", loss, rep.asDict() if rep else None)
+    _report_row(f"boosted trees, {loss} loss",
+                metrics.classification_report(scored, "score", "label", prediction="prediction"))
     return scored
 
 
@@ -136,8 +140,8 @@ def _sgd_job(spark, data_dir, kind):
     rows = _rows(spark, data_dir)
     scored = models.validation_scores(models.train_sgd(_train(rows), kind), rows,
                                       with_prediction=True)
-    rep = metrics.classification_report(scored, "score", "label", prediction="prediction").first()
-    log.info("%s by gradient descent, validation: %s", kind, rep.asDict() if rep else None)
+    _report_row(f"{kind} by gradient descent",
+                metrics.classification_report(scored, "score", "label", prediction="prediction"))
     return scored
 
 
@@ -180,8 +184,7 @@ def select_features(spark, data_dir, threshold: float = importance.IMPORTANCE_TH
 
 def _grid(spark, data_dir, kind):
     trials = tuning.grid_search(spark, _rows(spark, data_dir), kind)
-    best = tuning.best_trial(trials).first()
-    log.info("best %s trial: %s", kind, best.asDict() if best else None)
+    _report_row(f"best {kind} trial", tuning.best_trial(trials))
     return trials
 
 
@@ -212,8 +215,7 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None):
     bases = stacking.fit_bases(_train(rows), base_models)
     scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names)
     valid = scored.where(F.col("split") == "validation")
-    for n in names:
-        log.info("base %s validation AUC: %s", n, metrics.auc_value(valid, n))
+    report(spark, "base models", {f"{n} validation AUC": metrics.auc_value(valid, n) for n in names})
     return scored.select("id", "split", "label", *names)
 
 
@@ -221,8 +223,7 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None,
                      base_models: dict | None = None):
     """In-sample stacked ensemble; the fitted pipeline is saved below the
     shared folder (or ``save_to``) so it can score later.  The validation AUCs
-    of the ensemble and of each base are logged; ``stacking.measures`` gives
-    them as a table."""
+    of the ensemble and of each base are reported."""
     rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
     model = stacking.fit_stacked_ensemble(_train(rows), base_models)
     path = save_to or f"{shared_dir(spark)}/models/stacked_ensemble"
@@ -230,8 +231,8 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None,
     names = list(base_models or stacking.BASE_MODELS)
     scored = stacking.ensemble_scores(
         model, rows.where(F.col("split") == "validation"), names).persist()
-    for r in stacking.measures(scored, names).collect():
-        log.info("%s validation AUC: %s", r.model, r.auc)
+    report(spark, "stacked ensemble",
+           {f"{r.model} validation AUC": r.auc for r in stacking.measures(scored, names).collect()})
     return scored.select("id", "label", "score")
 
 
@@ -252,10 +253,10 @@ def select_risk_model(spark, data_dir, save_to: str | None = None,
 
     The chosen model is saved as a pipeline to ``save_to``, a folder that does
     not exist yet (by default a new one below the shared folder);
-    ``PipelineModel.load`` reads it.  The bases are taken from the fitted
+    ``PipelineModel.load`` reads it, and the measures name it.  The bases are taken from the fitted
     ensemble, so each is fitted once."""
     rows = _rows(spark, data_dir).withColumn("split", three_way_split_column())
-    log.info("split sizes: %s", {r.split: r.rows for r in split_sizes(rows).collect()})
+    report(spark, "model choice, rows", {r.split: r.rows for r in split_sizes(rows).collect()})
     train = _train(rows).persist()
     stacked = stacking.fit_stacked_ensemble(train, base_models)
     linear = {"logistic": models.train_logistic(train), "svm": models.train_linear_svm(train)}
@@ -274,7 +275,7 @@ def select_risk_model(spark, data_dir, save_to: str | None = None,
     valid = {n: auc.get((n, "validation")) for n in fitted}
     best = max(fitted, key=lambda n: -1.0 if valid[n] is None else valid[n])  # the first of equals
     PipelineModel([fitted[best]]).save(save_to or f"{folder}/chosen")
-    log.info("chosen model: %s, saved to %s", best, save_to or f"{folder}/chosen")
+    report(spark, f"model choice, saved to {save_to or f'{folder}/chosen'}", {f"{best} validation AUC": valid[best]})
     return spark.createDataFrame([(n, valid[n], auc.get((n, "test")), n == best) for n in fitted],
                                  "model string, validation_auc double, test_auc double, chosen boolean")
 
@@ -309,8 +310,8 @@ def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14,
         scored = rows.withColumn("score", F.lit(None).cast("double"))  # no labelled subscriber, no row
     scored = stored(scored.select("id", "last_day", "label", "score"), f"{folder}/scores")
     rows.unpersist()
-    for r in metrics.exact_auc(scored, "score", "label", ["last_day"]).orderBy("last_day").collect():
-        log.info("AUC from days 1 to %s: %s", r.last_day, r.auc)
+    by_day = metrics.exact_auc(scored, "score", "label", ["last_day"]).orderBy("last_day")
+    report(spark, "early detection", {f"AUC from days 1 to {r.last_day}": r.auc for r in by_day.collect()})
     return scored
 
 

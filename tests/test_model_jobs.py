@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.ml import stacking, tuning
 from riskloom.ml.data import training_rows
 from riskloom.ml.metrics import exact_auc
+from riskloom.ml.reports import reported_measures
 from riskloom.plans import ml
 
 SMALL = {"trees": ("forest", 5, 3), "boosted": ("boosting", 2, 3)}
@@ -103,3 +104,10 @@ def test_base_scores_are_those_of_models_fitted_on_train_rows(spark, sf001):
     alone = stacking.fit_bases(training_rows(spark, sf001).where("split = 'train'"), {"trees": SMALL["trees"]})
     want = stacking.base_scores(alone, training_rows(spark, sf001).select("id", "fv"), ["trees"])
     assert {r.id: r.trees for r in scores.collect()} == {r.id: pytest.approx(r.trees) for r in want.collect()}
+
+
+def test_reported_measures_are_kept_as_a_table(spark, sf0001):
+    scored = ml.train_random_forest(spark, sf0001, num_trees=3, max_depth=2)
+    last = reported_measures(spark).where("job = 'random forest'").orderBy(F.desc("reported_at")).first()
+    assert last.measure == "validation AUC"
+    assert last.value == exact_auc(scored, "score", "label").first().auc
