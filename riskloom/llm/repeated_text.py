@@ -61,7 +61,7 @@ def anchors(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
     """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.int32))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
     prefix = prefix_hashes(data)
     at = np.arange(len(data) - GRAM + 1)
@@ -78,7 +78,7 @@ def anchors(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
     low, count = starts[first], np.diff(np.append(first, len(starts)))
     around = range_hashes(prefix, low, low + count + LENGTH - 1) + (place[first] - low).astype(U64)
     offset = np.cumsum([0, *map(len, pieces)])[owner[low]]
-    return owner[low], low - offset, count, grams[place[first]].view(np.int64), (around >> U64(32)).astype(np.uint32).view(np.int32)
+    return owner[low], low - offset, count, grams[place[first]].view(np.int64), around.view(np.int64)
 
 
 def _pieces(docs: pd.DataFrame) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -167,7 +167,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     ``count`` passages from byte ``start`` on are repeats.
     """
     spark = docs.sparkSession
-    rows = docs.mapInPandas(_anchor_rows, "gram long, around int, doc long, start long, count long")
+    rows = docs.mapInPandas(_anchor_rows, "gram long, around long, doc long, start long, count long")
     buckets = rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "gram")
     alike = Window.partitionBy("gram", "around").orderBy("doc", "start")
     bucket = Window.partitionBy("gram")

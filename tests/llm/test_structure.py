@@ -159,6 +159,14 @@ def test_repeated_passages_match_brute_force(make_docs, monkeypatch, crowd):
     assert repeated_text.remove_repeats(make_docs(texts).where("false")).count() == 0
 
 
+def test_different_surroundings_of_a_frequent_line_are_kept(make_docs):
+    # 32 bits of the surroundings' hashes are equal in each pair of neighbours
+    numbers = [56907, 67435, 118163, 123733, 111195, 160223]
+    texts = [f"{i:033d} a frequent line, number 00000457 {i:033d}"[:100] for i in numbers]
+    got = {r.doc_id: r for r in repeated_text.remove_repeats(make_docs(texts)).collect()}
+    assert [bytes(got[i].kept).decode() for i in range(len(texts))] == texts
+
+
 def test_long_texts_are_read_in_pieces(make_docs):
     text = prose(5, 3000)
     original = repeated_text.CHUNK_BYTES
