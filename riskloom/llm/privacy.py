@@ -7,12 +7,14 @@ For a protected value e and a word t near it, with N words in the corpus,
     share = PMI(e; t) / IC(e) = 1 - log(count(t) / joint(e, t)) / log(N / count(e))
 
 is the part of the value's information content that the word discloses: 1 if t
-occurs only next to e, about 0 if t is unrelated.  Words whose share reaches a
-threshold in enough different surroundings are spans of kind ``term`` in every
-document; :func:`redact` replaces spans by their class or removes them.
+occurs only next to e, about 0 if t is unrelated.  A rare word has a high share wherever
+it stands by chance, so more is asked of it: that it keeps to protected values in
+several different places, whichever values these are, or that an address spells
+it, for which one place is enough.  Such words are spans of kind ``term`` in
+every document; :func:`redact` replaces spans by their class or removes them.
 
 Defined results for odd rows: a null text has no spans; repeated rows each get
-theirs; copies of a passage count as one surrounding; very long texts are read
+theirs; copies of a passage count as one place; very long texts are read
 whole, in time proportional to their length.
 """
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import re
 from itertools import chain
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,9 +42,11 @@ TERM = re.compile(r"[^\W_]{3,}")
 TERM_SQL = r"[\\p{L}\\p{N}]{3,}"
 #: Characters looked at on either side of a value, and words taken from them.
 REACH, NEAR = 160, 8
+#: Characters on either side of a word that tell one place from another.
+CONTEXT = 20
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-FOUND = f"struct<spans: {SPANS}, value: array<string>, near: array<array<string>>, words: bigint>"
+FOUND = f"struct<spans: {SPANS}, value: array<string>, near: array<array<struct<term: string, place: bigint, spelled: boolean>>>, words: bigint>"
 
 
 def _emails(text: str):
@@ -89,18 +94,36 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _surroundings(text: str, start: int, end: int) -> list[str]:
-    before = TERM.findall(text[max(0, start - REACH) : start])[-NEAR:]
-    return [w.lower() for w in chain(before, TERM.findall(text[end : end + REACH])[:NEAR])]
+def _surroundings(text: str, free: str, start: int, end: int) -> list[dict]:
+    """Words near a value: each with its place and whether the value, an address, spells it.
+
+    ``free`` is the text with all protected values blanked.
+    """
+    local, at, _ = text[start:end].lower().partition("@")
+    names = set(TERM.findall(local)) if at else set()
+    low = max(0, start - REACH)
+    before = [(m[0], low + m.start()) for m in TERM.finditer(free[low:start])][-NEAR:]
+    after = [(m[0], end + m.start()) for m in TERM.finditer(free[end : end + REACH])][:NEAR]
+    found = {w.lower(): crc32(text[max(0, i - CONTEXT) : i + len(w) + CONTEXT].encode("utf-8", "replace")) for w, i in chain(before, after)}
+    return [{"term": w, "place": place, "spelled": w in names} for w, place in found.items()]
+
+
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    out, at = [], 0
+    for _, start, end in spans:
+        out += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
     out = []
     for text in texts:
         spans = base_spans(text)
+        free = _blanked(text, spans) if spans else ""
         out.append(([{"kind": k, "start": s, "end": e} for k, s, e in spans],
                     [k + ":" + (_digits(text[s:e]) if k in ("card", "phone") else text[s:e].lower()) for k, s, e in spans],
-                    [_surroundings(text, s, e) for _, s, e in spans], len(text.split()) if text else 0))
+                    [_surroundings(text, free, s, e) for _, s, e in spans], len(text.split()) if text else 0))
     return pd.DataFrame(out, columns=["spans", "value", "near", "words"])
 
 
@@ -116,27 +139,31 @@ def _term_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
 def disclosing_terms(scanned: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
     """(doc_id, terms): for each document, its words that disclose some protected value.
 
-    ``scanned`` has the spans of all documents.  Words near a value in at least
-    ``support`` different surroundings are candidates; only these are counted
-    over the corpus, whose words are summed within each task first.
+    ``scanned`` has the spans of all documents.  Words near protected values in
+    at least ``support`` different places, or spelled by an address, are
+    candidates.  A word with ``n_term`` occurrences reaches the threshold for a value if
+
+        n_term <= joint * (N / count(value)) ** (1 - threshold),
+
+    so the largest right side among its values decides.
     """
     values = scanned.where(F.size("found.spans") > 0).select(F.explode(F.arrays_zip(
         F.col("found.value").alias("value"), F.col("found.near").alias("near"))).alias("v")).select("v.*")
     seen = values.groupBy("value").agg(F.count("*").alias("n_value"))
-    joint = (values.select("value", F.hash("near").alias("where"), F.explode(F.array_distinct("near")).alias("term"))
-             .groupBy("value", "term").agg(F.count("*").alias("n_joint"), F.approx_count_distinct("where").alias("n_where"))
-             .where(F.col("n_where") >= support))
-    pairs = staged(joint.join(seen, "value"), "disclosure_pairs")
-    words = docs.where("text IS NOT NULL").select("doc_id", F.explode(
-        F.expr(f"regexp_extract_all(lower(text), '{TERM_SQL}', 0)")).alias("term"))
-    hits = staged(words.join(pairs.select("term").distinct(), "term", "left_semi")
-                  .groupBy("doc_id", "term").agg(F.count("*").alias("n")), "disclosure_words")
+    near = values.select("value", F.explode("near").alias("w")).select("value", "w.*")
+    candidates = near.groupBy("term").agg(F.approx_count_distinct("place").alias("n_places"), F.max("spelled").alias("spelled")) \
+        .where((F.col("n_places") >= support) | F.col("spelled")).select("term")
     total = scanned.agg(F.sum("found.words").alias("n_all"))  # one row
-    share = 1 - F.log(F.greatest(F.col("n_term") / F.col("n_joint"), F.lit(1.0))) / F.log(
-        F.greatest(F.col("n_all") / F.col("n_value"), F.lit(2.0)))
-    risky = (pairs.join(hits.groupBy("term").agg(F.sum("n").alias("n_term")), "term").join(F.broadcast(total))
-             .where(share >= threshold).select("term").distinct())
-    return hits.join(risky, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    most = F.col("n_joint") * F.pow(F.greatest(F.col("n_all") / F.col("n_value"), F.lit(2.0)), F.lit(1 - threshold))
+    limits = staged(near.groupBy("value", "term").agg(F.count("*").alias("n_joint")).join(seen, "value").join(F.broadcast(total))
+              .groupBy("term").agg(F.max(most).alias("most")).join(candidates, "term"), "disclosure_limits")
+    words = docs.where("text IS NOT NULL").select("doc_id", F.expr(f"regexp_extract_all(lower(text), '{TERM_SQL}', 0)").alias("words"))
+    # the candidates are part of a vocabulary: small beside the words, which then need no shuffle
+    counts = words.select(F.explode("words").alias("term")).join(F.broadcast(limits), "term") \
+        .groupBy("term", "most").agg(F.count("*").alias("n_term"))
+    risky = staged(counts.where("n_term <= most").select("term"), "disclosing_terms")
+    return words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(F.broadcast(risky), "term", "left_semi") \
+        .groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:

@@ -104,6 +104,15 @@ def test_disclosing_words_are_found_and_redacted(make_docs):
     assert "<EMAIL>" in clean[0].clean and "quirinal" not in clean[0].clean and clean[6].clean == "<NAME> alone"
 
 
+def test_names_beside_values_that_occur_once_are_found(make_docs):
+    # invented people: an address spells one name; the other stands once beside each of three values
+    near = ["ask Marlowska, marlowska.7@mail.example.com", "for Tervonen: x.y@mail.example.com", "of Tervonen is +1 (555) 010-9999", "by Tervonen from 10.20.30.40"]
+    texts = [f"{prose(i, 60)} {t} {prose(i + 50, 60)}" for i, t in enumerate(near)] + [prose(i, 2200) for i in range(100, 130)]
+    got = rows_of(privacy.find_personal_data(make_docs(texts)))
+    terms = [[texts[i][s.start : s.end] for s in got[i].spans if s.kind == "term"] for i in range(len(texts))]
+    assert terms == [["Marlowska"]] + [["Tervonen"]] * 3 + [[]] * 30
+
+
 def plain_overlap(text, items, window=10):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
