@@ -1,15 +1,14 @@
-"""Removal of repeated passages with a sparse, distributed suffix array.
+"""Removal of repeated passages, found by hashes at anchors.
 
 A passage is removed wherever the same ``LENGTH`` bytes start earlier: in a
-document with a smaller id, or earlier in the same one.  Sorting every suffix
-would move many times the corpus, so only suffixes at anchors are sorted: in any
+document with a smaller id, or earlier in the same one.  Comparing every
+suffix would move many times the corpus, so passages meet at anchors: in any
 ``LENGTH`` bytes the ``GRAM`` bytes of smallest hash are the anchor, and equal
 passages have equal anchors.
 
-1. Suffixes at anchors are range-partitioned by their leading ``GRAM`` bytes,
-   with splitters that Spark samples, and sorted.  Ranges end between different
-   leading bytes, so no comparison crosses a boundary.
-2. Suffixes whose whole surroundings are equal are copies: all but the first
+1. Anchors are range-partitioned by the hash of their bytes, so that equal ones
+   share a partition: a bucket for each hash.
+2. Anchors whose whole surroundings are equal are copies: all but the first
    are repeats.  Where surroundings differ, one of each kind goes on.
 3. These are compared passage by passage, at every start, within their bucket;
    a bucket with very many of them is spread by passage instead.
