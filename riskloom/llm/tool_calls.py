@@ -103,9 +103,12 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
     calls = messages.where(F.size("tool_calls") > 0).select("conv_id", "turn", F.explode(F.pandas_udf(check, CHECKED)("tool_calls")).alias("c")) \
         .select("conv_id", "turn", "c.place", F.col("c.id").alias("call_id"), "c.name", "c.arguments", "c.errors")
-    results = messages.where("role = 'tool'").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"))).alias("r")).select("conv_id", "call_id", "r.*", F.lit(True).alias("_answered"))
-    linked = staged(calls.withColumn("_called", F.lit(True)).join(results, ["conv_id", "call_id"], "full"), "tool_links")
+    results = messages.where("role = 'tool'").select("conv_id", F.col("tool_call_id").alias("call_id"), F.col("turn").alias("result_turn"), F.col("text").alias("result"))
+    first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("result_turn", "result")).alias("r")).select("conv_id", "call_id", "r.*", F.lit(True).alias("_answered"))
+    called = messages.select("conv_id", F.explode("tool_calls.id").alias("call_id"))
+    stray = results.join(called, ["conv_id", "call_id"], "left_anti")
+    linked = staged(calls.withColumn("_called", F.lit(True)).join(first, ["conv_id", "call_id"], "left")
+                    .unionByName(stray, allowMissingColumns=True), "tool_links")
     status = F.when(F.col("_called").isNull(), "no call").when(F.col("_answered").isNull(), "no result").otherwise("linked")
     return linked.select("conv_id", "turn", "place", "call_id", "name", (F.size("errors") == 0).alias("valid"), "errors", "result_turn",
                          status.alias("status"), F.pandas_udf(write, "string")("call_id", "name", "arguments", "result").alias("record"))

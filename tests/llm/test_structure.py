@@ -102,6 +102,15 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert json.loads(got["c4"].record)["arguments"] is None
 
 
+def test_every_result_without_a_call_stays(spark):
+    # invented chat turns
+    rows = [(1, 1, "assistant", None, [("c1", "add", "{}")], None), (1, 2, "tool", "3", None, "c1")]
+    rows += [(1, 3 + i, "tool", f"stray {i}", None, name) for i, name in enumerate([None, None, "lost", "lost"])]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+    got = sorted((r.result_turn, r.status, json.loads(r.record)["result"]) for r in tool_calls.link_tool_calls(df, {"add": {}}).collect())
+    assert got == [(2, "linked", "3")] + [(3 + i, "no call", f"stray {i}") for i in range(4)]
+
+
 def changed(text, every, seed):
     words = text.split()
     rng = random.Random(seed)
