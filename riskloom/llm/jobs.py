@@ -1,7 +1,8 @@
 """Ready-made corpus jobs: ``(spark, data_dir) -> DataFrame``, one row per document or page.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
-``benchmark.parquet`` (item_id, text) and ``pages.parquet`` (page_id, url, html).
+``benchmark.parquet`` (item_id, text), ``pages.parquet`` (page_id, url, html),
+``labels.parquet`` (doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import archives, contamination, language, mixing, near_duplicates, privacy, quality, repeated_text, sharding
+from riskloom.llm import (archives, contamination, filter_audit, language, mixing, near_duplicates, privacy, quality,
+                          repeated_text, sharding, tokens, whitening)
 from riskloom.llm.staging import new_folder
 
 #: Weights of the sources in a mix, repeated over their names in order.
@@ -86,3 +88,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
     return repeated_text.remove_repeats(_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many byte-pair tokens each document has, with digests of its ids and of the text they decode to."""
+    encoded = _documents(spark, data_dir).select("doc_id", tokens.encode_text(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(tokens.decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, at each step of every order of them."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit_filters(filter_audit.failure_cells(_documents(spark, data_dir), labels))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
