@@ -128,20 +128,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    copy = F.xxhash64("text").alias("copy")  # with the id, tells all rows apart but equal ones
     found = []
     for k in range(blocks):
         block = numbered.where(F.col("block") == k).toPandas()
-        found.append(staged(docs.select("doc_id", _finder(docs, block, window)("text").alias("f"))
-                            .select("doc_id", "f.*"), f"contamination_{k}"))
+        found.append(staged(docs.select("doc_id", copy, _finder(docs, block, window)("text").alias("f"))
+                            .select("doc_id", "copy", "f.*"), f"contamination_{k}"))
     if blocks == 1:
-        out = found[0]
+        out = found[0].drop("copy")
     else:
-        hits = [f.where(F.size("spans") > 0).select("doc_id", "spans", "items") for f in found]
+        hits = [f.where(F.size("spans") > 0).select("doc_id", "copy", "spans", "items") for f in found]
         union = hits[0]
         for f in hits[1:]:
             union = union.unionByName(f)
-        union = union.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"),
+        union = union.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).agg(F.flatten(F.collect_list("spans")).alias("spans"),
                                             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        out = found[0].select("doc_id", "n_words").join(union, "doc_id", "left").select(
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
+        out = found[0].select("doc_id", "copy", "n_words").join(union, same, "left").select(
             "doc_id", "n_words", *[F.coalesce(c, F.array().cast(found[0].schema[c].dataType)).alias(c) for c in ("spans", "items")])
     return out.withColumn("n_hit", covered(F.col("spans")))

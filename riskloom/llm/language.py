@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Length of the vectors, letters in an n-gram, and characters handled at once.
-DIMENSIONS, NGRAM, CHUNK_CHARS = 1024, 3, 1 << 20
+#: Length of the vectors, letters in an n-gram, and characters and n-gram vectors handled at once.
+DIMENSIONS, NGRAM, CHUNK_CHARS, CHUNK_GRAMS = 1024, 3, 1 << 20, 8192
 #: What a text without letters is called.
 UNKNOWN = "und"
 
@@ -100,13 +100,13 @@ def profiles(texts: list[str | None]) -> np.ndarray:
         if not len(packed):
             continue
         grams, packed = np.unique(packed, return_inverse=True)
-        vectors = _bound(grams).astype(np.float32)
         pairs, counts = np.unique(owner * len(grams) + packed, return_counts=True)
         owner, packed = np.divmod(pairs, len(grams))
-        cuts = np.searchsorted(owner, np.arange(len(parts) + 1))
-        for k, row in enumerate(rows):
-            mine = slice(cuts[k], cuts[k + 1])
-            out[row] += counts[mine].astype(np.float32) @ vectors[packed[mine]]
+        for at in range(0, len(grams), CHUNK_GRAMS):
+            vectors = _bound(grams[at : at + CHUNK_GRAMS]).astype(np.float32)
+            here = np.flatnonzero((packed >= at) & (packed < at + CHUNK_GRAMS))
+            for mine in np.split(here, np.flatnonzero(np.diff(owner[here])) + 1):  # one text each
+                out[rows[owner[mine[0]]]] += counts[mine].astype(np.float32) @ vectors[packed[mine] - at]
     return out
 
 
@@ -122,8 +122,8 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
             for name, texts in batch.groupby("lang", sort=False)["text"]:
                 for _, parts in _pieces(texts.tolist()):
                     packed, counts = np.unique(_ngrams(parts)[1], return_counts=True)
-                    for at in range(0, len(packed), 8192):
-                        part = slice(at, at + 8192)
+                    for at in range(0, len(packed), CHUNK_GRAMS):
+                        part = slice(at, at + CHUNK_GRAMS)
                         sums[name] = sums.get(name, 0) + counts[part].astype(np.float64) @ _bound(packed[part])
         for name, v in sums.items():
             yield pd.DataFrame({"lang": [name], "bundle": [v.astype(np.int64)]})
@@ -158,6 +158,6 @@ def predict_language(prototypes: dict[str, np.ndarray], text: Column) -> Column:
     return nearest(text)
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one more column ``language``, a struct (lang, score), learned from ``labelled``."""
-    return docs.withColumn("language", predict_language(learn_prototypes(labelled), F.col(text)))
+def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", name: str = "language") -> DataFrame:
+    """``docs`` with one more column, named ``name``: a struct (lang, score), learned from ``labelled``."""
+    return docs.withColumn(name, predict_language(learn_prototypes(labelled), F.col(text)))

@@ -29,6 +29,10 @@ from pyspark.sql.window import Window
 from riskloom.llm.staging import staged
 
 
+#: Blocks of a source whose shards are looked up together.
+RUN = 1024
+
+
 def count_words(text: Column) -> Column:
     """Words separated by spaces and the ASCII controls 9 to 13; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \x09-\x0D]+")), F.lit(0)).cast("long")
@@ -67,6 +71,19 @@ def split_quotas(quotas: list[int], shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def permuted_before(rows: DataFrame, place: Column, tie: list[str], value: Column, name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over all earlier rows of the same source ``no``, in the order of a hash ``place``.
+
+    Each of 4,096 ranges of the hash is summed on its own, and what lies before it is added.
+    """
+    rows = rows.withColumn("_place", place).withColumn("_range", F.shiftright("_place", 52))
+    earlier = Window.partitionBy("no").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("no", "_range").orderBy("_place", *tie).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("no", "_range").agg(F.sum(value).alias("_sum")).select("no", "_range", F.sum("_sum").over(earlier).alias("_earlier"))
+    return rows.join(ranges, ["no", "_range"]).withColumn(
+        name, F.coalesce("_earlier", F.lit(0)) + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_place", "_range", "_earlier")
+
+
 def mix_sources(docs: DataFrame, weights: list[float], factor: float = 1.5, max_repeats: int = 2,
                 block_words: int = 100_000, shard_words: int = 50_000_000, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``docs`` (doc_id, text, source): (sized, drawn).
@@ -91,21 +108,22 @@ def mix_sources(docs: DataFrame, weights: list[float], factor: float = 1.5, max_
     # Words before each block and each row of its source, in permuted order.
     blocks_of = sized.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("n_blocks")))
     blocks = staged(blocks_of.groupBy("no", "source_size", "target", "block").agg(F.sum("size").alias("words")), "mix_blocks")
-    order = Window.partitionBy("no").orderBy(F.xxhash64(F.lit(seed + 1), "no", "block"), "block")
-    before = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    copies = blocks.withColumn("before", F.coalesce(before, F.lit(0))).withColumn(
+    ordered = permuted_before(blocks, F.xxhash64(F.lit(seed + 1), "no", "block"), ["block"], F.col("words"), "before")
+    copies = ordered.withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).withColumn(
         "left", F.round("target").cast("long") - F.col("copy") * F.col("source_size") - F.col("before")).where("left > 0")
 
     # Quotas of drawn blocks, split among the shards; ranks say which blocks a shard takes.
-    rank = F.row_number().over(Window.partitionBy("no").orderBy(F.xxhash64(F.lit(seed + 2), "no", "block", "copy"), "block", "copy")) - 1
-    ranked = staged(copies.select("no", "block", "copy", "left", rank.cast("long").alias("rank")), "mix_draws")
+    ranked = staged(permuted_before(copies.select("no", "block", "copy", "left"), F.xxhash64(F.lit(seed + 2), "no", "block", "copy"),
+                                    ["block", "copy"], F.lit(1), "rank"), "mix_draws")
     quotas = {r.no: r.n for r in ranked.groupBy("no").agg(F.count("*").alias("n")).collect()}
     shards = max(1, round(sum(targets.values()) / shard_words))
     ranges = spark.range(1).select(F.lit(0).alias("seed")).mapInPandas(
         _shard_ranges([quotas.get(i, 0) for i in sizes], shards, seed), "no int, shard int, low long, high long")
-    placed = ranked.join(ranges, (ranked.no == ranges.no) & (ranked["rank"] >= ranges.low) & (ranked["rank"] < ranges.high)) \
-        .select(ranked.no, "block", "copy", "left", "shard")
+    # ranks and the shards' ranges meet in runs of fixed length
+    runs = ranges.withColumn("run", F.explode(F.sequence(F.floor(F.col("low") / RUN), F.floor((F.col("high") - 1) / RUN))))
+    placed = ranked.withColumn("run", F.floor(F.col("rank") / RUN)).join(runs, ["no", "run"]) \
+        .where("rank >= low AND rank < high").select("no", "block", "copy", "left", "shard")
 
     within = Window.partitionBy("no", "block").orderBy(F.xxhash64(F.lit(seed + 3), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = blocks_of.select("no", "block", "doc_id", "size", F.coalesce(F.sum("size").over(within), F.lit(0)).alias("offset"))

@@ -14,8 +14,8 @@ it, for which one place is enough.  Such words are spans of kind ``term`` in
 every document; :func:`redact` replaces spans by their class or removes them.
 
 Defined results for odd rows: a null text has no spans; repeated rows each get
-theirs; copies of a passage count as one place; very long texts are read
-whole, in time proportional to their length.
+theirs; a row without an id has base spans only; copies of a passage count as one
+place; very long texts are read whole, in time proportional to their length.
 """
 
 from __future__ import annotations
@@ -158,11 +158,9 @@ def disclosing_terms(scanned: DataFrame, docs: DataFrame, threshold: float, supp
     limits = staged(near.groupBy("value", "term").agg(F.count("*").alias("n_joint")).join(seen, "value").join(F.broadcast(total))
               .groupBy("term").agg(F.max(most).alias("most")).join(candidates, "term"), "disclosure_limits")
     words = docs.where("text IS NOT NULL").select("doc_id", F.expr(f"regexp_extract_all(lower(text), '{TERM_SQL}', 0)").alias("words"))
-    # the candidates are part of a vocabulary: small beside the words, which then need no shuffle
-    counts = words.select(F.explode("words").alias("term")).join(F.broadcast(limits), "term") \
-        .groupBy("term", "most").agg(F.count("*").alias("n_term"))
-    risky = staged(counts.where("n_term <= most").select("term"), "disclosing_terms")
-    return words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(F.broadcast(risky), "term", "left_semi") \
+    counts = words.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    risky = staged(counts.join(limits, "term").where("n_term <= most").select("term"), "disclosing_terms")
+    return words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(risky, "term", "left_semi") \
         .groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
@@ -173,12 +171,14 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3
     outside of them; both by start and then kind.  Positions count code points.
     """
     docs = docs.select("doc_id", "text")
-    scanned = staged(docs.select("doc_id", F.pandas_udf(_scan, FOUND)("text").alias("found")), "personal_data")
+    copy = F.xxhash64("text").alias("copy")  # tells rows that share an id apart, unless they are equal
+    scanned = staged(docs.select("doc_id", copy, F.pandas_udf(_scan, FOUND)("text").alias("found")), "personal_data")
     terms = disclosing_terms(scanned, docs, threshold, support)
-    added = docs.where("text IS NOT NULL").join(terms, "doc_id").select("doc_id", F.pandas_udf(_term_spans, SPANS)("text", "terms").alias("added"))
+    added = docs.where("text IS NOT NULL").join(terms, "doc_id").select(
+        "doc_id", copy, F.pandas_udf(_term_spans, SPANS)("text", "terms").alias("added")).dropDuplicates(["doc_id", "copy"])
     free = F.filter(F.coalesce("added", F.array().cast(SPANS)),
                     lambda t: ~F.exists("found.spans", lambda s: (s.start < t.end) & (t.start < s.end)))
-    return scanned.join(added, "doc_id", "left").select(
+    return scanned.join(added, ["doc_id", "copy"], "left").select(
         "doc_id", F.col("found.spans").alias("base"), free.alias("_free")).select(
         "doc_id", "base", F.array_sort(F.concat("base", "_free"), lambda a, b: a.start - b.start).alias("spans"))
 

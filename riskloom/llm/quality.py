@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs follow each language and source.
 
 Fixed cutoffs fit one kind of text.  Here every (language, source) group gets
-its own: mergeable KLL quantile sketches summarise each measure per group, the
-sketches of small groups are merged up to their language and then to the whole
-corpus, and a document fails if a measure lies far outside its group's middle
+its own: mergeable KLL quantile sketches summarise each measure per group, and are
+merged to their language and to the whole corpus.  The fewer documents a group
+has, the more its quartiles lean on those of its language, and these on the
+corpus; and a document fails if a measure lies far outside its group's middle
 half.  Documents meet their cutoffs in a join.
 
 Everything is column expressions: no Python runs on the executors.
@@ -76,13 +77,13 @@ def _ratios() -> dict[str, Column]:
             "dup_line_share": F.col("n_dup_lines") / n, "repeat_share": F.col("n_repeat_words") / n}
 
 
-def group_cutoffs(measured: DataFrame, min_group: int = 200, reach: float = 3.0) -> DataFrame:
+def group_cutoffs(measured: DataFrame, half_weight: int = 200, reach: float = 3.0) -> DataFrame:
     """One row per (lang, source): the lowest and highest accepted value of each measure.
 
     Cutoffs lie ``reach`` spreads outside the quartiles, where the spread is the
-    distance between them.  A group with fewer than ``min_group`` documents
-    that pass the base rules uses the merged sketch of its language, and if
-    that is small too, of the corpus.
+    distance between them.  Quartiles are blended: those of a group with
+    ``half_weight`` documents that pass the base rules weigh as much as its
+    language's, those of a larger group more; likewise for language and corpus.
     """
     good = measured.where(~F.col("base_failed"))
     groups = good.groupBy("lang", "source").agg(
@@ -92,18 +93,20 @@ def group_cutoffs(measured: DataFrame, min_group: int = 200, reach: float = 3.0)
     corpus = groups.agg(F.sum("n").alias("n"), *merged)
     g, l, c = groups.alias("g"), langs.alias("l"), corpus.alias("c")
     wide = g.join(l, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(c))  # one row
+    own, language = [1 / (1 + F.pow(half_weight / F.col(n), 2)) for n in ("g.n", "l.n")]
     out = []
     for k, least in RATIOS.items():
-        sketch = F.when(F.col("g.n") >= min_group, F.col(f"g.{k}")).when(
-            F.col("l.n") >= min_group, F.col(f"l.{k}")).otherwise(F.col(f"c.{k}"))
-        q = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
+        def quartile(share: float) -> Column:
+            g, l, c = [F.kll_sketch_get_quantile_double(F.col(f"{t}.{k}"), F.lit(share)) for t in "glc"]
+            return own * g + (1 - own) * (language * l + (1 - language) * c)
+        q = quartile(0.25), quartile(0.75)
         spread = F.greatest(q[1] - q[0], F.lit(least))
         low = q[0] - reach * spread if k in TWO_SIDED else F.lit(0.0)
         out += [low.alias(f"{k}_min"), (q[1] + reach * spread).alias(f"{k}_max")]
     return wide.select(F.col("g.lang").alias("lang"), F.col("g.source").alias("source"), *out)
 
 
-def judge_quality(docs: DataFrame, min_group: int = 200, reach: float = 3.0, salts: int = 16) -> DataFrame:
+def judge_quality(docs: DataFrame, half_weight: int = 200, reach: float = 3.0, salts: int = 16) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     Returns doc_id, lang, source, the counts of :func:`text_measures`,
@@ -116,7 +119,7 @@ def judge_quality(docs: DataFrame, min_group: int = 200, reach: float = 3.0, sal
         100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
     measured = staged(text_measures(docs, ["doc_id", "lang", "source"]).withColumn("base_failed", failed),
                       "quality_measures")
-    cutoffs = group_cutoffs(measured, min_group, reach).withColumn(
+    cutoffs = group_cutoffs(measured, half_weight, reach).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     m = measured.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")).alias("m")
     joined = m.join(cutoffs.alias("t"), (F.col("m._salt") == F.col("t._salt"))

@@ -6,8 +6,8 @@ suffix would move many times the corpus, so passages meet at anchors: in any
 ``LENGTH`` bytes the ``GRAM`` bytes of smallest hash are the anchor, and equal
 passages have equal anchors.
 
-1. Anchors are range-partitioned by the hash of their bytes, so that equal ones
-   share a partition: a bucket for each hash.
+1. Anchors are partitioned by their bytes' hash, so that equal ones share a
+   partition: a bucket for each hash.
 2. Anchors whose whole surroundings are equal are copies: all but the first
    are repeats.  Where surroundings differ, one of each kind goes on.
 3. These are compared passage by passage, at every start, within their bucket;
@@ -167,7 +167,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.mapInPandas(_anchor_rows, "gram long, around long, doc long, start long, count long")
-    buckets = rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "gram")
+    buckets = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "gram")
     alike = Window.partitionBy("gram", "around").orderBy("doc", "start")
     bucket = Window.partitionBy("gram")
     marks = staged(buckets.withColumn("copy", F.row_number().over(alike)).withColumn("kinds", F.min("around").over(bucket) != F.max("around").over(bucket))
@@ -177,7 +177,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     body = "array<struct<gram: bigint, crowd: bigint, start: bigint, body: binary>>"
     around = staged(docs.join(mixed, F.col("doc_id") == F.col("doc")).select(
         "doc", F.explode(F.pandas_udf(_bodies, body)("text", "marks")).alias("m")).select("doc", "m.*"), "anchor_surroundings")
-    few = around.where(F.col("crowd") <= CROWD).repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "gram") \
+    few = around.where(F.col("crowd") <= CROWD).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "gram") \
         .sortWithinPartitions("gram", "doc", "start").select("gram", "doc", "start", "body") \
         .mapInPandas(_repeats_in_buckets, "doc long, start long, count long")
     many = around.where(F.col("crowd") > CROWD).select("doc", "start", F.posexplode(F.pandas_udf(_codes, "array<long>")("body")).alias("i", "code")) \

@@ -71,7 +71,9 @@ def assign_shards(docs: DataFrame, key: list[str], size: Column, limit: int) ->
             break  # what is left are single keys above the limit, which no bit can split
     if not sizes.where("n > 1").isEmpty():
         before = F.sum("bytes").over(Window.partitionBy("bits").orderBy("bytes").rowsBetween(Window.unboundedPreceding, -1))
+        # small rows fill half a part before the last of them begins; each larger one has a part of its own
+        large = F.when(F.col("bytes") > limit / 2, "large")
         packed = rows.where("shard IS NULL").withColumn("shard", F.concat_ws(
-            "-", "bits", F.floor(2 * F.coalesce(before, F.lit(0)) / limit)))
+            "-", "bits", F.floor(2 * F.coalesce(before, F.lit(0)) / limit), large))
         rows = rows.where("shard IS NOT NULL").unionByName(packed)
     return rows.select("row.*", F.col("bytes").alias("row_bytes"), F.coalesce("shard", "bits").alias("shard"))

@@ -7,7 +7,9 @@ conversation and call id, so a conversation is never gathered in one task.
 Defined results for odd rows: calls without a result and results without a call
 stay, with a status that says so; of several results of a call the earliest
 counts; calls that cite each other in a circle keep their written order and are
-reported; null or malformed arguments are invalid; repeated rows stay repeated.
+reported; arguments are invalid if they are null, malformed, nested more deeply than
+Python reads, or hold numbers or characters that JSON in UTF-8 cannot; repeated rows
+stay repeated.
 """
 
 from __future__ import annotations
@@ -28,11 +30,12 @@ def schema_errors(value, schema: dict, at: str = "$") -> list[str]:
     """What is wrong with ``value`` under a JSON schema: type, enum, minimum, maximum, required, properties, items."""
     if isinstance(value, dict) and set(value) == {"$call"}:
         return []  # another call's result, known only later
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     out = [f"{at}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
+    if isinstance(value, (int, float)) and not isinstance(value, bool) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         out.append(f"{at}: out of range")
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -61,14 +64,38 @@ def cited(value) -> set[str]:
 
 def call_order(ids: list, needs: list[set]) -> tuple[list[int], set[int]]:
     """Positions so that each call follows those it cites, written order otherwise; and those in a circle."""
-    order, placed, left = [], set(), list(range(len(ids)))
+    order, circle, left = [], set(), list(range(len(ids)))
     while left:
-        ready = [i for i in left if not (needs[i] & {ids[k] for k in left})]
-        if not ready:
-            return order + left, set(left)
+        waiting = {ids[k] for k in left}
+        ready = [i for i in left if not needs[i] & waiting]
+        if not ready:  # take the circles that lead to no other
+            reach = {i: reached(i, left, ids, needs) for i in left}
+            ready = [i for i in left if i in reach[i] and all(i in reach[k] for k in reach[i])]
+            circle |= set(ready)
         order += ready
         left = [i for i in left if i not in set(ready)]
-    return order, placed
+    return order, circle
+
+
+def reached(start: int, among: list[int], ids: list, needs: list[set]) -> set[int]:
+    """The calls that one cites, directly or through others."""
+    found, ahead = set(), [start]
+    while ahead:
+        cites = needs[ahead.pop()]
+        new = {k for k in among if ids[k] in cites} - found
+        found |= new
+        ahead += new
+    return found
+
+
+def read_arguments(text: str | None) -> tuple[object, set[str]]:
+    """The value of a call's arguments and the calls it cites; ValueError if it cannot be written as JSON in UTF-8 again."""
+    try:
+        value = json.loads(text)
+        canonical(value).encode("utf-8")
+        return value, cited(value)
+    except (TypeError, RecursionError) as error:
+        raise ValueError("missing or nested too deeply") from error
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -83,22 +110,23 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     def check(batch: pd.Series) -> pd.Series:
         out = []
         for calls in batch:
-            values, errors = [], []
+            values, needs, errors = [], [], []
             for c in calls:
+                value, cites, schema = None, set(), schemas.get(c["name"])
                 try:
-                    values.append(json.loads(c["arguments"], parse_constant=lambda x: 1 / 0))
-                    schema = schemas.get(c["name"])
-                    errors.append(["unknown tool"] if schema is None else schema_errors(values[-1], schema))
-                except (TypeError, ValueError, ZeroDivisionError):
-                    values.append(None)
+                    value, cites = read_arguments(c["arguments"])
+                    errors.append(["unknown tool"] if schema is None else schema_errors(value, schema))
+                except ValueError:
                     errors.append(["arguments are not JSON"])
-            order, circle = call_order([c["id"] for c in calls], [cited(v) for v in values])
+                values.append(value)
+                needs.append(cites)
+            order, circle = call_order([c["id"] for c in calls], needs)
             out.append([{"id": calls[i]["id"], "name": calls[i]["name"], "place": k, "arguments": canonical(values[i]),
                          "errors": errors[i] + ["cites itself"] * (i in circle)} for k, i in enumerate(order)])
         return pd.Series(out, dtype=object)
 
     def write(ids: pd.Series, names: pd.Series, arguments: pd.Series, results: pd.Series) -> pd.Series:
-        return pd.Series([canonical({"arguments": json.loads(a) if a else None, "id": i, "name": n, "result": r})
+        return pd.Series([f'{{"arguments":{a or "null"},{canonical({"id": i, "name": n, "result": r})[1:]}'
                           for i, n, a, r in zip(ids, names, arguments, results)], dtype=object)
 
     calls = messages.where(F.size("tool_calls") > 0).select("conv_id", "turn", F.explode(F.pandas_udf(check, CHECKED)("tool_calls")).alias("c")) \

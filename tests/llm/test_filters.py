@@ -1,8 +1,11 @@
 """Quality rules, languages, personal data and contamination against plain Python versions."""
 
+import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,13 +40,24 @@ def test_quality_cutoffs_follow_the_group(make_docs):
     tables = [prose(i, 200).replace(" ", " | ") for i in range(63, 123)]  # ... and the rule there
     texts = plain + marked + tables + ODD_TEXTS
     sources = {i: "prose" if i < 63 else "tables" for i in range(len(texts))} | {124: None}
-    got = rows_of(quality.judge_quality(make_docs(texts, langs={125: None}, sources=sources), min_group=20))
+    got = rows_of(quality.judge_quality(make_docs(texts, langs={125: None}, sources=sources), half_weight=20))
     assert len(got) == len(texts)
     assert all(got[i].kept for i in range(60)) and all(got[i].kept for i in range(63, 123))
     assert not any(got[i].kept for i in (60, 61, 62)) and "symbol_share" in got[60].reasons
     assert all(got[i].base_failed and not got[i].kept for i in range(123, len(texts)))
 
 
+def test_quality_cutoffs_move_smoothly_with_group_size(spark):
+    # two groups of one language; only the number of rows in the first one changes
+    def highest(size):
+        rows = [("en", "a", 100, 500, 50, 0, 0, False)] * size + [("en", "b", 100, 500, 0, 0, 0, False)] * 1000
+        table = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, "
+                                            "n_dup_lines long, n_repeat_words long, base_failed boolean")
+        return quality.group_cutoffs(table).where("source = 'a'").first().symbol_share_max
+    found = [highest(n) for n in (20, 150, 199, 200, 201, 1000)]
+    assert found == sorted(found) and found[4] - found[2] < 0.01 < found[-1] - found[0]
+
+
 def test_quality_of_an_empty_table(make_docs):
     assert quality.judge_quality(make_docs(["a"]).where("false")).count() == 0
 
@@ -72,6 +86,15 @@ def test_a_profile_in_pieces_differs_only_at_the_cuts(monkeypatch):
     assert (whole * pieces).sum() / ((whole**2).sum() * (pieces**2).sum()) ** 0.5 > 0.999
 
 
+def test_many_different_ngrams_need_little_memory():
+    rng = random.Random(1)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(100_000))
+    tracemalloc.start()
+    found = language.profiles([text, "abc", None])
+    assert tracemalloc.get_traced_memory()[1] < 200e6 and (np.abs(found).sum(axis=1) > 0).tolist() == [True, True, False]
+    tracemalloc.stop()
+
+
 #: Invented personal data.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -113,6 +136,15 @@ def test_names_beside_values_that_occur_once_are_found(make_docs):
     assert terms == [["Marlowska"]] + [["Tervonen"]] * 3 + [[]] * 30
 
 
+def test_equal_rows_with_disclosing_words_stay_two(spark):
+    # invented people, as above
+    text = "by Tervonen from 10.20.30.40"
+    rows = [(1, text), (1, text), (1, "Tervonen again"), (2, "for Tervonen: x.y@mail.example.com"), (3, "of Tervonen is +1 (555) 010-9999")]
+    rows += [(10 + i, prose(i, 2200)) for i in range(30)]
+    got = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").collect()
+    assert sorted([(s.kind, s.start) for s in r.spans] for r in got) == [[("term", 0)], [("term", 3), ("ip", 17)], [("term", 3), ("ip", 17)]]
+
+
 def plain_overlap(text, items, window=10):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -136,4 +168,7 @@ def test_contamination_matches_brute_force(spark, make_docs, block_bytes):
     got = rows_of(contamination.find_contamination(make_docs(texts), bench, block_bytes=block_bytes))
     for i, text in enumerate(texts):
         assert (got[i].n_words, got[i].n_hit, list(got[i].items)) == plain_overlap(text, items), repr(text)[:60]
+    unnamed = make_docs(texts).where("doc_id >= 10").withColumn("doc_id", F.lit(None).cast("long"))
+    hits = contamination.find_contamination(unnamed, bench, block_bytes=block_bytes).select("n_hit").collect()
+    assert sorted(r.n_hit for r in hits) == sorted(got[i].n_hit for i in range(10, len(texts)))
     assert contamination.find_contamination(make_docs(texts), bench.where("false")).where("n_hit > 0").count() == 0

@@ -62,6 +62,14 @@ def test_equal_keys_and_large_rows_are_sharded(spark):
     assert len(got) == 52 and size[size["count"] > 1]["sum"].max() <= 200
 
 
+def test_rows_of_one_key_fill_parts_within_the_limit(spark):
+    rng = random.Random(3)
+    for sizes in ([80, 180], [200, 1, 99, 100, 101], [rng.randrange(1, 201) for _ in range(60)]):
+        rows = spark.createDataFrame([(1, n) for n in sizes], "doc_id long, size long")
+        got = sharding.assign_shards(rows, ["doc_id"], F.col("size"), 200).groupBy("shard").agg(F.sum("row_bytes").alias("n")).collect()
+        assert sum(r.n for r in got) == sum(sizes) and max(r.n for r in got) <= 200
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://a.example/{i}?q=é\r\nX: y", f"<p>{prose(i % 40, 60)}</p>") for i in range(120)]
     pages += [(200, None, None), (201, "u", ""), (202, "u", "short"), (203, "u", "short")]
@@ -102,6 +110,19 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert json.loads(got["c4"].record)["arguments"] is None
 
 
+def test_any_arguments_are_read_or_refused(spark):
+    # invented chat turns with deliberately odd JSON
+    schemas = {"add": {"type": ["object", "null"], "properties": {"a": {"type": "integer"}}}}
+    texts = {"inf": '{"a": 1e999}', "nan": "NaN", "half": '{"a": "\\ud800"}', "deep": "[" * 3000 + "]" * 3000, "mid": '{"b":' * 980 + "1" + "}" * 980,
+             "none": "null", "good": '{"a": 1}', "p": '{"a": {"$call": "q"}}', "q": '{"a": {"$call": "p"}}', "r": '{"a": {"$call": "p"}}'}
+    df = spark.createDataFrame([(1, 0, "assistant", None, [(k, "add", v) for k, v in texts.items()], None)],
+                               "conv_id long, turn long, role string, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+    got = {r.call_id: r for r in tool_calls.link_tool_calls(df, schemas).collect()}
+    assert {k for k, r in got.items() if r.errors == ["arguments are not JSON"]} >= {"inf", "nan", "half", "deep"}
+    assert got["none"].valid and got["good"].valid and json.loads(got["good"].record)["arguments"] == {"a": 1}
+    assert got["p"].errors == got["q"].errors == ["cites itself"] and got["r"].valid and got["r"].place > max(got["p"].place, got["q"].place)
+
+
 def test_every_result_without_a_call_stays(spark):
     # invented chat turns
     rows = [(1, 1, "assistant", None, [("c1", "add", "{}")], None), (1, 2, "tool", "3", None, "c1")]
@@ -141,6 +162,34 @@ def test_near_duplicates_are_classed_and_others_left_alone(make_docs):
     assert near_duplicates.group_near_duplicates(make_docs(["a"]).where("false")).count() == 0
 
 
+def components(pairs):
+    """The smallest member of each node's component, by plain merging."""
+    label = {}
+    for a, b in pairs:
+        x, y = label.get(a, a), label.get(b, b)
+        label |= {n: min(x, y) for n in [a, b, *(n for n, v in label.items() if v in (x, y))]}
+    return label
+
+
+def test_thinned_links_have_the_same_components(spark):
+    rng = random.Random(4)
+    pairs = [(rng.randrange(20, 300), rng.randrange(20)) for _ in range(500)] + [(500 + i, 400 + i % 3) for i in range(50)]
+    thin = [tuple(r) for r in near_duplicates.thinned(spark.createDataFrame(pairs, "doc long, hub long")).collect()]
+    assert components(thin) == components(pairs) and len(thin) < len(set(pairs)) * 0.8
+
+
+def test_near_duplicates_match_all_pairs(make_docs):
+    # copies with 1 to 12 changed words in 200, so that similarities lie on both sides of the threshold
+    texts = [prose(i % 12, 200) if i < 12 else changed(prose(i % 12, 200), 200 // (1 + i % 7), i) for i in range(260)]
+    owner, codes = near_duplicates.elements(texts)
+    sets = [set(codes[owner == i].tolist()) for i in range(len(texts))]
+    alike = [(a, b) for a in range(len(texts)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    want = components(alike)
+    got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(make_docs(texts)).collect()}
+    assert len(alike) > 400 and all(want.get(i, i) == want.get(c, c) for i, c in got.items())  # nothing else is united
+    assert sum(got[a] == got[b] for a, b in alike) >= 0.99 * len(alike)
+
+
 def plain_removal(texts, length=100):
     seen, out = set(), []
     for text in texts:
