@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 from riskloom.llm import contamination, jobs, language, mixing, near_duplicates, sharding
 from riskloom.llm.staging import staged
 
-#: A cosine that unrelated vectors of the profiles' length reach by chance.
-CHANCE_SCORE = 2 / language.DIMENSIONS**0.5
+#: A cosine that unrelated vectors of the profiles' length reach by chance, and letters that say too little to judge by it.
+CHANCE_SCORE, FEW_LETTERS = 2 / language.DIMENSIONS**0.5, 20
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; those without letters or like none of them go."""
+    """Documents in one of the corpus's languages; those without letters or like none of them go.
+
+    The score asked for grows with the text from zero, so a few words are never too little.
+    """
     prototypes = language.learn_prototypes(docs)
     found = docs.select(F.struct("*").alias("doc"), language.predict_language(prototypes, F.col("text")).alias("found"))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= CHANCE_SCORE)).select("doc.*")
+    letters = F.greatest(F.regexp_count("doc.text", F.lit(r"\p{L}")), F.lit(1))
+    least = CHANCE_SCORE * F.greatest(1 - FEW_LETTERS / letters, F.lit(0.0))
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= least)).select("doc.*")
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates: that with the smallest id."""
+    """One document of each class of near-duplicates: that with the smallest id.
+
+    Of equal rows one stays; rows that share an id but not the text all do.
+    """
     classes = staged(near_duplicates.group_near_duplicates(docs), "duplicate_classes")
     later = classes.where("doc_id <> class_id").select("doc_id").distinct()
     kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    repeated = classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    repeated = classes.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,14 +48,15 @@ def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of a mix by source weights, whole, and as often as the mix takes them."""
+    """The documents of a mix by source weights, whole, as often as the mix takes them, and shuffled within its shards."""
     drawn = mixing.mix_sources(docs, jobs.WEIGHTS)[1]
-    return docs.join(drawn.select("doc_id", "copy"), "doc_id").select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(drawn.select("doc_id", "shard", "place"), "doc_id")
+    return rows.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their shard and size."""
-    return sharding.assign_shards(docs, ["doc_id"], F.octet_length("text"), jobs.SHARD_BYTES)
+    """The documents with their ``shard`` and size, ``row_bytes``, in place of any columns so named."""
+    return sharding.assign_shards(docs.drop("shard", "row_bytes"), ["doc_id"], F.octet_length("text"), jobs.SHARD_BYTES)
 
 
 STAGES = [("language", identified), ("near duplicates", deduplicated), ("decontamination", decontaminated),
