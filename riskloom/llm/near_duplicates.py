@@ -34,6 +34,8 @@ from riskloom.llm.staging import staged
 SHINGLE, BANDS, ROWS, SIMILARITY = 5, 20, 5, 0.8
 #: Members of a bucket that the others are compared with.
 HUBS = 3
+#: Parts in which a large group is counted, and documents in a part when they meet their hubs.
+PARTS, PART_ROWS = 64, 1024
 #: Characters of text whose signatures are computed together.
 CHUNK_CHARS = 1 << 20
 
@@ -149,9 +151,29 @@ def connected(edges: DataFrame, name: str) -> DataFrame:
             return labels
 
 
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (doc, hub) with the same components.
+
+    Each document keeps the link to its smallest hub; its other hubs are linked to
+    that one instead, and such links are the same for most members of a group.
+    """
+    hubs = links.groupBy("doc").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))  # at most HUBS in each band
+    own = hubs.select(F.col("doc").alias("a"), F.col("hubs")[0].alias("b"))
+    between = hubs.where(F.size("hubs") > 1).select(F.col("hubs")[0].alias("a"), F.explode("hubs").alias("b")).where("a <> b").distinct()
+    return own.union(between)
+
+
+def _part(parts: Column) -> Column:
+    """Which of ``parts`` parts of its group a document is in."""
+    return F.pmod(F.xxhash64("doc"), parts).cast("int")
+
+
 def _sized(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, "key")
+    """The members (key, doc) of groups of two or more, with the group's ``size``; a large group is joined in parts."""
+    parted = members.withColumn("part", _part(F.lit(PARTS)))
+    counts = parted.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("size"), F.collect_list("part").alias("parts")).where("size > 1")
+    return parted.join(counts.select("key", "size", F.explode("parts").alias("part")), ["key", "part"]).drop("part")
 
 
 def _rare_elements(codes: DataFrame, similarity: float) -> DataFrame:
@@ -198,29 +220,32 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
                    .select(F.col("doc_id").alias("doc"), F.pandas_udf(_element_codes, "array<long>")("text").alias("codes")), "element_codes")
     same = F.pandas_udf(_similarity, "double")
 
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        ordered = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        return staged(ordered.join(codes.select(F.col("doc").alias("a"), F.col("codes").alias("s")), "a")
-                      .join(codes.select(F.col("doc").alias("b"), F.col("codes").alias("t")), "b")
-                      .where(same("s", "t") >= similarity).select("a", "b"), name)
+    def similar(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
+        return staged(pairs.join(codes.select(F.col("doc").alias(a), F.col("codes").alias("s")), a)
+                      .join(codes.select(F.col("doc").alias(b), F.col("codes").alias("t")), b)
+                      .where(same("s", "t") >= similarity).select(a, b), name)
 
     # Each member of a bucket is compared with those of its documents that meet the most others.
     fame = members.groupBy("doc").agg(F.sum("size").alias("fame"))
+    known = staged(members.join(fame, "doc").select("key", "doc", "size", "fame", F.ceil(F.col("size") / PART_ROWS).alias("parts")), "band_fame")
     order = Window.partitionBy("key").orderBy(F.desc("fame"), "doc")
-    ranked = staged(members.join(fame, "doc").select("key", "doc", "size", F.row_number().over(order).alias("rank")), "band_ranks")
-    hubs = ranked.where(F.col("rank") <= HUBS).select("key", F.col("doc").alias("y"), F.col("rank").alias("first"))
-    links = similar(ranked.join(hubs, "key").where("rank > first").select(F.col("doc").alias("x"), "y"), "links")
+    hubs = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS).select(
+        "key", F.col("doc").alias("hub"), F.col("fame").alias("hub_fame"),
+        F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"))
+    pairs = known.withColumn("part", _part(F.col("parts"))).join(hubs, ["key", "part"]) \
+        .where("hub_fame > fame OR hub_fame = fame AND hub < doc").select("doc", "hub").distinct()
+    links = staged(thinned(similar(pairs, "doc", "hub", "links")), "thin_links")
     labels = connected(links, "classes")
 
     # Members of larger buckets that this leaves apart meet again by their rarest elements.
-    apart = _divided(ranked.where(F.col("size") > HUBS + 1).select("key", "doc"), labels, "apart")
+    apart = _divided(known.where(F.col("size") > HUBS + 1).select("key", "doc"), labels, "apart")
     rare = _rare_elements(codes.join(apart.select("doc").distinct(), "doc", "left_semi"), similarity)
     rest = _divided(staged(_sized(rare), "rare_members"), labels, "rare_apart")
     main = rest.groupBy("key").agg(F.mode("label").alias("main"))
     m, o = rest.join(main, "key").where("label <> main").alias("m"), rest.alias("o")
     enough = F.least("m.common", "o.common") * (1 + similarity) >= similarity * (F.col("m.len") + F.col("o.len")) - 1e-6
     more = similar(m.join(o, (F.col("m.key") == F.col("o.key")) & (F.col("m.label") != F.col("o.label")) & enough)
-                   .select(F.col("m.doc").alias("x"), F.col("o.doc").alias("y")), "more_links")
+                   .select(F.least("m.doc", "o.doc").alias("a"), F.greatest("m.doc", "o.doc").alias("b")).distinct(), "a", "b", "more_links")
     if not more.isEmpty():
         labels = connected(links.union(more), "all_classes")
     return copies.join(firsts, "h").join(labels, F.col("rep") == F.col("node"), "left").select(
