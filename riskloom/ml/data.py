@@ -11,6 +11,9 @@ from riskloom.sources.logs import LogTables, load_training_matrix
 VALIDATION_SHARE = 0.2
 SPLIT_SEED = 0
 _HASH_BUCKETS = 1_000_000
+#: Parts of the training matrix.  Fitting passes over it hundreds of times, and each
+#: part costs a task every time; a matrix of many millions of rows needs more.
+TRAINING_PARTS = 8
 
 
 def split_column(validation_share: float = VALIDATION_SHARE,
@@ -49,7 +52,7 @@ def with_vector(rows: DataFrame, array_col: str = "features",
     return rows.withColumn(vector_col, array_to_vector(F.col(array_col)))
 
 
-def spread(rows: DataFrame, partitions: int = 32) -> DataFrame:
+def spread(rows: DataFrame, partitions: int = TRAINING_PARTS) -> DataFrame:
     """Hash-partitions rows by id, always into the same number of parts, so
     that a model fitted with a seed does not depend on the cluster's size or
     on how the matrix was written.
@@ -60,10 +63,10 @@ def spread(rows: DataFrame, partitions: int = 32) -> DataFrame:
     return rows.repartition(partitions, "id")
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, partitions: int = TRAINING_PARTS) -> DataFrame:
     """Labelled matrix rows (id, features, label) with split and vector."""
     rows = load_training_matrix(LogTables(spark, data_dir).risk_matrix())
-    return with_vector(with_split(spread(rows)))
+    return with_vector(with_split(spread(rows, partitions)))
 
 
 def select_indices(rows: DataFrame, indices: list[int], array_col: str = "features",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.metrics import auc_value
 from riskloom.ml.models import FEATURES, LABEL, boosted_trees, random_forest
+from riskloom.sources.sinks import stored
 
 # Base models of the ensemble: name -> (kind, trees or rounds, depth).
 BASE_MODELS = {
@@ -92,10 +93,11 @@ def fold_column(folds: int, seed: int = 17):
     return F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(folds))
 
 
-def out_of_fold_ensemble(train: DataFrame, valid: DataFrame, folds: int = 3,
+def out_of_fold_ensemble(train: DataFrame, valid: DataFrame, folder: str, folds: int = 3,
                          models: dict | None = None, seed: int = 0):
     """Meta-model fitted on out-of-fold base scores.
 
+    Base scores are written below ``folder``, so that rows pass through the trees once.
     Returns (validation rows scored by the out-of-fold ensemble, the same
     rows scored by the in-sample ensemble, fitted bases, meta-model)."""
     models = models or BASE_MODELS
@@ -105,19 +107,22 @@ def out_of_fold_ensemble(train: DataFrame, valid: DataFrame, folds: int = 3,
         oof = None
         for k in range(folds):
             bases = fit_bases(train.where(F.col("_fold") != k), models, seed)
-            part = base_scores(bases, train.where(F.col("_fold") == k), names)
+            part = stored(base_scores(bases, train.where(F.col("_fold") == k), names).select("id", LABEL, *names), f"{folder}/fold={k}")
             oof = part if oof is None else oof.unionByName(part)
         meta_in = VectorAssembler(inputCols=names, outputCol="_meta_fv").transform(oof)
         meta = LogisticRegression(featuresCol="_meta_fv", labelCol=LABEL).fit(meta_in)
         full_bases = fit_bases(train, models, seed)
         assemble = VectorAssembler(inputCols=names, outputCol="_meta_fv")
-        valid_bases = assemble.transform(base_scores(full_bases, valid, names))
+        both = train.select("id", LABEL, FEATURES, F.lit(True).alias("fitted")).union(
+            valid.select("id", LABEL, FEATURES, F.lit(False)))
+        scores = assemble.transform(stored(base_scores(full_bases, both, names).drop(FEATURES), f"{folder}/all_rows"))
+        valid_bases = scores.where("NOT fitted")
         scored = meta.transform(valid_bases).withColumn(
             "score", vector_to_array("probability")[1])
         # the in-sample meta-model, for comparison: fitted on the scores the
         # fully fitted bases give their own training rows
         in_sample = LogisticRegression(featuresCol="_meta_fv", labelCol=LABEL).fit(
-            assemble.transform(base_scores(full_bases, train, names)))
+            scores.where("fitted"))
         in_sample_scored = in_sample.transform(valid_bases).withColumn(
             "score", vector_to_array("probability")[1])
         return scored, in_sample_scored, full_bases, meta

@@ -4,7 +4,8 @@ scoring job, the raw logs and roster).
 Each job returns a DataFrame; measures the job reports (validation AUC, the
 best trial, ...) are logged on the ``riskloom`` logger and kept as the table
 that ``riskloom.ml.reports.reported_measures`` reads.  Library defaults keep the
-full model sizes.
+full model sizes.  ``partitions`` is the number of parts of the training matrix: fitted
+models depend on it a little, so it is a fixed number and not taken from the cluster.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.ml import importance, metrics, models, stacking, tuning
-from riskloom.ml.data import (split_column, spread, three_way_split_column,
+from riskloom.ml.data import (TRAINING_PARTS, split_column, spread, three_way_split_column,
                               training_rows, with_vector)
 from riskloom.ml.reports import report
 from riskloom.operators.ranges import RANGE_COLUMNS, growing_range_features
@@ -28,8 +29,8 @@ from riskloom.sources.sinks import stored
 from riskloom.session import shared_dir
 
 
-def _rows(spark, data_dir) -> DataFrame:
-    return training_rows(spark, data_dir)
+def _rows(spark, data_dir, partitions) -> DataFrame:
+    return training_rows(spark, data_dir, partitions)
 
 
 def _train(rows: DataFrame) -> DataFrame:
@@ -101,22 +102,22 @@ def _fit_and_score(name, rows, trained, with_prediction=False):
     return scored
 
 
-def train_random_forest(spark, data_dir, num_trees: int = 500, max_depth: int = 10):
+def train_random_forest(spark, data_dir, num_trees: int = 500, max_depth: int = 10, partitions: int = TRAINING_PARTS):
     """Validation scores of a random forest fitted on the train split."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     return _fit_and_score("random forest", rows,
                           models.train_random_forest(_train(rows), num_trees, max_depth))
 
 
-def train_boosted_trees(spark, data_dir, rounds: int = 6):
+def train_boosted_trees(spark, data_dir, rounds: int = 6, partitions: int = TRAINING_PARTS):
     """Validation scores of logistic-loss boosted trees fitted on the train split."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     return _fit_and_score("boosted trees", rows, models.train_boosted_trees(_train(rows), rounds))
 
 
-def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared"):
+def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared", partitions: int = TRAINING_PARTS):
     """Validation margins and classes of boosted trees with squared or absolute loss."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     scored = models.validation_scores(
         models.train_boosted_trees_by_loss(_train(rows), loss), rows, with_prediction=True)
     _report_row(f"boosted trees, {loss} loss",
@@ -124,20 +125,20 @@ def train_boosted_trees_by_loss(spark, data_dir, loss: str = "squared"):
     return scored
 
 
-def train_logistic(spark, data_dir):
+def train_logistic(spark, data_dir, partitions: int = TRAINING_PARTS):
     """Validation probabilities of an unpenalised logistic regression."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     return _fit_and_score("logistic regression", rows, models.train_logistic(_train(rows)))
 
 
-def train_linear_svm(spark, data_dir):
+def train_linear_svm(spark, data_dir, partitions: int = TRAINING_PARTS):
     """Validation margins of a linear support vector machine."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     return _fit_and_score("linear SVM", rows, models.train_linear_svm(_train(rows)))
 
 
-def _sgd_job(spark, data_dir, kind):
-    rows = _rows(spark, data_dir)
+def _sgd_job(spark, data_dir, kind, partitions):
+    rows = _rows(spark, data_dir, partitions)
     scored = models.validation_scores(models.train_sgd(_train(rows), kind), rows,
                                       with_prediction=True)
     _report_row(f"{kind} by gradient descent",
@@ -145,35 +146,35 @@ def _sgd_job(spark, data_dir, kind):
     return scored
 
 
-def train_logistic_sgd(spark, data_dir):
+def train_logistic_sgd(spark, data_dir, partitions: int = TRAINING_PARTS):
     """Validation probabilities of logistic regression fitted by mini-batch gradient descent."""
-    return _sgd_job(spark, data_dir, "logistic")
+    return _sgd_job(spark, data_dir, "logistic", partitions)
 
 
-def train_svm_sgd(spark, data_dir):
+def train_svm_sgd(spark, data_dir, partitions: int = TRAINING_PARTS):
     """Validation margins of a linear SVM fitted by mini-batch gradient descent."""
-    return _sgd_job(spark, data_dir, "svm")
+    return _sgd_job(spark, data_dir, "svm", partitions)
 
 
-def score_subscribers(spark, data_dir, num_trees: int = 500, max_depth: int = 10):
+def score_subscribers(spark, data_dir, num_trees: int = 500, max_depth: int = 10, partitions: int = TRAINING_PARTS):
     """Forest fitted on the train split scores every matrix row."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     trained = models.train_random_forest(_train(rows), num_trees, max_depth)
     scored = trained.score(rows).select("id", "split", "label", "score")
     _report_auc("scored forest", scored.where(F.col("split") == "validation"))
     return scored.select("id", "split", "score")
 
 
-def feature_importance(spark, data_dir):
+def feature_importance(spark, data_dir, partitions: int = TRAINING_PARTS):
     """The 71 matrix features ranked by a small forest's impurity importance."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     names = matrix_feature_names(LogTables(spark, data_dir).risk_matrix())
     return importance.feature_importance(spark, _train(rows), names)
 
 
-def select_features(spark, data_dir, threshold: float = importance.IMPORTANCE_THRESHOLD):
+def select_features(spark, data_dir, threshold: float = importance.IMPORTANCE_THRESHOLD, partitions: int = TRAINING_PARTS):
     """Features with importance of at least the threshold; the forest is refitted on them."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     names = matrix_feature_names(LogTables(spark, data_dir).risk_matrix())
     kept, model, narrowed = importance.select_features(spark, rows, names, threshold)
     if model is not None:
@@ -182,35 +183,35 @@ def select_features(spark, data_dir, threshold: float = importance.IMPORTANCE_TH
     return kept
 
 
-def _grid(spark, data_dir, kind):
-    trials = tuning.grid_search(spark, _rows(spark, data_dir), kind)
+def _grid(spark, data_dir, kind, partitions):
+    trials = tuning.grid_search(spark, _rows(spark, data_dir, partitions), kind)
     _report_row(f"best {kind} trial", tuning.best_trial(trials))
     return trials
 
 
-def grid_search_forest(spark, data_dir):
+def grid_search_forest(spark, data_dir, partitions: int = TRAINING_PARTS):
     """One row of validation measures per random-forest parameter combination."""
-    return _grid(spark, data_dir, "forest")
+    return _grid(spark, data_dir, "forest", partitions)
 
 
-def grid_search_boosting(spark, data_dir):
+def grid_search_boosting(spark, data_dir, partitions: int = TRAINING_PARTS):
     """One row of validation measures per boosted-trees parameter combination."""
-    return _grid(spark, data_dir, "boosting")
+    return _grid(spark, data_dir, "boosting", partitions)
 
 
-def grid_search_logistic(spark, data_dir):
+def grid_search_logistic(spark, data_dir, partitions: int = TRAINING_PARTS):
     """One row of validation measures per gradient-descent logistic combination."""
-    return _grid(spark, data_dir, "logistic")
+    return _grid(spark, data_dir, "logistic", partitions)
 
 
-def grid_search_svm(spark, data_dir):
+def grid_search_svm(spark, data_dir, partitions: int = TRAINING_PARTS):
     """One row of validation measures per gradient-descent SVM combination."""
-    return _grid(spark, data_dir, "svm")
+    return _grid(spark, data_dir, "svm", partitions)
 
 
-def base_model_scores(spark, data_dir, base_models: dict | None = None):
+def base_model_scores(spark, data_dir, base_models: dict | None = None, partitions: int = TRAINING_PARTS):
     """Class-1 probabilities of the ensemble's bases for every matrix row."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, partitions)
     names = list(base_models or stacking.BASE_MODELS)
     bases = stacking.fit_bases(_train(rows), base_models)
     scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names)
@@ -220,11 +221,11 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None):
 
 
 def stacked_ensemble(spark, data_dir, save_to: str | None = None,
-                     base_models: dict | None = None):
+                     base_models: dict | None = None, partitions: int = TRAINING_PARTS):
     """In-sample stacked ensemble; the fitted pipeline is saved below the
     shared folder (or ``save_to``) so it can score later.  The validation AUCs
     of the ensemble and of each base are reported."""
-    rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
+    rows = _rows(spark, data_dir, partitions).select("id", "split", "label", "fv")
     model = stacking.fit_stacked_ensemble(_train(rows), base_models)
     path = save_to or f"{shared_dir(spark)}/models/stacked_ensemble"
     model.write().overwrite().save(path)
@@ -236,18 +237,19 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None,
     return scored.select("id", "label", "score")
 
 
-def out_of_fold_stacking(spark, data_dir, folds: int = 3):
+def out_of_fold_stacking(spark, data_dir, folds: int = 3, partitions: int = TRAINING_PARTS):
     """Validation scores of a stacked ensemble whose meta-model learns from out-of-fold scores."""
-    rows = _rows(spark, data_dir).select("id", "split", "label", "fv")
+    rows = _rows(spark, data_dir, partitions).select("id", "split", "label", "fv")
     valid = rows.where(F.col("split") == "validation")
-    scored, in_sample, _, _ = stacking.out_of_fold_ensemble(_train(rows), valid, folds)
+    folder = f"{shared_dir(spark)}/stacking/{uuid.uuid4().hex}"
+    scored, in_sample, _, _ = stacking.out_of_fold_ensemble(_train(rows), valid, folder, folds)
     _report_auc("out-of-fold stacked ensemble", scored)
     _report_auc("in-sample stacked ensemble", in_sample)
     return scored.select("id", "label", "score")
 
 
 def select_risk_model(spark, data_dir, save_to: str | None = None,
-                      base_models: dict | None = None):
+                      base_models: dict | None = None, partitions: int = TRAINING_PARTS):
     """Fits every classifier on the train part, chooses the one with the best
     validation AUC and reports it on the test part, which no fit or choice sees.
 
@@ -255,7 +257,7 @@ def select_risk_model(spark, data_dir, save_to: str | None = None,
     not exist yet (by default a new one below the shared folder);
     ``PipelineModel.load`` reads it, and the measures name it.  The bases are taken from the fitted
     ensemble, so each is fitted once."""
-    rows = _rows(spark, data_dir).withColumn("split", three_way_split_column())
+    rows = _rows(spark, data_dir, partitions).withColumn("split", three_way_split_column())
     report(spark, "model choice, rows", {r.split: r.rows for r in split_sizes(rows).collect()})
     train = _train(rows).persist()
     stacked = stacking.fit_stacked_ensemble(train, base_models)
@@ -281,7 +283,7 @@ def select_risk_model(spark, data_dir, save_to: str | None = None,
 
 
 def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14, 21, 28, 35, 42, 45),
-                           folds: int = 3, num_trees: int = 60, max_depth: int = 5):
+                           folds: int = 3, num_trees: int = 60, max_depth: int = 5, partitions: int = TRAINING_PARTS):
     """Risk scores of the labelled subscribers from their first days of calls only.
 
     For each of ``last_days`` a forest learns from the calls up to that day.
@@ -295,7 +297,7 @@ def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14,
     folder = f"{shared_dir(spark)}/early_detection/{uuid.uuid4().hex}"
     rows = stored(profile.select("id", "last_day", features.alias("features")).join(
         roster.select("id", F.col("label").cast("double").alias("label")), "id"), f"{folder}/profiles")
-    rows = with_vector(spread(rows)).withColumn("fold", stacking.fold_column(folds)).persist()
+    rows = with_vector(spread(rows, partitions)).withColumn("fold", stacking.fold_column(folds)).persist()
     forest = RandomForestRegressor(featuresCol="fv", labelCol="label", predictionCol="score",
                                    numTrees=num_trees, maxDepth=max_depth, seed=0)
     scored = None
@@ -317,7 +319,7 @@ def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14,
 
 def subscriber_risk_scores(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None, num_trees: int = 200,
-                           max_depth: int = 10) -> DataFrame:
+                           max_depth: int = 10, partitions: int = TRAINING_PARTS) -> DataFrame:
     """From raw logs to risk scores for the unlabelled roster subscribers.
 
     The per-subscriber tables, the training matrix and the scores are written,
@@ -339,7 +341,7 @@ def subscriber_risk_scores(spark: SparkSession, data_dir: str,
     labelled = ft.labelled_matrix().select(
         "id", feats.alias("features"), F.col("lable").alias("label"))
     labelled = stored(labelled.withColumn("split", split_column()), f"{out}/training_matrix")
-    labelled = with_vector(spread(labelled))
+    labelled = with_vector(spread(labelled, partitions))
     trained = models.train_random_forest(_train(labelled), num_trees, max_depth)
     _report_auc("risk scores", models.validation_scores(trained, labelled))
     scoring = with_vector(ft.unlabelled_rows().select("id", feats.alias("features")))

@@ -84,10 +84,10 @@ def test_early_scores_cover_labelled_subscribers_and_ignore_later_calls(spark, s
     assert {k: s for k, s in early.items() if k[1] == 7} == {k: pytest.approx(s) for k, s in full.items() if k[1] == 7}
 
 
-def test_out_of_fold_scores_come_from_models_without_the_fold(spark, sf001):
+def test_out_of_fold_scores_come_from_models_without_the_fold(spark, sf001, tmp_path):
     rows = training_rows(spark, sf001).select("id", "split", "label", "fv")
     train, valid = rows.where("split = 'train'"), rows.where("split = 'validation'")
-    scored, in_sample, bases, meta = stacking.out_of_fold_ensemble(train, valid, 2, SMALL)
+    scored, in_sample, bases, meta = stacking.out_of_fold_ensemble(train, valid, str(tmp_path), 2, SMALL)
     assert {r.id for r in scored.collect()} == {r.id for r in in_sample.collect()} == {r.id for r in valid.collect()}
     # the meta-model fitted by hand on scores of bases that never saw the row's fold
     parts = [train.where(stacking.fold_column(2) == k) for k in (0, 1)]
@@ -111,3 +111,35 @@ def test_reported_measures_are_kept_as_a_table(spark, sf0001):
     last = reported_measures(spark).where("job = 'random forest'").orderBy(F.desc("reported_at")).first()
     assert last.measure == "validation AUC"
     assert last.value == exact_auc(scored, "score", "label").first().auc
+
+
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    """A made-up training matrix whose label follows from two features, with some noise."""
+    path = str(tmp_path_factory.mktemp("planted"))
+    u, v, noise = F.rand(1), F.rand(2), F.rand(3)
+    rows = spark.range(0, 600, 1, 4).select(F.format_string("u%04d", "id").alias("id"), u.alias("a"), v.alias("b"), noise.alias("c"))
+    label = (F.col("a") + F.col("b") + 0.3 * F.col("c") > 1.15).cast("double")
+    features = [F.col("a").alias("f001"), F.col("b").alias("f002"), *[F.lit(0.0).alias(f"f{i:03d}") for i in range(3, 72)]]
+    rows.select("id", *features, label.alias("lable")).write.parquet(f"{path}/risk_matrix.parquet")
+    return path
+
+
+@pytest.mark.parametrize("job", [ml.train_boosted_trees, ml.train_logistic, ml.train_linear_svm])
+def test_classifiers_find_a_planted_rule(spark, planted, job):
+    scored = job(spark, planted)
+    valid = ml.split_dataset(spark, planted).where("split = 'validation'")
+    assert sorted(r.id for r in scored.collect()) == sorted(r.id for r in valid.collect())
+    assert exact_auc(scored, "score", "label").first().auc > 0.9
+
+
+def test_every_row_is_scored_by_a_model_of_the_train_rows(spark, planted, tmp_path):
+    # other labels on validation rows change nothing; rows keep their order, on which the trees' samples depend
+    rows = spark.read.parquet(f"{planted}/risk_matrix.parquet").join(ml.split_dataset(spark, planted), "id")
+    changed = F.when(F.col("split") == "train", F.col("lable")).otherwise(1 - F.col("lable"))
+    found = []
+    for name, label in (("as_is", F.col("lable")), ("changed", changed)):
+        rows.withColumn("lable", label).drop("split").repartition(1).sortWithinPartitions("id").write.parquet(f"{tmp_path}/{name}/risk_matrix.parquet")
+        scored = ml.score_subscribers(spark, f"{tmp_path}/{name}", num_trees=10, max_depth=4, partitions=2)
+        found.append({r.id: (r.split, round(r.score, 9)) for r in scored.collect()})
+    assert found[0] == found[1] and len(found[0]) == 600 and {s for s, _ in found[0].values()} == {"train", "validation"}
