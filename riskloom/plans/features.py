@@ -9,9 +9,12 @@ a narrow generator.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.ml.metrics import score_counts
 from riskloom.operators.calls import CALL_FEATURE_COLUMNS, call_feature_table
 from riskloom.operators.messages import SMS_FEATURE_COLUMNS, sms_feature_table
 from riskloom.operators.ranges import call_range_features
@@ -79,6 +82,10 @@ class FeatureTables:
         """Wide scoring rows for roster ids without a label."""
         return self._roster_rows(F.col("label").isNull(), with_label=False)
 
+    def roster_matrix(self) -> DataFrame:
+        """Rows of all roster ids, with ``lable`` null where it is not known."""
+        return self._roster_rows(F.lit(True), with_label=True)
+
     def _roster_rows(self, cond, with_label: bool) -> DataFrame:
         ids = self.roster.where(cond)
         joined = ids.join(self.merged(), "id", "left")
@@ -105,6 +112,25 @@ def unlabelled_feature_rows(spark, data_dir):
     return to_long(FeatureTables(spark, data_dir).unlabelled_rows(), MERGED_FEATURES)
 
 
+def scoring_set_drift(spark, data_dir):
+    """Largest gap in distribution between labelled and unlabelled subscribers, for each of the 130 features.
+
+    A model learns from the one group and scores the other; a feature that looks
+    different there makes its scores doubtful."""
+    # written once, since the rows are read for the bounds, the counts and the means
+    wide = stored(FeatureTables(spark, data_dir).roster_matrix(), f"{shared_dir(spark)}/drift/{uuid.uuid4().hex}")
+    rows = to_long(wide, MERGED_FEATURES, extra=["lable"]).withColumn("known", F.col("lable").isNotNull().cast("int"))
+    # ten digits: sums of the same numbers in another order may differ in the last ones
+    size = F.pow(F.lit(10.0), 9 - F.floor(F.log10(F.abs("value"))))
+    rows = rows.withColumn("rounded", F.when(F.col("value") == 0, 0.0).otherwise(F.rint(F.col("value") * size) / size))
+    counts = score_counts(rows, "rounded", "known", ["feature"])
+    apart = F.abs((F.col("pos_below") + F.col("pos")) / F.col("P") - (F.col("neg_below") + F.col("neg")) / F.col("N"))
+    gaps = counts.groupBy("feature").agg(F.max(F.when((F.col("P") > 0) & (F.col("N") > 0), apart)).alias("drift"))
+    means = rows.groupBy("feature", "position").agg(F.avg(F.when(F.col("known") == 1, F.col("value"))).alias("labelled_mean"),
+                                                    F.avg(F.when(F.col("known") == 0, F.col("value"))).alias("unlabelled_mean"))
+    return means.join(gaps, "feature").select("feature", "position", "labelled_mean", "unlabelled_mean", "drift")
+
+
 def _publish(ft: FeatureTables, out: str) -> dict[str, tuple[DataFrame, str]]:
     """Writes the seven published tables as CSV with header (popular apps in
     GBK) and returns each with its path.  The profiles are aggregated from the
@@ -221,3 +247,15 @@ UNLABELLED_FEATURE_ROWS_SQL = _long_sql(
         FROM ({_ROSTER_SQL}) r LEFT JOIN ({MERGED_WIDE_SQL}) m ON r.id = m.id
         WHERE r.label IS NULL""",
     "coalesce(l.value, 0.0)")
+
+SCORING_SET_DRIFT_SQL = f"""
+WITH r AS (SELECT feature, position, value, 1 AS known FROM ({SUBSCRIBER_FEATURE_MATRIX_SQL})
+           UNION ALL SELECT feature, position, value, 0 FROM ({UNLABELLED_FEATURE_ROWS_SQL})),
+v AS (SELECT *, CASE WHEN value = 0 THEN 0 ELSE round(value * pow(10, 9 - floor(log10(abs(value))))) / pow(10, 9 - floor(log10(abs(value)))) END AS x FROM r),
+n AS (SELECT feature, x, count_if(known = 1) AS a, count_if(known = 0) AS b FROM v GROUP BY feature, x),
+c AS (SELECT feature, sum(a) OVER w / sum(a) OVER (PARTITION BY feature) AS l, sum(b) OVER w / sum(b) OVER (PARTITION BY feature) AS u
+      FROM n WINDOW w AS (PARTITION BY feature ORDER BY x))
+SELECT r.feature, r.position, avg(CASE WHEN known = 1 THEN value END) AS labelled_mean, avg(CASE WHEN known = 0 THEN value END) AS unlabelled_mean,
+  any_value(d.drift) AS drift
+FROM r JOIN (SELECT feature, max(abs(l - u)) AS drift FROM c GROUP BY feature) d ON d.feature = r.feature GROUP BY r.feature, r.position
+"""

@@ -7,7 +7,7 @@ a two-pass variance with the missing days added, and a real six-period grid.
 
 from __future__ import annotations
 
-from riskloom.operators import usage as ops
+from riskloom.operators import change_points, usage as ops
 from riskloom.sources.sinks import write_gbk_csv
 from riskloom.sources.logs import LogTables, load_usage_log as _load_usage
 
@@ -68,6 +68,11 @@ def feature_coverage(spark, data_dir):
                                 ops.USAGE_FEATURE_NAMES)
 
 
+def usage_change_points(spark, data_dir):
+    """The day on which each subscriber's daily usage shifts most, with the daily means before and after."""
+    return change_points.usage_change_points(_usage(spark, data_dir))
+
+
 def popular_apps(spark, data_dir, threshold: int = 200):
     """App names with more usage rows than the threshold."""
     return ops.popular_apps(LogTables(spark, data_dir).wa(), threshold)
@@ -258,3 +263,19 @@ SELECT wa_name, count(*) AS cnt FROM wa
 WHERE wa_type = 1 AND wa_name IS NOT NULL
 GROUP BY wa_name HAVING count(*) > 200
 """
+
+USAGE_CHANGE_POINTS_SQL = f"""
+WITH u AS ({USAGE_ROWS_SQL}),
+l AS (SELECT * FROM (UNPIVOT (SELECT id, date, visit_cnt, visit_dura, up_flow, down_flow FROM u WHERE date BETWEEN 1 AND 45)
+      ON visit_cnt AS 'times', visit_dura AS 'time', up_flow AS 'up', down_flow AS 'down' INTO NAME metric VALUE v)),
+m AS (SELECT unnest(['times', 'time', 'up', 'down']) AS metric),
+x AS (SELECT i.id, m.metric, d.d, coalesce(sum(l.v), 0) AS x FROM (SELECT DISTINCT id FROM u) i CROSS JOIN m CROSS JOIN range(1, 46) d(d)
+      LEFT JOIN l ON l.id = i.id AND l.metric = m.metric AND l.date = d.d GROUP BY ALL),
+p AS (SELECT *, coalesce(sum(x) OVER (PARTITION BY id, metric ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS p,
+        sum(x) OVER (PARTITION BY id, metric) AS s FROM x),
+r AS (SELECT *, abs(45 * p - (d - 1) * s) AS shift, row_number() OVER (PARTITION BY id, metric ORDER BY abs(45 * p - (d - 1) * s) DESC, d) AS k
+      FROM p WHERE d >= 2)
+SELECT id, metric, CASE WHEN shift > 0 THEN CAST(d AS INTEGER) END AS change_day,
+  CASE WHEN shift > 0 THEN p / (d - 1) END AS before_mean, CASE WHEN shift > 0 THEN (s - p) / (46 - d) END AS after_mean
+FROM r WHERE k = 1
+"""
