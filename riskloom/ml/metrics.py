@@ -42,6 +42,13 @@ def _bucketed(df: DataFrame, score: str, groups: list[str], buckets: int) -> Dat
                  .drop("_bounds")
 
 
+def with_score_buckets(df: DataFrame, score: str, groups: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds ``_bucket``, a number that never falls as the score rises and is equal for equal scores.
+
+    Bounds are quantiles of the rows."""
+    return _bucketed(df, score, groups, buckets)
+
+
 def _rank_in_bounds(bounds: str, score: str, n: int):
     """Number of the sorted ``bounds`` strictly below ``score``, found by
     binary search: ceil(log2(n + 1)) halving steps instead of n comparisons

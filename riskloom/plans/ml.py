@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.ml import importance, metrics, models, stacking, tuning
+from riskloom.ml import calibration, importance, intervals, metrics, models, stacking, tuning
 from riskloom.ml.data import (TRAINING_PARTS, split_column, spread, three_way_split_column,
                               training_rows, with_vector)
 from riskloom.ml.reports import report
@@ -25,7 +25,7 @@ from riskloom.operators.ranges import RANGE_COLUMNS, growing_range_features
 from riskloom.sources.logs import (LogTables, load_call_log, load_roster,
                                    load_training_matrix as _load_matrix,
                                    matrix_feature_names)
-from riskloom.sources.sinks import stored
+from riskloom.sources.sinks import stored, write_table
 from riskloom.session import shared_dir
 
 
@@ -220,6 +220,34 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None, partitio
     return scored.select("id", "split", "label", *names)
 
 
+def auc_intervals(spark, data_dir, replicates: int = 1000, seed: int = 0, base_models: dict | None = None, partitions: int = TRAINING_PARTS):
+    """The AUC of each base model on the validation rows, with a 95% interval from resampling these."""
+    names = list(base_models or stacking.BASE_MODELS)
+    scores = base_model_scores(spark, data_dir, base_models, partitions).where("split = 'validation'").select("id", "label", *names)
+    scores = stored(scores, f"{shared_dir(spark)}/auc_intervals/{uuid.uuid4().hex}")
+    return intervals.auc_intervals(scores.unpivot(["id", "label"], names, "model", "score"), replicates, seed)
+
+
+def calibrated_risk_scores(spark, data_dir, out_dir: str | None = None, num_trees: int = 500, max_depth: int = 10,
+                           partitions: int = TRAINING_PARTS):
+    """Forest scores of validation and test rows, and these scores corrected to read as probabilities.
+
+    The correction is learned on validation rows.  For the test rows a table of
+    predicted against observed shares is written to ``reliability`` below ``out_dir`` (by
+    default a new folder below the shared one), and the Brier score is
+    reported before and after."""
+    rows = _rows(spark, data_dir, partitions).withColumn("split", three_way_split_column())
+    forest = models.train_random_forest(_train(rows), num_trees, max_depth)
+    folder = out_dir or f"{shared_dir(spark)}/calibration/{uuid.uuid4().hex}"
+    scored = stored(forest.score(rows.where("split <> 'train'")).select("id", "split", "label", "score"), f"{folder}/scores")
+    result = calibration.calibrated(scored)
+    test = result.where("split = 'test'")
+    write_table(calibration.reliability_table(test, "calibrated"), f"{folder}/reliability")
+    report(spark, f"calibration, reliability in {folder}/reliability", {
+        f"test Brier score of {name}": calibration.brier_score(test, name) for name in ("score", "calibrated")})
+    return result
+
+
 def stacked_ensemble(spark, data_dir, save_to: str | None = None,
                      base_models: dict | None = None, partitions: int = TRAINING_PARTS):
     """In-sample stacked ensemble; the fitted pipeline is saved below the
