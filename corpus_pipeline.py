@@ -26,7 +26,9 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     found = docs.select(F.struct("*").alias("doc"), language.predict_language(prototypes, F.col("text")).alias("found"))
     letters = F.greatest(F.regexp_count("doc.text", F.lit(r"\p{L}")), F.lit(1))
     least = CHANCE_SCORE * F.greatest(1 - FEW_LETTERS / letters, F.lit(0.0))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= least)).select("doc.*")
+    # letters are counted only where the full score is missed
+    alike = (F.col("found.score") >= CHANCE_SCORE) | (F.col("found.score") >= least)
+    return found.where((F.col("found.lang") != language.UNKNOWN) & alike).select("doc.*")
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of a mix by source weights, whole, as often as the mix takes them, and shuffled within its shards."""
     drawn = mixing.mix_sources(docs, jobs.WEIGHTS)[1]
     rows = docs.select("doc_id", F.struct("*").alias("doc")).join(drawn.select("doc_id", "shard", "place"), "doc_id")
-    return rows.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
+    sixteenth = F.shiftright("place", 60)  # of a shard: what one task sorts
+    return rows.repartition("shard", sixteenth).sortWithinPartitions("shard", "place").select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
