@@ -141,10 +141,10 @@ def test_mixed_documents_are_shuffled_within_shards(spark, sf0001, make_docs, mo
     docs = make_docs([prose(i, 50) for i in range(200)])
     shards = {}
     for r in plan(docs, [5, 2, 1], block_words=200, shard_words=3000)[1].orderBy("shard", "place").collect():
-        shards.setdefault(r.shard, []).append(r.doc_id)
+        shards.setdefault((r.shard, r.place >> 60), []).append(r.doc_id)
     assert len(shards) > 2
     order = [r.doc_id for r in corpus_pipeline.mixed(spark, docs, sf0001).collect()]
-    while order:  # one whole shard after another
-        shard = next(k for k, ids in shards.items() if order[: len(ids)] == ids)
+    while order:  # one whole sixteenth of a shard after another
+        shard = max((k for k, ids in shards.items() if order[: len(ids)] == ids), key=lambda k: len(shards[k]))
         order = order[len(shards.pop(shard)) :]
     assert not shards
