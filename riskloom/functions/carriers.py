@@ -31,11 +31,6 @@ CARRIER_PREFIXES = {
 PERSON_NUMBER_LENGTH = 11
 
 
-def is_carrier(head: str | Column, carrier: str) -> Column:
-    head = F.col(head) if isinstance(head, str) else head
-    return F.coalesce(head.isin(*CARRIER_PREFIXES[carrier]), F.lit(False))
-
-
 def is_service_line(head: str | Column) -> Column:
     head = F.col(head) if isinstance(head, str) else head
     return F.coalesce(head == SERVICE_LINE_HEAD, F.lit(False))
@@ -64,7 +59,7 @@ def is_person_by_head_digit(length: str | Column = "opp_len",
 
 
 def carrier_sql(carrier: str, head: str = "opp_head") -> str:
-    """SQL-text form of :func:`is_carrier`."""
+    """Whether a number's head is one of the carrier's prefixes, as SQL text."""
     codes = ", ".join(f"'{c}'" for c in CARRIER_PREFIXES[carrier])
     return f"coalesce({head} IN ({codes}), false)"
 

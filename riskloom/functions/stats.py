@@ -6,39 +6,18 @@ hash aggregate with map-side partial aggregation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Packed day indexes have two digits, so they take at most 100 values and a
 # set of days fits in two 50-bit masks.
 _MASK_WIDTH = 50
 
 
-def day_set_aggs(day: Column, cond: Column | None, name: str) -> list[Column]:
+def day_set_aggs_sql(cond: str | None, name: str, day: str = "day") -> list[str]:
     """Two ``bit_or`` aggregates that together hold the set of day values
     (0..99) seen on rows meeting ``cond``.
 
     A bit mask keeps distinct-day counting exact, partial on the map side and
     inside the code-generated hash aggregate, without an ``Expand`` for a
     distinct aggregate or a per-group collection."""
-    cond = F.lit(True) if cond is None else cond
-    one = F.lit(1).cast("bigint")
-    lo = F.bit_or(F.when(cond & day.between(0, _MASK_WIDTH - 1),
-                         F.call_function("shiftleft", one, day)))
-    hi = F.bit_or(F.when(cond & day.between(_MASK_WIDTH, 2 * _MASK_WIDTH - 1),
-                         F.call_function("shiftleft", one, day - _MASK_WIDTH)))
-    return [lo.alias(f"{name}_lo"), hi.alias(f"{name}_hi")]
-
-
-def day_set_size(name: str) -> Column:
-    """Number of distinct days recorded by :func:`day_set_aggs`."""
-    return (F.bit_count(F.coalesce(F.col(f"{name}_lo"), F.lit(0).cast("bigint")))
-            + F.bit_count(F.coalesce(F.col(f"{name}_hi"), F.lit(0).cast("bigint")))
-            ).cast("bigint")
-
-
-def day_set_aggs_sql(cond: str | None, name: str, day: str = "day") -> list[str]:
-    """SQL-text form of :func:`day_set_aggs`."""
     cond = cond or "true"
     w = _MASK_WIDTH
     return [
@@ -50,7 +29,7 @@ def day_set_aggs_sql(cond: str | None, name: str, day: str = "day") -> list[str]
 
 
 def day_set_size_sql(name: str) -> str:
-    """SQL-text form of :func:`day_set_size`."""
+    """Number of distinct days recorded by :func:`day_set_aggs_sql`."""
     return (f"CAST(bit_count(coalesce({name}_lo, CAST(0 AS BIGINT)))"
             f" + bit_count(coalesce({name}_hi, CAST(0 AS BIGINT))) AS BIGINT)")
 

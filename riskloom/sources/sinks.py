@@ -42,11 +42,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True,
               encoding: str = "UTF-8") -> None:
     """CSV with header.  Encodings other than UTF-8 (GBK for spreadsheet
     users) need ``spark.sql.legacy.javaCharsets``, which is switched on for
-    the session here; text that the encoding cannot hold stops the job.
+    the time of writing; text that the encoding cannot hold stops the job.
     White space around values is kept."""
+    settings, name = df.sparkSession.conf, "spark.sql.legacy.javaCharsets"
+    before = settings.get(name)
     if encoding.upper() not in ("UTF-8", "UTF8"):
-        df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
+        settings.set(name, "true")
         df = df.withColumns({c: _held(c, encoding) for c, kind in df.dtypes if kind == "string"})
+    try:
+        _write_csv(df, path, header, encoding)
+    finally:
+        settings.set(name, before)
+
+
+def _write_csv(df: DataFrame, path: str, header: bool, encoding: str) -> None:
     (df.write.mode("overwrite").option("header", str(header).lower())
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", encoding).csv(path))
