@@ -1,20 +1,25 @@
 """Risk by association: what subscribers share with known risky ones, through
 the numbers they contact and the apps they use.
 
-Both jobs reduce their logs to distinct pairs first.  A subscriber or a number
+All jobs reduce their logs to distinct pairs first.  A subscriber or a number
 may still hold a large share of the pairs, so joins use a part of the other
 column's hash as a second key, which spreads such a key over several tasks.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.plans.calls import LOAD_ROSTER_SQL, VALID_CALLS_SQL
 from riskloom.plans.messages import VALID_SMS_SQL
+from riskloom.session import shared_dir
 from riskloom.sources.logs import LogTables, load_call_log, load_roster, load_sms_log
+from riskloom.sources.sinks import stored
 
 #: Tasks that one heavy subscriber or number is spread over.
 PARTS = 32
@@ -24,10 +29,13 @@ def _part(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
 
 
+def _every_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def _with_labels(pairs: DataFrame, roster: DataFrame, other: str) -> DataFrame:
     """Adds each subscriber's label to (id, ``other``) pairs."""
-    labels = (roster.where(F.col("label").isNotNull())
-              .select("id", "label", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")))
+    labels = _every_part(roster.where(F.col("label").isNotNull()).select("id", "label"))
     return pairs.withColumn("part", _part(other)).join(labels, ["id", "part"], "left").drop("part")
 
 
@@ -73,6 +81,37 @@ def app_risk_lift(spark, data_dir, threshold: int = 200):
                        F.try_divide(share, overall).alias("lift"))
 
 
+def app_combinations(spark, data_dir, least_support: float = 0.2, out_dir: str | None = None):
+    """Sets of two or more apps that at least ``least_support`` of the risky subscribers use together, and the
+    risky share (``confidence``) of all labelled subscribers who use the whole set.
+
+    Only apps that are common enough by themselves can be part of such a set, so the others are dropped before
+    each subscriber's apps are gathered into a row.  These rows go below ``out_dir``, by default a new folder
+    below the shared one."""
+    t = LogTables(spark, data_dir)
+    folder = out_dir or f"{shared_dir(spark)}/app_combinations/{uuid.uuid4().hex}"
+    users = t.wa().where((F.col("wa_type") == 1) & F.col("wa_name").isNotNull()).select("id", "wa_name").distinct()
+    users = stored(_with_labels(users, load_roster(t.subscribers()), "wa_name").where("label IN (0, 1)"), f"{folder}/users")
+    everyone = users.where("label = 1").select(F.count_distinct("id")).scalar()
+    common = (users.groupBy("wa_name").agg(F.count_if(F.col("label") == 1).alias("n"))
+              .where(F.try_divide("n", F.lit(everyone)) >= least_support).select("wa_name", F.lit(True).alias("common")))
+    baskets = stored(users.withColumn("part", _part("id")).join(_every_part(common), ["wa_name", "part"], "left")
+                     .groupBy("id", "label").agg(F.sort_array(F.collect_list(F.when(F.col("common"), F.col("wa_name")))).alias("basket")),
+                     f"{folder}/baskets")
+    # the miner rounds its threshold up to whole subscribers: a hair less keeps sets that just reach it
+    miner = FPGrowth(itemsCol="basket", minSupport=least_support * (1 - 1e-9))
+    sets = (miner.fit(baskets.where("label = 1")).freqItemsets.where(F.size("items") > 1)
+            .select(F.sort_array("items").alias("apps")).withColumn("app", F.col("apps")[0]))
+    alike = (baskets.where(F.size("basket") > 1).groupBy("basket")
+             .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1).alias("risky")))
+    uses = alike.withColumn("part", _part("basket")).withColumn("app", F.explode("basket"))
+    found = (uses.join(_every_part(sets), ["app", "part"]).where(F.size(F.array_except("apps", "basket")) == 0)
+             .groupBy("apps").agg(F.sum("risky").alias("risky"), F.sum("labelled").alias("labelled")))
+    return (found.select("apps", "risky", F.try_divide("risky", F.lit(everyone)).alias("support"), "labelled",
+                         (F.col("risky") / F.col("labelled")).alias("confidence"))
+            .where(F.col("support") >= least_support))
+
+
 # --------------------------------------------------------------------------
 # the same results as SQL (DuckDB dialect) over voice, sms, wa and subscribers
 # --------------------------------------------------------------------------
@@ -111,3 +150,22 @@ FROM u
 
 
 APP_RISK_LIFT_SQL = app_risk_lift_sql(200)
+
+
+def app_combinations_sql(least_support: float) -> str:
+    return f"""
+WITH RECURSIVE r AS ({LOAD_ROSTER_SQL}),
+u AS (SELECT DISTINCT wa.id, wa_name, label FROM wa JOIN r ON wa.id = r.id WHERE wa_type = 1 AND wa_name IS NOT NULL AND label IN (0, 1)),
+n AS (SELECT count(DISTINCT id) AS n FROM u WHERE label = 1),
+a AS (SELECT wa_name, coalesce(list(id) FILTER (label = 1), []) AS bad, list(id) AS ids FROM u GROUP BY wa_name
+      HAVING count_if(label = 1) / (SELECT n FROM n) >= {least_support}),
+s AS (SELECT [wa_name] AS apps, bad, ids FROM a
+      UNION ALL
+      SELECT list_append(s.apps, a.wa_name), list_intersect(s.bad, a.bad), list_intersect(s.ids, a.ids) FROM s JOIN a ON a.wa_name > s.apps[-1]
+      WHERE len(list_intersect(s.bad, a.bad)) / (SELECT n FROM n) >= {least_support})
+SELECT apps, len(bad) AS risky, len(bad) / (SELECT n FROM n) AS support, len(ids) AS labelled, len(bad) / len(ids) AS confidence
+FROM s WHERE len(apps) > 1
+"""
+
+
+APP_COMBINATIONS_SQL = app_combinations_sql(0.2)

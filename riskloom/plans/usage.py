@@ -7,8 +7,13 @@ a two-pass variance with the missing days added, and a real six-period grid.
 
 from __future__ import annotations
 
-from riskloom.operators import change_points, usage as ops
-from riskloom.sources.sinks import write_gbk_csv
+import uuid
+
+from pyspark.sql import functions as F
+
+from riskloom.operators import change_points, neighbours, usage as ops
+from riskloom.session import shared_dir
+from riskloom.sources.sinks import stored, write_gbk_csv
 from riskloom.sources.logs import LogTables, load_usage_log as _load_usage
 
 
@@ -73,6 +78,21 @@ def usage_change_points(spark, data_dir):
     return change_points.usage_change_points(_usage(spark, data_dir))
 
 
+def similar_subscribers(spark, data_dir, out_dir: str | None = None):
+    """The ten subscribers whose usage is most like that of each subscriber, by the distance of their standardised features.
+
+    Missing features count as 0.  The standardised features go below ``out_dir``, by
+    default a new folder below the shared one."""
+    folder = out_dir or f"{shared_dir(spark)}/similar_subscribers/{uuid.uuid4().hex}"
+    names = ops.USAGE_FEATURE_NAMES
+    features = stored(ops.usage_feature_table(_usage(spark, data_dir)).fillna(0).select(
+        "id", *[F.col(n).cast("double").alias(n) for n in names]), f"{folder}/features")
+    spread = features.agg(*[F.struct(F.avg(n).alias("mean"), F.stddev_pop(n).alias("sd"), (F.min(n) < F.max(n)).alias("varies")).alias(n)
+                            for n in names]).first()
+    scaled = [f"({n} - {spread[n]['mean']!r}D) / {spread[n]['sd']!r}D" if spread[n]["varies"] else "0D" for n in names]
+    return neighbours.nearest_rows(stored(features.selectExpr("id", f"array({', '.join(scaled)}) AS x"), f"{folder}/vectors"))
+
+
 def popular_apps(spark, data_dir, threshold: int = 200):
     """App names with more usage rows than the threshold."""
     return ops.popular_apps(LogTables(spark, data_dir).wa(), threshold)
@@ -279,3 +299,14 @@ SELECT id, metric, CASE WHEN shift > 0 THEN CAST(d AS INTEGER) END AS change_day
   CASE WHEN shift > 0 THEN p / (d - 1) END AS before_mean, CASE WHEN shift > 0 THEN (s - p) / (46 - d) END AS after_mean
 FROM r WHERE k = 1
 """
+
+SIMILAR_SUBSCRIBERS_SQL = f"""
+WITH f AS ({USAGE_FEATURE_TABLE_SQL}),
+z AS (SELECT id, position, CASE WHEN min(value_filled) OVER w = max(value_filled) OVER w THEN 0
+        ELSE (value_filled - avg(value_filled) OVER w) / stddev_pop(value_filled) OVER w END AS z
+      FROM f WINDOW w AS (PARTITION BY feature)),
+v AS (SELECT id, list(z ORDER BY position) AS x FROM z GROUP BY id),
+d AS (SELECT a.id, b.id AS neighbour, list_distance(a.x, b.x) AS distance FROM v a JOIN v b ON a.id <> b.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS INTEGER) AS rank, neighbour, distance
+FROM d QUALIFY rank <= 10
+"""
