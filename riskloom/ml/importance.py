@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.ml.data import select_indices
-from riskloom.ml.models import train_random_forest
+from riskloom.ml.models import fit_probabilistic, random_forest
 
 IMPORTANCE_THRESHOLD = 0.004
 
@@ -17,7 +17,7 @@ def feature_importance(spark: SparkSession, train: DataFrame, names: list[str],
     """(rank, feature, importance): the forest's mean impurity decrease,
     normalised to sum to 1; rank 1 is the largest, ties by name.  The
     importances are a model attribute of one value per feature."""
-    trained = train_random_forest(train, num_trees, max_depth, seed)
+    trained = fit_probabilistic(random_forest(num_trees, max_depth, seed), train)
     imp = trained.model.featureImportances.toArray().tolist()
     rows = [(n, float(v)) for n, v in zip(names, imp)]
     df = spark.createDataFrame(rows, T.StructType([
@@ -44,6 +44,6 @@ def select_features(spark: SparkSession, rows: DataFrame, names: list[str],
         return kept.select("feature", "importance"), None, None
     idx = [names.index(n) for n in kept_names]
     narrowed = select_indices(rows, idx)
-    model = train_random_forest(narrowed.where(F.col("split") == "train"),
-                                num_trees, max_depth, seed)
+    model = fit_probabilistic(random_forest(num_trees, max_depth, seed),
+                              narrowed.where(F.col("split") == "train"))
     return kept.select("feature", "importance"), model, narrowed

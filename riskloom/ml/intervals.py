@@ -28,14 +28,18 @@ TOGETHER = 50
 POISSON = np.cumsum([np.exp(-1) / factorial(k) for k in range(18)])
 
 
-def draws(ids: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-    """How often each row (a 64-bit number) counts in each replicate."""
+def mixed(ids: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each pair, as if drawn at random but always the same."""
     with np.errstate(over="ignore"):
-        x = ids.astype(np.uint64)[:, None] + (replicates.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        x = ids.astype(np.uint64)[:, None] + (others.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-        x ^= x >> np.uint64(31)
-    return np.searchsorted(POISSON, (x >> np.uint64(11)) * 2.0**-53, side="right")
+        return x ^ (x >> np.uint64(31))
+
+
+def draws(ids: np.ndarray, replicates: np.ndarray) -> np.ndarray:
+    """How often each row (a 64-bit number) counts in each replicate."""
+    return np.searchsorted(POISSON, (mixed(ids, replicates) >> np.uint64(11)) * 2.0**-53, side="right")
 
 
 def _bucket_counts(replicates: int):

@@ -25,6 +25,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.ml.forest import Forest
+
 log = logging.getLogger("riskloom")
 
 FEATURES = "fv"
@@ -72,9 +74,14 @@ def fit_probabilistic(estimator, train: DataFrame) -> Trained:
     return Trained(model, score)
 
 
-def train_random_forest(train: DataFrame, num_trees: int = 500, max_depth: int = 10,
-                        seed: int = 0, **kw) -> Trained:
-    return fit_probabilistic(random_forest(num_trees, max_depth, seed, **kw), train)
+def large_forest(num_trees: int = 500, max_depth: int = 10, seed: int = 0, prefix: str = "") -> Forest:
+    """A forest of many or deep trees; :func:`random_forest` has more settings and tells feature importance."""
+    return Forest(featuresCol=FEATURES, labelCol=LABEL, numTrees=num_trees, maxDepth=max_depth, seed=seed,
+                  probabilityCol=f"{prefix}probability", predictionCol=f"{prefix}prediction")
+
+
+def train_random_forest(train: DataFrame, num_trees: int = 500, max_depth: int = 10, seed: int = 0) -> Trained:
+    return fit_probabilistic(large_forest(num_trees, max_depth, seed), train)
 
 
 def train_boosted_trees(train: DataFrame, rounds: int = 6, seed: int = 0, **kw) -> Trained:

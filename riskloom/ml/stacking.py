@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.ml.metrics import auc_value
-from riskloom.ml.models import FEATURES, LABEL, boosted_trees, random_forest
+from riskloom.ml.models import FEATURES, LABEL, boosted_trees, large_forest
 from riskloom.sources.sinks import stored
 
 # Base models of the ensemble: name -> (kind, trees or rounds, depth).
@@ -36,7 +36,7 @@ def base_estimators(models: dict | None = None, seed: int = 0) -> list:
     stages = []
     for name, (kind, size, depth) in models.items():
         if kind == "forest":
-            stages.append(random_forest(size, depth, seed, prefix=f"{name}_"))
+            stages.append(large_forest(size, depth, seed, prefix=f"{name}_"))
         else:
             stages.append(boosted_trees(size, max_depth=depth, seed=seed, prefix=f"{name}_"))
     return stages

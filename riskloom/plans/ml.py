@@ -214,10 +214,11 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None, partitio
     rows = _rows(spark, data_dir, partitions)
     names = list(base_models or stacking.BASE_MODELS)
     bases = stacking.fit_bases(_train(rows), base_models)
-    scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names)
+    scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names).select("id", "split", "label", *names)
+    scored = stored(scored, f"{shared_dir(spark)}/base_scores/{uuid.uuid4().hex}")  # so that rows pass through the trees once
     valid = scored.where(F.col("split") == "validation")
     report(spark, "base models", {f"{n} validation AUC": metrics.auc_value(valid, n) for n in names})
-    return scored.select("id", "split", "label", *names)
+    return scored
 
 
 def auc_intervals(spark, data_dir, replicates: int = 1000, seed: int = 0, base_models: dict | None = None, partitions: int = TRAINING_PARTS):
@@ -371,7 +372,7 @@ def subscriber_risk_scores(spark: SparkSession, data_dir: str,
     labelled = stored(labelled.withColumn("split", split_column()), f"{out}/training_matrix")
     labelled = with_vector(spread(labelled, partitions))
     trained = models.train_random_forest(_train(labelled), num_trees, max_depth)
-    _report_auc("risk scores", models.validation_scores(trained, labelled))
+    _report_auc("risk scores", models.validation_scores(trained, labelled).persist())
     scoring = with_vector(ft.unlabelled_rows().select("id", feats.alias("features")))
     return stored(trained.score(scoring).select("id", "score"), f"{out}/risk_scores")
 
