@@ -224,8 +224,7 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None, partitio
 def auc_intervals(spark, data_dir, replicates: int = 1000, seed: int = 0, base_models: dict | None = None, partitions: int = TRAINING_PARTS):
     """The AUC of each base model on the validation rows, with a 95% interval from resampling these."""
     names = list(base_models or stacking.BASE_MODELS)
-    scores = base_model_scores(spark, data_dir, base_models, partitions).where("split = 'validation'").select("id", "label", *names)
-    scores = stored(scores, f"{shared_dir(spark)}/auc_intervals/{uuid.uuid4().hex}")
+    scores = base_model_scores(spark, data_dir, base_models, partitions).where("split = 'validation'")
     return intervals.auc_intervals(scores.unpivot(["id", "label"], names, "model", "score"), replicates, seed)
 
 
