@@ -160,7 +160,7 @@ def score_subscribers(spark, data_dir, num_trees: int = 500, max_depth: int = 10
     """Forest fitted on the train split scores every matrix row."""
     rows = _rows(spark, data_dir, partitions)
     trained = models.train_random_forest(_train(rows), num_trees, max_depth)
-    scored = trained.score(rows).select("id", "split", "label", "score")
+    scored = trained.score(rows).select("id", "split", "label", "score").persist()
     _report_auc("scored forest", scored.where(F.col("split") == "validation"))
     return scored.select("id", "split", "score")
 
