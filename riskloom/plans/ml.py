@@ -11,6 +11,7 @@ models depend on it a little, so it is a fixed number and not taken from the clu
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
@@ -325,21 +326,21 @@ def early_detection_scores(spark, data_dir, last_days: tuple[int, ...] = (7, 14,
     folder = f"{shared_dir(spark)}/early_detection/{uuid.uuid4().hex}"
     rows = stored(profile.select("id", "last_day", features.alias("features")).join(
         roster.select("id", F.col("label").cast("double").alias("label")), "id"), f"{folder}/profiles")
-    rows = with_vector(spread(rows, partitions)).withColumn("fold", stacking.fold_column(folds)).persist()
     forest = RandomForestRegressor(featuresCol="fv", labelCol="label", predictionCol="score",
                                    numTrees=num_trees, maxDepth=max_depth, seed=0)
-    scored = None
+    # every part is written at once: a union of parts dealt by id would be one task for each part of
+    # the matrix, which reads the rows of all days again for every forest
+    columns = ["id", "last_day", "label", "score"]
+    scored = [stored(rows.limit(0).withColumn("score", F.lit(None).cast("double")).select(columns), f"{folder}/scores/none")]
     for day in last_days:
+        same_day = with_vector(spread(rows.where(F.col("last_day") == day), partitions)).withColumn("fold", stacking.fold_column(folds)).persist()
         for fold in range(folds):
-            same_day, held_out = rows.where(F.col("last_day") == day), F.col("fold") == fold
-            if same_day.where(held_out).isEmpty():
-                continue
-            part = forest.fit(same_day.where(~held_out)).transform(same_day.where(held_out))
-            scored = part if scored is None else scored.union(part)
-    if scored is None:
-        scored = rows.withColumn("score", F.lit(None).cast("double"))  # no labelled subscriber, no row
-    scored = stored(scored.select("id", "last_day", "label", "score"), f"{folder}/scores")
-    rows.unpersist()
+            held_out = F.col("fold") == fold
+            if not same_day.where(held_out).isEmpty():
+                part = forest.fit(same_day.where(~held_out)).transform(same_day.where(held_out))
+                scored.append(stored(part.select(columns), f"{folder}/scores/day={day}_fold={fold}"))
+        same_day.unpersist()
+    scored = reduce(DataFrame.union, scored)
     by_day = metrics.exact_auc(scored, "score", "label", ["last_day"]).orderBy("last_day")
     report(spark, "early detection", {f"AUC from days 1 to {r.last_day}": r.auc for r in by_day.collect()})
     return scored
