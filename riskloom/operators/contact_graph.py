@@ -10,6 +10,9 @@ A number that one subscriber alone calls passes everything back to it, so only
 numbers with several callers take part in the joins.  A number that nearly
 everyone calls, and a subscriber who calls nearly every number, are spread over
 parts of the other side's hash.
+
+Joins are told to sort both sides: Spark would else copy the scores of all nodes through
+the driver to every executor, twice in each step, for as long as they look small.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ def _with_share(links: DataFrame, node: str, other: str, share: str, part: str)
     totals = counted.groupBy(node, "_deal").agg(F.sum("calls").alias("_n"), F.count(F.lit(1)).alias("_links")).select(
         node, "_deal", F.sum("_n").over(whole).alias("_total"),
         F.ceil(F.sum("_links").over(whole) / PART_LINKS).cast("int").alias(f"{part}s"))
-    return (counted.join(totals, [node, "_deal"]).withColumn(share, F.col("calls") / F.col("_total"))
+    return (counted.join(totals.hint("merge"), [node, "_deal"]).withColumn(share, F.col("calls") / F.col("_total"))
             .withColumn(part, F.pmod(F.xxhash64(other), F.col(f"{part}s")).cast("int")).drop("_deal", "_total"))
 
 
@@ -52,9 +55,9 @@ def _each_part(nodes: DataFrame, part: str) -> DataFrame:
 def _two_steps(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """(id, arrived): what reaches each subscriber if every one passes ``move`` to its numbers, and these on."""
     sent = _each_part(nodes.where("move <> 0").select("id", "move", "id_parts"), "id_part")
-    at_numbers = (links.join(sent, ["id", "id_part"]).groupBy("opp_num", "number_parts")
+    at_numbers = (links.join(sent.hint("merge"), ["id", "id_part"]).groupBy("opp_num", "number_parts")
                   .agg(F.sum(F.col("move") * F.col("to_number")).alias("held")))
-    return (links.drop("number_parts").join(_each_part(at_numbers, "number_part"), ["opp_num", "number_part"])
+    return (links.drop("number_parts").join(_each_part(at_numbers, "number_part").hint("merge"), ["opp_num", "number_part"])
             .groupBy("id").agg(F.sum(F.col("held") * F.col("to_id")).alias("arrived")))
 
 
@@ -70,7 +73,7 @@ def spread_risk(pairs: DataFrame, seeds: DataFrame, folder: str, damping: float
     shared = stored(links.where(~alone), f"{folder}/shared_links")
     both = damping**2
     nodes = links.groupBy("id", "id_parts").agg(F.sum(F.when(alone, F.col("to_number")).otherwise(0.0)).alias("own"))
-    start = nodes.join(seeds.select("id", F.lit(1.0).alias("seed")).distinct(), "id", "left")
+    start = nodes.join(seeds.select("id", F.lit(1.0).alias("seed")).distinct().hint("merge"), "id", "left")
     count = start.agg(F.count("seed")).first()[0]
     # eigenvalues of the system lie between 1 - damping squared and 1
     middle, reach = 1 - both / 2, both / 2
@@ -81,7 +84,7 @@ def spread_risk(pairs: DataFrame, seeds: DataFrame, folder: str, damping: float
         arrived = F.coalesce("arrived", F.lit(0.0)) + F.col("own") * F.col("move")
         new_rest = F.col("rest") - F.col("move") + both * arrived
         next_ratio = 1 / (2 * middle / reach - ratio)
-        state = stored(state.join(_two_steps(shared, state), "id", "left").select(
+        state = stored(state.join(_two_steps(shared, state).hint("merge"), "id", "left").select(
             "id", "own", "id_parts", (F.col("score") + F.col("move")).alias("score"), new_rest.alias("rest"),
             (next_ratio * ratio * F.col("move") + 2 * next_ratio / reach * new_rest).alias("move")), f"{folder}/step={step}")
         ratio = next_ratio

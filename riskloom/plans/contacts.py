@@ -22,7 +22,7 @@ def contact_risk_spread(spark, data_dir, out_dir: str | None = None):
     folder = out_dir or f"{shared_dir(spark)}/contact_risk/{uuid.uuid4().hex}"
     scores = contact_graph.spread_risk(distinct_contact_pairs(calls), roster.where("label = 1"), folder)
     ids = roster.select("id").union(calls.select("id")).distinct()
-    return ids.join(scores, "id", "left").fillna(0.0, ["score"])
+    return ids.join(scores.hint("merge"), "id", "left").fillna(0.0, ["score"])
 
 
 def call_before_message(spark, data_dir):

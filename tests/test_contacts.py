@@ -77,6 +77,13 @@ def test_spread_risk_solves_the_equations(spark, monkeypatch, part_links):
     assert sum(r.score == 0 for r in got) == 3  # apart, near and same
 
 
+def test_scores_do_not_pass_through_the_driver(spark, capsys):
+    links = contact_graph.call_links(spark.createDataFrame([("u1", "n", 1), ("u2", "n", 2)], "id string, opp_num string, calls long"))
+    contact_graph._two_steps(links, links.selectExpr("id", "id_parts", "1D AS move")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_contact_risk_job(spark, sf0001, tmp_path):
     got = {r.id: r.score for r in contacts.contact_risk_spread(spark, sf0001).collect()}
     pairs = duck(sf0001, f"SELECT id, opp_num, count(*) AS n FROM ({contacts.VALID_CALLS_SQL}) WHERE opp_num IS NOT NULL GROUP BY ALL")
