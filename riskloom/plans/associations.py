@@ -34,8 +34,11 @@ def _every_part(rows: DataFrame) -> DataFrame:
 
 
 def _with_labels(pairs: DataFrame, roster: DataFrame, other: str) -> DataFrame:
-    """Adds each subscriber's label to (id, ``other``) pairs."""
-    labels = _every_part(roster.where(F.col("label").isNotNull()).select("id", "label"))
+    """Adds each subscriber's label to (id, ``other``) pairs.
+
+    The labels, a row for each part, look small to the planner by the roster's size but are
+    far too many to copy to every executor, so the join is told to sort both sides."""
+    labels = _every_part(roster.where(F.col("label").isNotNull()).select("id", "label")).hint("merge")
     return pairs.withColumn("part", _part(other)).join(labels, ["id", "part"], "left").drop("part")
 
 

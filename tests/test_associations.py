@@ -1,6 +1,7 @@
 """Contacts and apps shared with risky subscribers, against SQL and hand-built rows."""
 
 from riskloom.plans import associations as a
+from riskloom.sources.logs import LogTables, load_roster
 from tests.conftest import assert_frames_match, duck
 
 
@@ -27,6 +28,13 @@ def test_own_label_does_not_count(spark, tmp_path):
                    "u3": (0, 0, 0, None), "u4": (0, 0, 0, None)}
 
 
+def test_labels_of_all_parts_are_not_copied_to_every_executor(spark, sf0001, capsys):
+    t = LogTables(spark, sf0001)
+    a._with_labels(t.wa().select("id", "wa_name"), load_roster(t.subscribers()), "wa_name").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_app_combinations_match_sql(spark, odd, sf001):
     for folder, support in ((odd, 0.3), (sf001, 0.2)):
         got = a.app_combinations(spark, folder, support).toPandas()
