@@ -3,7 +3,8 @@
 Counting every node's rows per feature over the whole table costs a table of counts
 for each node, which in deep trees is far larger than the rows in the node.  So only nodes with
 many rows are split by counts summed over the tasks.  The rows of each smaller node are
-brought together, a bounded number, and the tree below it is grown there.
+brought together, a bounded number, and the tree below it is grown there.  If the whole table
+is within that bound, a task gets its rows once and grows several trees from them.
 
 Features are cut into at most 32 bins.  A row's weight in a tree and the features that a
 node may choose from follow from the seed, the row and the node alone, so the forest does
@@ -16,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -28,9 +30,11 @@ from riskloom.ml.intervals import draws, mixed
 
 BINS = 32
 #: Rows of a node, each counted as often as it was drawn, up to which the tree below is grown in one task.
-NODE_ROWS = 200_000
+NODE_ROWS = 1_000_000
 #: Rows that are packed into one block, trees for which a task reads a block at once, and nodes that are split at once.
 BLOCK_ROWS, TREES_TOGETHER, NODES_TOGETHER = 10_000, 10, 1024
+#: Rows from which a node is counted by itself and not together with the others of its level.
+ALONE_ROWS = 1000
 
 #: A tree's nodes: feature to compare (negative in a leaf), last bin that goes left, place of the left
 #: child (the right one follows) and share of class 1.
@@ -51,11 +55,29 @@ def _choices(seed: int, tree: int, numbers: np.ndarray, features: int) -> np.nda
 def _counts(cells: np.ndarray, rows: np.ndarray, weight: np.ndarray, positive: np.ndarray, at: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """Rows and positive rows (2, nodes, choices, bins) of the nodes ``at`` which the chosen ``rows`` of ``cells`` are."""
     nodes, width = choices.shape
-    slots = cells.ravel().take((rows * cells.shape[1])[:, None] + choices[at]).astype("i8")
-    slots += (at * width * BINS)[:, None] + np.arange(width) * BINS
-    slots += (positive * (nodes * width * BINS))[:, None]
-    none, some = np.bincount(slots.ravel(), np.repeat(weight, width), 2 * nodes * width * BINS).reshape(2, nodes, width, BINS)
-    return np.stack([none + some, some])
+    counts = np.empty((2, nodes, width, BINS))
+    size = np.bincount(at, minlength=nodes)
+    alone, few = np.flatnonzero(size >= ALONE_ROWS), np.flatnonzero(size < ALONE_ROWS)
+    classes = positive.astype("u1") * BINS
+    if len(alone):
+        order, end = np.argsort(at.astype("u2"), kind="stable"), size.cumsum()
+        rows, weight, classes, at = rows[order], weight[order], classes[order], at[order]
+        for node in alone:
+            own = slice(end[node] - size[node], end[node])
+            for i, feature in enumerate(choices[node]):
+                slots = cells[:, feature].take(rows[own]) + classes[own]
+                counts[:, node, i] = np.bincount(slots, weight[own], 2 * BINS).reshape(2, BINS)
+        left = size[at] < ALONE_ROWS
+        rows, weight, classes, at = rows[left], weight[left], classes[left], at[left]
+    if len(few):
+        place = np.zeros(nodes, "i8")
+        place[few] = np.arange(len(few))
+        start = place[at] * 2 * BINS + classes
+        for i in range(width):
+            slots = start + cells[rows, choices[:, i].take(at)]
+            counts[:, few, i] = np.bincount(slots, weight, len(few) * 2 * BINS).reshape(-1, 2, BINS).swapaxes(0, 1)
+    counts[0] += counts[1]
+    return counts
 
 
 def _best_splits(counts: np.ndarray, choices: np.ndarray):
@@ -73,10 +95,13 @@ def _best_splits(counts: np.ndarray, choices: np.ndarray):
 
 
 def grow(cells: np.ndarray, weight: np.ndarray, seed: int, tree: int, number: int, max_depth: int) -> np.ndarray:
-    """The nodes below and including node ``number``, given the rows that reach it: bins, and the label last."""
-    positive = cells[:, -1].astype("i8")
+    """The nodes below and including node ``number``, given the rows that reach it: bins, and the label last.
+
+    Rows of weight 0 are left out."""
+    cells, positive = np.asfortranarray(cells), cells[:, -1].astype("i8")
+    drawn = np.flatnonzero(weight)
     grown, size = [], 1
-    waiting = [(np.arange(len(cells)), np.zeros(len(cells), "i8"), np.array([number]), np.array([0]))]
+    waiting = [(drawn, np.zeros(len(drawn), "i8"), np.array([number]), np.array([0]))]
     while waiting:
         rows, at, numbers, places = waiting.pop()
         if len(numbers) > NODES_TOGETHER:
@@ -116,14 +141,16 @@ def grow(cells: np.ndarray, weight: np.ndarray, seed: int, tree: int, number: in
 
 def descend(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """Place of the leaf that each row reaches."""
-    feature, cut, child = nodes["feature"].astype("i8"), nodes["cut"], nodes["child"]
-    at, rows = np.zeros(len(bins), "i8"), np.arange(len(bins))
+    leaf = nodes["feature"] < 0
+    feature, cut = np.where(leaf, 0, nodes["feature"]).astype("i8"), np.where(leaf, 255, nodes["cut"]).astype("u1")
+    child = np.where(leaf, np.arange(len(nodes)), nodes["child"])  # a row stays in its leaf
+    values, start = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+    at = np.zeros(len(bins), "i8")
     while True:
-        rows = rows[feature[at[rows]] >= 0]
-        if not len(rows):
+        below = child.take(at) + (values.take(start + feature.take(at)) > cut.take(at))
+        if (below == at).all():
             return at
-        here = at[rows]
-        at[rows] = child[here] + (bins[rows, feature[here]] > cut[here])
+        at = below
 
 
 def binned(features: pd.Series, bounds: list[np.ndarray]) -> np.ndarray:
@@ -132,13 +159,15 @@ def binned(features: pd.Series, bounds: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(b, values[:, i]) for i, b in enumerate(bounds)], axis=1).astype("u1")
 
 
-def _bounds(rows: DataFrame) -> list[np.ndarray]:
+def _summary(rows: DataFrame) -> tuple[list[np.ndarray], int, int]:
+    """The bounds of each feature's bins, the number of rows, and that of positive rows."""
     size = rows.select(F.size("features")).first()
     if size is None:
         raise ValueError("a forest needs at least one row to learn from")
     shares = [i / BINS for i in range(1, BINS)]
-    found = rows.agg(*[F.percentile_approx(F.col("features")[i], shares, 1000).alias(f"b{i}") for i in range(size[0])]).first()
-    return [np.unique(b) for b in found]
+    *found, count, positive = rows.agg(*[F.percentile_approx(F.col("features")[i], shares, 1000).alias(f"b{i}") for i in range(size[0])],
+                                       F.count(F.lit(1)), F.sum("positive")).first()
+    return [np.unique(b) for b in found], count, positive
 
 
 def _blocks(rows: DataFrame, bounds: list[np.ndarray]) -> DataFrame:
@@ -198,7 +227,7 @@ def _split_large(blocks: DataFrame, tops: list[_Top], large: list[list[int]], wi
             which[places] = np.arange(len(places))
             at = which[descend(nodes, cells)]
             rows = np.flatnonzero(at >= 0)
-            counts = _counts(cells, rows, weight[rows], cells[rows, -1].astype("i8"), at[rows], _choices(seed, tree, numbers, width - 1))
+            counts = _counts(np.asfortranarray(cells), rows, weight[rows], cells[rows, -1].astype("i8"), at[rows], _choices(seed, tree, numbers, width - 1))
             yield pd.DataFrame({"tree": tree, "place": places, "counts": [counts[:, i].tobytes() for i in range(len(places))]})
 
     def choose(part: pd.DataFrame) -> pd.DataFrame:
@@ -218,16 +247,46 @@ def _split_large(blocks: DataFrame, tops: list[_Top], large: list[list[int]], wi
     shared.unpersist()
 
 
+def _whole_trees(blocks: DataFrame, trees: int, width: int, max_depth: int, seed: int) -> list[np.ndarray]:
+    """The nodes of each tree; a task gets the rows once for all trees of a range."""
+    def grow_range(parts):
+        parts = [part for part in parts if len(part)]
+        if not parts:
+            return
+        codes = np.concatenate([np.frombuffer(c, "i8") for part in parts for c in part["codes"]])
+        cells = np.empty((len(codes), width), "u1", order="F")
+        at = 0
+        for block in (np.frombuffer(c, "u1").reshape(-1, width) for part in parts for c in part["cells"]):
+            cells[at:at + len(block)] = block
+            at += len(block)
+        for tree in range(parts[0]["first"].iloc[0], parts[0]["last"].iloc[0]):
+            weight = draws(codes, np.array([tree]))[:, 0]
+            # few rows may all be left out: such a tree is a leaf with the share of class 1 in the table
+            nodes = grow(cells, weight, seed, tree, 1, max_depth) if weight.any() else _Top(len(cells), cells[:, -1].sum()).nodes
+            yield pd.DataFrame({"tree": [tree], "nodes": [nodes.tobytes()]})
+
+    ranges = math.ceil(trees / TREES_TOGETHER)
+    dealt = blocks.repartitionById(ranges, (F.col("first") / TREES_TOGETHER).cast("int"))
+    grown = dealt.mapInPandas(grow_range, "tree int, nodes binary").collect()
+    return [np.frombuffer(r.nodes, NODE) for r in sorted(grown, key=lambda r: r.tree)]
+
+
 def fit_trees(rows: DataFrame, trees: int, max_depth: int, seed: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The bounds of the features' bins, and the nodes of each tree, for rows (code, features, positive)."""
     spark = rows.sparkSession
-    bounds = _bounds(rows)
+    rows = rows.persist()
+    bounds, count, positive = _summary(rows)
     width = len(bounds) + 1
-    packed = _blocks(rows, bounds).persist()
-    pairs = packed.count() * math.ceil(trees / TREES_TOGETHER)
-    count, positive = rows.agg(F.count(F.lit(1)), F.sum("positive")).first()
     ranges = F.explode(F.array(*[F.struct(F.lit(i).alias("first"), F.lit(min(i + TREES_TOGETHER, trees)).alias("last"))
                                  for i in range(0, trees, TREES_TOGETHER)])).alias("range")
+    packed = _blocks(rows, bounds)
+    if count <= NODE_ROWS:
+        grown = _whole_trees(packed.select("codes", "cells", ranges).select("codes", "cells", "range.*"), trees, width, max_depth, seed)
+        rows.unpersist()
+        return bounds, grown
+    packed = packed.persist()
+    pairs = packed.count() * math.ceil(trees / TREES_TOGETHER)
+    rows.unpersist()
     blocks = packed.select("codes", "cells", ranges).select("codes", "cells", "range.*").repartition(max(4 * spark.sparkContext.defaultParallelism, pairs // 64))
     tops = [_Top(count, positive) for _ in range(trees)]
     while any(large := [t.large() for t in tops]):
@@ -324,8 +383,8 @@ class _ForestWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
         parts = [("bounds", self.model.bounds), ("tree", self.model.trees)]
-        rows = [(kind, i, bytearray(x.tobytes())) for kind, values in parts for i, x in enumerate(values)]
-        self.sparkSession.createDataFrame(rows, "kind string, number int, content binary").write.parquet(f"{path}/data")
+        rows = [{"kind": kind, "number": i, "content": x.tobytes()} for kind, values in parts for i, x in enumerate(values)]
+        self.sparkSession.createDataFrame(pa.Table.from_pylist(rows), "kind string, number int, content binary").write.parquet(f"{path}/data")
 
 
 class _ForestReader(MLReader):

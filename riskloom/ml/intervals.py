@@ -39,7 +39,14 @@ def mixed(ids: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def draws(ids: np.ndarray, replicates: np.ndarray) -> np.ndarray:
     """How often each row (a 64-bit number) counts in each replicate."""
-    return np.searchsorted(POISSON, (mixed(ids, replicates) >> np.uint64(11)) * 2.0**-53, side="right")
+    chance = (mixed(ids, replicates) >> np.uint64(11)) * 2.0**-53
+    found = np.zeros(chance.shape, np.int64)
+    for bound in POISSON:  # a handful of comparisons are faster than a search for each number
+        above = chance >= bound
+        if not above.any():
+            break
+        found += above
+    return found
 
 
 def _bucket_counts(replicates: int):

@@ -25,8 +25,10 @@ def report(spark: SparkSession, job: str, measures: dict[str, float | None]) ->
         path = f"{shared_dir(spark)}/measures"
     except RuntimeError:  # no shared folder is set
         return
-    rows = [(job, name, None if value is None else float(value)) for name, value in measures.items()]
-    (spark.createDataFrame(rows, SCHEMA).coalesce(1).withColumn("reported_at", F.current_timestamp())
+    # as literals, which need no Python process on an executor
+    rows = [F.struct(F.lit(job).alias("job"), F.lit(name).alias("measure"), F.lit(None if value is None else float(value)).cast("double").alias("value"))
+            for name, value in measures.items()]
+    (spark.range(1).coalesce(1).select(F.inline(F.array(*rows))).withColumn("reported_at", F.current_timestamp())
      .write.mode("append").parquet(path))
 
 

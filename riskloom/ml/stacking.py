@@ -11,6 +11,9 @@ avoids that by scoring each train row with bases fitted without its fold.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -18,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.ml.metrics import auc_value
+from riskloom.ml.metrics import exact_auc
 from riskloom.ml.models import FEATURES, LABEL, boosted_trees, large_forest
 from riskloom.sources.sinks import stored
 
@@ -55,7 +58,11 @@ def _meta_stages(names: list[str]) -> list:
 
 
 def fit_bases(train: DataFrame, models: dict | None = None, seed: int = 0) -> PipelineModel:
-    return Pipeline(stages=base_estimators(models, seed)).fit(train)
+    """The fitted bases.  They do not need each other and are fitted at the same time: boosting
+    runs many short jobs one after another, which leave most cores to the forests."""
+    estimators = base_estimators(models, seed)
+    with ThreadPool(len(estimators)) as pool:
+        return PipelineModel(pool.map(inheritable_thread_target(train.sparkSession)(lambda base: base.fit(train)), estimators, 1))
 
 
 def base_scores(bases: PipelineModel, rows: DataFrame, names: list[str]) -> DataFrame:
@@ -67,10 +74,15 @@ def base_scores(bases: PipelineModel, rows: DataFrame, names: list[str]) -> Data
 
 def fit_stacked_ensemble(train: DataFrame, models: dict | None = None,
                          seed: int = 0) -> PipelineModel:
-    """Bases and meta-model in one pipeline, meta fitted in-sample."""
-    models = models or BASE_MODELS
-    names = list(models)
-    return Pipeline(stages=base_estimators(models, seed) + _meta_stages(names)).fit(train)
+    """Bases and meta-model in one pipeline, meta fitted in-sample.
+
+    The base scores are kept while the meta-model is fitted, so that rows pass through the trees once."""
+    names = list(models or BASE_MODELS)
+    bases = fit_bases(train, models, seed)
+    scored = bases.transform(train).select(LABEL, *[f"{n}_probability" for n in names]).persist()
+    meta = Pipeline(stages=_meta_stages(names)).fit(scored)
+    scored.unpersist()
+    return PipelineModel(bases.stages + meta.stages)
 
 
 def ensemble_scores(model: PipelineModel, rows: DataFrame,
@@ -83,9 +95,13 @@ def ensemble_scores(model: PipelineModel, rows: DataFrame,
 
 def measures(scored: DataFrame, bases: list[str]) -> DataFrame:
     """(model, auc) of the ensemble (``stacked``) and each base over scored rows."""
-    columns = {"stacked": "score", **{n: n for n in bases}}
-    rows = [(name, auc_value(scored, column)) for name, column in columns.items()]
-    return scored.sparkSession.createDataFrame(rows, "model string, auc double")
+    return aucs(scored.withColumnRenamed("score", "stacked"), ["stacked", *bases])
+
+
+def aucs(scored: DataFrame, names: list[str]) -> DataFrame:
+    """(model, auc) for each of the named score columns, in this order."""
+    each = exact_auc(scored.unpivot([LABEL], names, "model", "score"), "score", LABEL, ["model"])
+    return each.select("model", "auc").orderBy(F.array_position(F.array(*map(F.lit, names)), F.col("model")))
 
 
 def fold_column(folds: int, seed: int = 17):

@@ -1,12 +1,15 @@
 """Random forests grown partly over all tasks and partly node by node, on made-up rows."""
 
+from threading import Barrier
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskloom.ml import forest
+from riskloom.ml import forest, stacking
 from riskloom.ml.metrics import auc_value
 from riskloom.ml.stacking import base_estimators
 
@@ -52,6 +55,17 @@ def test_no_task_gets_more_rows_than_a_node_may_have(spark, rows, monkeypatch, t
     assert len(fit(rows).trees) == 7
 
 
+def test_trees_of_a_small_table_are_grown_from_the_same_rows(rows, monkeypatch):
+    grow = forest.grow
+
+    def watched(cells, weight, *rest):
+        assert len(cells) == 3000 and 0 < (weight == 0).sum()  # no copy of the drawn rows for each tree
+        return grow(cells, weight, *rest)
+
+    monkeypatch.setattr(forest, "grow", watched)
+    assert len(fit(rows).trees) == 7
+
+
 def test_finds_the_rule_and_scores_again_after_loading(rows, tmp_path):
     train, other = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
     model = PipelineModel([fit(train)])
@@ -69,3 +83,10 @@ def test_one_class_or_few_rows(rows):
 def test_large_forests_of_the_ensemble_are_grown_node_by_node():
     # counts for every node over the whole table took hours for deep trees on a large matrix
     assert [type(e).__name__ for e in base_estimators()] == ["Forest", "GBTClassifier", "Forest", "Forest"]
+
+
+def test_base_models_are_fitted_at_the_same_time(rows, monkeypatch):
+    both = Barrier(2, timeout=20)  # passed only if two fits wait for each other
+    monkeypatch.setattr(stacking, "base_estimators", lambda *_: [SimpleNamespace(fit=lambda train: both.wait() * 0 + i) for i in (1, 2)])
+    monkeypatch.setattr(stacking, "PipelineModel", list)
+    assert len(stacking.fit_bases(rows)) == 2
