@@ -214,11 +214,13 @@ def base_model_scores(spark, data_dir, base_models: dict | None = None, partitio
     """Class-1 probabilities of the ensemble's bases for every matrix row."""
     rows = _rows(spark, data_dir, partitions)
     names = list(base_models or stacking.BASE_MODELS)
-    bases = stacking.fit_bases(_train(rows), base_models)
+    train = _train(rows).persist()
+    bases = stacking.fit_bases(train, base_models)
+    train.unpersist()
     scored = stacking.base_scores(bases, rows.select("id", "split", "label", "fv"), names).select("id", "split", "label", *names)
     scored = stored(scored, f"{shared_dir(spark)}/base_scores/{uuid.uuid4().hex}")  # so that rows pass through the trees once
     valid = scored.where(F.col("split") == "validation")
-    report(spark, "base models", {f"{n} validation AUC": metrics.auc_value(valid, n) for n in names})
+    report(spark, "base models", {f"{r.model} validation AUC": r.auc for r in stacking.aucs(valid, names).collect()})
     return scored
 
 
@@ -255,7 +257,9 @@ def stacked_ensemble(spark, data_dir, save_to: str | None = None,
     shared folder (or ``save_to``) so it can score later.  The validation AUCs
     of the ensemble and of each base are reported."""
     rows = _rows(spark, data_dir, partitions).select("id", "split", "label", "fv")
-    model = stacking.fit_stacked_ensemble(_train(rows), base_models)
+    train = _train(rows).persist()
+    model = stacking.fit_stacked_ensemble(train, base_models)
+    train.unpersist()
     path = save_to or f"{shared_dir(spark)}/models/stacked_ensemble"
     model.write().overwrite().save(path)
     names = list(base_models or stacking.BASE_MODELS)

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.ml import stacking, tuning
+from riskloom.ml import forest, stacking, tuning
 from riskloom.ml.data import training_rows
 from riskloom.ml.metrics import exact_auc
 from riskloom.ml.reports import reported_measures
@@ -42,6 +42,19 @@ def test_saved_ensemble_scores_the_same(spark, sf001, tmp_path):
     assert [r.model for r in stacking.measures(again, list(SMALL)).collect()] == ["stacked", "trees", "boosted"]
 
 
+def test_train_rows_pass_through_the_trees_once(spark, planted, monkeypatch):
+    passed, descend = spark.sparkContext.accumulator(0), forest.descend
+
+    def counted(nodes, bins):
+        passed.add(len(bins))
+        return descend(nodes, bins)
+
+    monkeypatch.setattr(forest, "descend", counted)
+    train = training_rows(spark, planted).where("split = 'train'")
+    stacking.fit_stacked_ensemble(train, {"trees": ("forest", 3, 3)})
+    assert passed.value == 3 * train.count()
+
+
 def test_three_way_split_refines_the_two_way_one(spark, sf001):
     two = ml.split_dataset(spark, sf001).withColumnRenamed("split", "two")
     both = ml.three_way_split(spark, sf001).join(two, "id")
