@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -293,8 +295,10 @@ def select_risk_model(spark, data_dir, save_to: str | None = None,
     rows = _rows(spark, data_dir, partitions).withColumn("split", three_way_split_column())
     report(spark, "model choice, rows", {r.split: r.rows for r in split_sizes(rows).collect()})
     train = _train(rows).persist()
-    stacked = stacking.fit_stacked_ensemble(train, base_models)
-    linear = {"logistic": models.train_logistic(train), "svm": models.train_linear_svm(train)}
+    with ThreadPool(1) as pool:  # the linear models take many short passes, which fit in beside the ensemble's long ones
+        fitting = pool.map_async(inheritable_thread_target(spark)(lambda fit: fit(train)), [models.train_logistic, models.train_linear_svm], 1)
+        stacked = stacking.fit_stacked_ensemble(train, base_models)
+        linear = dict(zip(["logistic", "svm"], fitting.get()))
     train.unpersist()
     bases = list(base_models or stacking.BASE_MODELS)
     fitted = {**dict(zip(bases, stacked.stages)), **{n: t.model for n, t in linear.items()}, "stacked": stacked}

@@ -1,5 +1,7 @@
 """Grid searches, ensembles and the end-to-end scorer, with small models."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -7,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.ml import forest, stacking, tuning
+from riskloom.ml import forest, models, stacking, tuning
 from riskloom.ml.data import training_rows
 from riskloom.ml.metrics import exact_auc
 from riskloom.ml.reports import reported_measures
@@ -55,6 +57,13 @@ def test_train_rows_pass_through_the_trees_once(spark, planted, monkeypatch):
     assert passed.value == 3 * train.count()
 
 
+def test_linear_models_are_fitted_beside_the_ensemble(spark, planted, tmp_path, monkeypatch):
+    both = Barrier(2, timeout=20)  # passed only if the two fits wait for each other
+    for module, name in ((stacking, "fit_stacked_ensemble"), (models, "train_logistic")):
+        monkeypatch.setattr(module, name, lambda *given, fit=getattr(module, name): (both.wait(), fit(*given))[1])
+    assert ml.select_risk_model(spark, planted, f"{tmp_path}/chosen", SMALL).count() == 5
+
+
 def test_three_way_split_refines_the_two_way_one(spark, sf001):
     two = ml.split_dataset(spark, sf001).withColumnRenamed("split", "two")
     both = ml.three_way_split(spark, sf001).join(two, "id")
