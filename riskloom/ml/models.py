@@ -140,7 +140,8 @@ def _labeled_points(rows: DataFrame):
 
 
 def _dot(weights: list[float], intercept: float):
-    w = F.array(*[F.lit(float(x)) for x in weights])
+    # as text, which is one call for all weights
+    w = F.expr(f"array({', '.join(f"double('{float(x)!r}')" for x in weights)})")
     dot = F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b),
                       F.lit(0.0), lambda acc, x: acc + x)
     return dot + F.lit(float(intercept))
@@ -155,20 +156,23 @@ def labeled_points(rows: DataFrame):
 def train_sgd(train: DataFrame, kind: str = "logistic", iterations: int = 100,
               step: float = 1.0, batch_fraction: float = 1.0, l2: float = 0.01,
               intercept: bool = False, tolerance: float = 0.001,
-              points=None) -> Trained:
+              points=None, width: int | None = None) -> Trained:
     """Linear logistic regression or SVM by mini-batch gradient descent on
     the raw features.  Scores: probability of class 1 (logistic, class 1
     above 0.5) or the margin (SVM, class 1 above 0).  ``points`` may hold
-    the training rows already converted by :func:`labeled_points`."""
+    the training rows already converted by :func:`labeled_points`, and
+    ``width`` their number of features."""
     from pyspark.mllib.classification import LogisticRegressionWithSGD, SVMWithSGD
     points = points if points is not None else _labeled_points(train)
+    # without start weights, the trainers look up a row once more for their number
+    start = [0.0] * len(points.first().features) if width is None else [0.0] * width
     if kind == "logistic":
         model = LogisticRegressionWithSGD.train(
             points, iterations=iterations, step=step, miniBatchFraction=batch_fraction,
-            regParam=l2, regType="l2", intercept=intercept, convergenceTol=tolerance)
+            initialWeights=start, regParam=l2, regType="l2", intercept=intercept, convergenceTol=tolerance)
     elif kind == "svm":
         model = SVMWithSGD.train(
-            points, iterations=iterations, step=step, regParam=l2,
+            points, iterations=iterations, step=step, regParam=l2, initialWeights=start,
             miniBatchFraction=batch_fraction, regType="l2", intercept=intercept,
             convergenceTol=tolerance)
     else:

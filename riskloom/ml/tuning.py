@@ -2,15 +2,17 @@
 validation split.
 
 The train and validation rows are persisted once and shared by every
-trial.  Trials run one after another on the cluster (each fit is itself a
-distributed job); only each trial's one-row measures come back to the
-driver, and the trials table is built from those.
+trial.  Fits run one after another on the cluster (each is itself a
+distributed job).  The fitted models are then measured together, since measuring takes
+many short stages whose number does not depend on how many models there are.  Only each
+trial's one-row measures come back to the driver, and the trials table is built from those.
 """
 
 from __future__ import annotations
 
 import itertools
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +59,9 @@ def _boosting(train: DataFrame, p: dict) -> Trained:
 
 
 def _sgd(kind: str):
-    def fit(train: DataFrame, p: dict, points=None) -> Trained:
+    def fit(train: DataFrame, p: dict, points=None, width: int | None = None) -> Trained:
         return train_sgd(train, kind, p["iterations"], p["step"], p["batch_fraction"],
-                         p["l2"], points=points)
+                         p["l2"], points=points, width=width)
     return fit
 
 
@@ -78,10 +80,22 @@ def _param_type(values: list) -> T.DataType:
     return T.IntegerType()
 
 
+def measures(fitted: list[Trained], valid: DataFrame) -> dict[int, list[float | None]]:
+    """The ``METRICS`` of each model on the validation rows, by its number from 1."""
+    scored = reduce(DataFrame.union, [
+        trained.score(valid).select(F.lit(trial).alias("trial"), "label", "score", "prediction")
+        for trial, trained in enumerate(fitted, start=1)]).persist()
+    report = classification_report(scored, "score", "label", prediction="prediction", groups=["trial"])
+    found = {r.trial: [r[m] for m in METRICS] for r in report.collect()}
+    scored.unpersist()
+    return found
+
+
 def grid_search(spark: SparkSession, rows: DataFrame, kind: str,
                 params: dict[str, list] | None = None) -> DataFrame:
     """One row per trial: trial number, parameters, validation measures
-    (as in the classification report, from hard predictions) and seconds."""
+    (as in the classification report, from hard predictions) and seconds: those of
+    the fit and an equal share of those that measuring all models took."""
     params = params or GRIDS[kind]
     fitter = FITTERS[kind]
     train = rows.where(F.col("split") == "train").persist()
@@ -89,16 +103,18 @@ def grid_search(spark: SparkSession, rows: DataFrame, kind: str,
     # the gradient-descent trainers take an RDD of labelled points: convert
     # the train rows once and share them across the trials
     points = labeled_points(train).persist() if kind in ("logistic", "svm") else None
-    results = []
+    fits = []
     try:
-        for trial, p in enumerate(grid(params), start=1):
+        width = len(points.first().features) if points is not None else None
+        for p in grid(params):
             t0 = time.perf_counter()
-            trained = fitter(train, p, points) if points is not None else fitter(train, p)
-            scored = trained.score(valid)
-            rep = classification_report(scored, "score", "label",
-                                        prediction="prediction").first()
-            seconds = time.perf_counter() - t0
-            results.append((trial, *p.values(), *[rep[m] for m in METRICS], seconds))
+            trained = fitter(train, p, points, width) if points is not None else fitter(train, p)
+            fits.append((trained, time.perf_counter() - t0))
+        t0 = time.perf_counter()
+        measured = measures([trained for trained, _ in fits], valid)
+        share = (time.perf_counter() - t0) / max(len(fits), 1)
+        results = [(trial, *p.values(), *measured.get(trial, [None] * len(METRICS)), seconds + share)
+                   for trial, (p, (_, seconds)) in enumerate(zip(grid(params), fits), start=1)]
     finally:
         train.unpersist()
         valid.unpersist()

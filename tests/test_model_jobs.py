@@ -57,6 +57,22 @@ def test_train_rows_pass_through_the_trees_once(spark, planted, monkeypatch):
     assert passed.value == 3 * train.count()
 
 
+def test_trials_are_measured_together_and_as_if_alone(spark, monkeypatch):
+    features = F.array(F.rand(1) - 0.5, F.rand(2) - 0.5)
+    rows = spark.range(400).select(F.col("id").cast("string").alias("id"), features.alias("features"), F.rand(3).alias("noise"))
+    rows = rows.select("id", "features", (F.col("features")[0] + F.col("noise") > 0.5).cast("double").alias("label"),
+                       F.when(F.col("id") % 4 == 0, "validation").otherwise("train").alias("split")).persist()
+    reports, measure = [], tuning.classification_report
+    monkeypatch.setattr(tuning, "classification_report", lambda *given, **more: reports.append(1) or measure(*given, **more))
+    params = {"iterations": [3], "step": [0.1, 1.0], "batch_fraction": [1.0], "l2": [0.5, 2.0]}
+    trials = tuning.grid_search(spark, rows, "svm", params).orderBy("trial").collect()
+    assert len(reports) == 1 and len(trials) == 4
+    for trial in trials:
+        fitted = models.train_sgd(rows.where("split = 'train'"), "svm", **{n: trial[n] for n in params})
+        alone = measure(fitted.score(rows.where("split = 'validation'")), "score", "label", prediction="prediction").first()
+        assert [trial[m] for m in tuning.METRICS] == pytest.approx([alone[m] for m in tuning.METRICS])
+
+
 def test_linear_models_are_fitted_beside_the_ensemble(spark, planted, tmp_path, monkeypatch):
     both = Barrier(2, timeout=20)  # passed only if the two fits wait for each other
     for module, name in ((stacking, "fit_stacked_ensemble"), (models, "train_logistic")):
