@@ -52,6 +52,23 @@ def _choices(seed: int, tree: int, numbers: np.ndarray, features: int) -> np.nda
     return np.argpartition(mixed(nodes, np.arange(features)), width - 1, axis=1)[:, :width]
 
 
+def _node_counts(cells: np.ndarray, rows: np.ndarray, weight: np.ndarray, classes: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Rows and positive rows (2, choices, bins) of one node, given its ``rows`` of ``cells``; ``classes`` is ``BINS`` for positive ones.
+
+    Two features are counted at once, by the pairs of their bins: adding up the weights takes longer than pairing."""
+    counts = np.empty((2, len(choices), BINS))
+    for i in range(0, len(choices), 2):
+        slots = cells[:, choices[i]].take(rows) + classes
+        if i + 1 < len(choices):
+            slots = np.multiply(cells[:, choices[i + 1]].take(rows), 2 * BINS, dtype="u2") + slots
+            pairs = np.bincount(slots, weight, 2 * BINS * BINS).reshape(BINS, 2, BINS)
+            counts[:, i], counts[:, i + 1] = pairs.sum(axis=0), pairs.sum(axis=2).T
+        else:
+            counts[:, i] = np.bincount(slots, weight, 2 * BINS).reshape(2, BINS)
+    counts[0] += counts[1]
+    return counts
+
+
 def _counts(cells: np.ndarray, rows: np.ndarray, weight: np.ndarray, positive: np.ndarray, at: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """Rows and positive rows (2, nodes, choices, bins) of the nodes ``at`` which the chosen ``rows`` of ``cells`` are."""
     nodes, width = choices.shape
@@ -64,9 +81,7 @@ def _counts(cells: np.ndarray, rows: np.ndarray, weight: np.ndarray, positive: n
         rows, weight, classes, at = rows[order], weight[order], classes[order], at[order]
         for node in alone:
             own = slice(end[node] - size[node], end[node])
-            for i, feature in enumerate(choices[node]):
-                slots = cells[:, feature].take(rows[own]) + classes[own]
-                counts[:, node, i] = np.bincount(slots, weight[own], 2 * BINS).reshape(2, BINS)
+            counts[:, node] = _node_counts(cells, rows[own], weight[own], classes[own], choices[node])
         left = size[at] < ALONE_ROWS
         rows, weight, classes, at = rows[left], weight[left], classes[left], at[left]
     if len(few):
@@ -75,8 +90,8 @@ def _counts(cells: np.ndarray, rows: np.ndarray, weight: np.ndarray, positive: n
         start = place[at] * 2 * BINS + classes
         for i in range(width):
             slots = start + cells[rows, choices[:, i].take(at)]
-            counts[:, few, i] = np.bincount(slots, weight, len(few) * 2 * BINS).reshape(-1, 2, BINS).swapaxes(0, 1)
-    counts[0] += counts[1]
+            found = np.bincount(slots, weight, len(few) * 2 * BINS).reshape(-1, 2, BINS)
+            counts[0, few, i], counts[1, few, i] = found.sum(axis=1), found[:, 1]
     return counts
 
 
@@ -97,11 +112,36 @@ def _best_splits(counts: np.ndarray, choices: np.ndarray):
 def grow(cells: np.ndarray, weight: np.ndarray, seed: int, tree: int, number: int, max_depth: int) -> np.ndarray:
     """The nodes below and including node ``number``, given the rows that reach it: bins, and the label last.
 
-    Rows of weight 0 are left out."""
-    cells, positive = np.asfortranarray(cells), cells[:, -1].astype("i8")
+    Rows of weight 0 are left out.  Nodes of many rows are split one by one, each with its rows side by side;
+    the others follow together."""
+    cells, positive, weight = np.asfortranarray(cells), cells[:, -1].astype("i8"), weight.astype("f8")
     drawn = np.flatnonzero(weight)
-    grown, size = [], 1
-    waiting = [(drawn, np.zeros(len(drawn), "i8"), np.array([number]), np.array([0]))]
+    grown, size, small = [], 1, []
+    level = [(number, 0, drawn, weight[drawn], cells[drawn, -1] * np.uint8(BINS))]
+    while level:
+        small += [node for node in level if len(node[2]) < ALONE_ROWS or node[0] >= 2**max_depth]
+        level = [node for node in level if len(node[2]) >= ALONE_ROWS and node[0] < 2**max_depth]
+        if not level:
+            break
+        numbers, places, *_ = zip(*level)
+        choices = _choices(seed, tree, np.array(numbers), cells.shape[1] - 1)
+        counts = np.stack([_node_counts(cells, *node[2:], own) for node, own in zip(level, choices)], axis=1)
+        nodes, below = np.zeros(len(level), NODE), []
+        nodes["feature"], cuts, _, _ = _best_splits(counts, choices)
+        n, p = counts[:, :, 0].sum(axis=-1)
+        nodes["share"] = p / n
+        for i in np.flatnonzero(nodes["feature"] >= 0):
+            nodes["cut"][i], nodes["child"][i] = cuts[i], size
+            right = cells[:, nodes["feature"][i]].take(level[i][2]) > cuts[i]
+            for side, own in enumerate((np.flatnonzero(~right), np.flatnonzero(right))):
+                below.append((2 * numbers[i] + side, size + side, *(values.take(own) for values in level[i][2:])))
+            size += 2
+        grown.append((np.array(places), nodes))
+        level = below
+    waiting = []
+    if small:
+        numbers, places, rows, *_ = zip(*small)
+        waiting.append((np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array(numbers), np.array(places)))
     while waiting:
         rows, at, numbers, places = waiting.pop()
         if len(numbers) > NODES_TOGETHER:

@@ -66,6 +66,37 @@ def test_trees_of_a_small_table_are_grown_from_the_same_rows(rows, monkeypatch):
     assert len(fit(rows).trees) == 7
 
 
+@pytest.fixture(scope="module")
+def cells():
+    """Made-up bins of 25 features, and a label that depends on two of them."""
+    draw = np.random.default_rng(4)
+    bins = draw.integers(0, forest.BINS, (6000, 25))
+    label = bins[:, 0] + bins[:, 1] + draw.integers(0, 12, 6000) > 36
+    return np.column_stack([bins, label]).astype("u1"), draw.poisson(1, 6000)
+
+
+def test_trees_do_not_depend_on_which_nodes_are_counted_alone(cells, monkeypatch):
+    found = []
+    for rows in (1, 700, 10_000):
+        monkeypatch.setattr(forest, "ALONE_ROWS", rows)
+        nodes = forest.grow(*cells, 3, 0, 1, 8)
+        found.append((len(nodes), nodes["share"][forest.descend(nodes, cells[0])].tolist()))
+    assert found[0] == found[1] == found[2] and found[0][0] > 50
+
+
+def test_a_large_node_adds_up_its_rows_less_than_once_for_each_feature(cells, monkeypatch):
+    added, bincount = [], np.bincount
+
+    def watched(values, *rest, **named):
+        added.append(len(values))
+        return bincount(values, *rest, **named)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    assert len(forest.grow(*cells, 3, 0, 1, 1)) == 3
+    # five features to choose from take three sums, and the shares of the two leaves take two
+    assert sum(added) <= 5 * np.count_nonzero(cells[1])
+
+
 def test_finds_the_rule_and_scores_again_after_loading(rows, tmp_path):
     train, other = rows.where("id % 3 > 0"), rows.where("id % 3 = 0")
     model = PipelineModel([fit(train)])
