call_before_message: move calls and messages once

Symptom: The job shuffled about nine times its input: 718 MB for 80 MB of call and message logs.
Evidence: Calls and messages were grouped by day, then by number, then by day again, so that one very common number could not fill a task. Most numbers have a few rows, and each of these five shuffles moved nearly every row.
Fix: Count rows per hash of subscriber and number first. Pairs with up to 100,000 rows are merged in order of time in one window; only larger ones are still merged day by day. Messages without a number pass through the same window instead of a scan of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 493 s, shuffle 7.60 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4087 -> 1832 s, shuffle 45.28 -> 11.01 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 13.03 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 973 -> 479 s, shuffle 6.96 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.03 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -1,20 +1,25 @@
 """Calls seen in order of time: bursts, the call before a message, and calls held at once.
 
-A subscriber may hold a large share of all rows.  So rows are ordered within a
-day, or reduced to one row for each minute or second that a subscriber calls,
-before any of them meet in one task.
+A subscriber may hold a large share of all rows.  So where rows with the same keys
+are many, they are ordered within a day, or reduced to one row for each minute or
+second that a subscriber calls, before any of them meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskloom.functions.packed_time import elapsed_seconds
 from riskloom.sources.logs import with_call_seconds
 
 #: Minutes without a new call that end a session.
 SESSION_GAP = 30
+#: Rows with the same keys that may be ordered in one task, and parts in which rows are counted to find such keys.
+TOGETHER, COUNT_PARTS = 100_000, 65_536
 
 
 def call_sessions(calls: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -37,29 +42,37 @@ def call_sessions(calls: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.count("opp_num").alias("contacts"), (F.sum("dur_s") / 60.0).alias("minutes")).drop("session")
 
 
+def _crowded(keys: list[str], *tables: DataFrame) -> Column:
+    """Whether a row's keys may be shared by more than ``TOGETHER`` rows of the tables.
+
+    Rows are counted per hash of the keys, so that few counts are moved and kept
+    however many keys there are; a key may be called crowded for its neighbours."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(COUNT_PARTS))
+    parts = reduce(DataFrame.union, [t.select(part.alias("part")) for t in tables])
+    full = parts.groupBy("part").count().where(F.col("count") > TOGETHER)
+    return part.isin([r.part for r in full.collect()])
+
+
 def call_before_message(messages: DataFrame, calls: DataFrame) -> DataFrame:
     """Each message with the latest earlier call between the same subscriber and number.
 
     Adds ``call_start_time`` and ``gap_s``, the seconds between; null without such a
-    call.  Messages and calls of a day are merged in order of time; each day begins
-    with the last call of the days before it."""
-    pair = ["id", "opp_num", "day"]
-    call = F.struct(F.col("start_s").alias("s"), F.col("start_time").alias("t"))
-    texted = messages.where("opp_num IS NOT NULL")
-    last = calls.where("opp_num IS NOT NULL").groupBy(*pair).agg(F.max(call).alias("call"))
-    days = last.unionByName(texted.select(*pair).distinct(), allowMissingColumns=True).groupBy(*pair).agg(F.max("call").alias("call"))
-    before = Window.partitionBy("id", "opp_num").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(*pair, F.lit(None).cast("long").alias("at"), F.max("call").over(before).alias("call"))
-    rows = (texted.select(*pair, F.col("start_s").cast("long").alias("at"), F.struct(*messages.columns).alias("message"))
-            .unionByName(calls.where("opp_num IS NOT NULL").select(*pair, F.col("start_s").cast("long").alias("at"), call.alias("call")).distinct(),
-                         allowMissingColumns=True)
-            .unionByName(carried.where("call IS NOT NULL"), allowMissingColumns=True))
+    call.  Messages and calls of a subscriber and number are merged in order of time.
+    Where they are many, each day is merged on its own and begins with the last call
+    of the days before it."""
+    pair = ["id", "opp_num"]  # packed times sort in order of time
+    called = calls.where("opp_num IS NOT NULL").select(*pair, "day", "start_s", F.col("start_time").alias("_call"))
+    crowded = _crowded(pair, messages, called)
+    rows = messages.unionByName(called, allowMissingColumns=True).withColumn("_day", F.when(crowded, F.col("day")))
+    days = rows.where(crowded).groupBy(*pair, "_day").agg(F.max("_call").alias("_call"))
+    before = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("_call", F.max("_call").over(before)).where("_call IS NOT NULL")
     # a call in the message's own second does not count; a null time sorts first
-    earlier = Window.partitionBy(*pair).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    found = rows.withColumn("call", F.max("call").over(earlier)).where("message IS NOT NULL").select("message.*", "call")
-    unknown = messages.where("opp_num IS NULL").withColumn("call", F.lit(None).cast(found.schema["call"].dataType))
-    return found.unionByName(unknown).withColumn("call_start_time", F.col("call.t")).withColumn(
-        "gap_s", (F.col("start_s") - F.col("call.s")).cast("long")).drop("call")
+    earlier = Window.partitionBy(*pair, "_day").orderBy(F.col("start_s").cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    found = (rows.unionByName(carried, allowMissingColumns=True)
+             .withColumn("_before", F.max("_call").over(earlier)).where("_call IS NULL"))
+    return found.select(*messages.columns, F.col("_before").alias("call_start_time"),
+                        (F.col("start_s") - elapsed_seconds("_before")).cast("long").alias("gap_s"))
 
 
 def concurrent_calls(calls: DataFrame, roster: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import uuid
 import numpy as np
 import pytest
 
-from riskloom.operators import contact_graph
+from riskloom.operators import call_chains, contact_graph
 from riskloom.plans import contacts
 from riskloom.session import shared_dir
+from riskloom.sources.schemas import SMS_SCHEMA
 from tests.conftest import assert_frames_match, duck
 
 
@@ -31,6 +32,26 @@ def write_calls(spark, path, calls):
     spark.createDataFrame([("u9", None)], "id string, label int").write.parquet(f"{path}/subscribers.parquet")
 
 
+@pytest.mark.parametrize("together", [100_000, 2])
+def test_last_call_before_each_message(spark, tmp_path, monkeypatch, together):
+    monkeypatch.setattr(call_chains, "TOGETHER", together)  # 2: numbers with more rows are merged day by day
+    write_calls(spark, tmp_path, [("u1", "a", "01100000", "01100100"), ("u1", "a", "01100000", "01100100"), ("u1", "a", "03090000", "03090100"),
+                                  ("u1", None, "01000000", "01000100"), ("u2", "a", "01000000", "01000100"), ("u2", "b", "00235959", "01000100")])
+    # made-up messages: before any call, in a call's own second, days later, twice, without a number, after a call on day 00
+    sent = [("u1", "a", "01090000"), ("u1", "a", "01100000"), ("u1", "a", "02000000"), ("u1", "a", "03080000"), ("u1", "a", "03090001"),
+            ("u1", "a", "03090001"), ("u1", None, "02000000"), ("u1", None, "02000000"), ("u1", None, "02000000"), ("u2", "b", "01000000"), ("u3", "a", "05000000")]
+    spark.createDataFrame([(u, n, None, 11, t, 1) for u, n, t in sent], SMS_SCHEMA).write.parquet(f"{tmp_path}/sms.parquet")
+    got = [(r.id, r.opp_num, r.start_time, r.call_start_time, r.gap_s) for r in contacts.call_before_message(spark, str(tmp_path)).collect()]
+    found = [None, None, ("01100000", 50400), ("01100000", 165600), ("03090000", 1), ("03090000", 1), None, None, None, ("00235959", 1), None]
+    assert sorted(got, key=str) == sorted([(*m, *(f or (None, None))) for m, f in zip(sent, found)], key=str)
+
+
+def test_calls_and_messages_are_moved_once(spark, sf0001, capsys):
+    contacts.call_before_message(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+
+
 def test_sessions_cross_midnight_and_end_after_thirty_minutes(spark, tmp_path):
     write_calls(spark, tmp_path, [("u1", "a", "01234559", "01234700"), ("u1", "b", "02001459", "02001359"), ("u1", "a", "02001459", "02001559"),
                                   ("u1", None, "02004400", "02004400"), ("u2", "a", "02000000", "02000100")])
