@@ -60,7 +60,9 @@ def ingest_usage_log(spark: SparkSession, data_dir: str, out_dir: str,
 def _audit(log: str, raw: DataFrame, valid: DataFrame, rejects: DataFrame,
            roster: DataFrame, day: str) -> DataFrame:
     """One row of counts for a log.  Equal rows are counted together first, then
-    per subscriber, so a heavy subscriber reaches the roster join as one row."""
+    per subscriber, so a heavy subscriber reaches the roster join as one row.
+    Every input row is written either as valid or as rejected, so their counts add
+    up to those of the input, and ``raw`` only names the columns."""
     off_period = ~F.coalesce(F.col(day).between(1, PERIOD_DAYS), F.lit(False))
     per_id = (valid.groupBy(*{*raw.columns, day}).agg(F.count(F.lit(1)).alias("n"))
               .groupBy("id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"),
@@ -74,10 +76,9 @@ def _audit(log: str, raw: DataFrame, valid: DataFrame, rejects: DataFrame,
             .agg(total("n").alias("valid_cnt"), total("repeats").alias("repeat_cnt"),
                  total(F.when(F.col("known").isNull(), F.col("n"))).alias("off_roster_cnt"),
                  total("off_period").alias("off_period_cnt"))
-            .select(F.lit(log).alias("log"),
-                    raw.select(F.count(F.lit(1))).scalar().alias("row_cnt"), "valid_cnt",
-                    rejects.select(F.count(F.lit(1))).scalar().alias("rejected_cnt"),
-                    "repeat_cnt", "off_roster_cnt", "off_period_cnt"))
+            .withColumn("rejected_cnt", rejects.select(F.count(F.lit(1))).scalar())
+            .select(F.lit(log).alias("log"), (F.col("valid_cnt") + F.col("rejected_cnt")).alias("row_cnt"),
+                    "valid_cnt", "rejected_cnt", "repeat_cnt", "off_roster_cnt", "off_period_cnt"))
 
 
 def ingest_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -3,8 +3,8 @@
 import tempfile
 
 from riskloom.plans import ingest
-from riskloom.sources.logs import LogTables
-from riskloom.sources.schemas import SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
+from riskloom.sources.logs import LogTables, load_roster
+from riskloom.sources.schemas import ROSTER_SCHEMA, SMS_SCHEMA, USAGE_SCHEMA, VOICE_SCHEMA
 from tests.conftest import assert_frames_match, duck
 
 
@@ -32,6 +32,24 @@ def test_audit_matches_sql_and_reruns_agree(spark, odd, tmp_path):
     assert all(r.row_cnt == r.valid_cnt + r.rejected_cnt for r in again.collect())
 
 
+def test_audit_of_repeats_odd_rows_and_empty_logs(spark, tmp_path):
+    # made-up calls: one twice, one without a time, one without an id, one of an unknown subscriber on a late day
+    call = ("u1", None, None, None, "01000000", "01000100", 1, 0)
+    calls = [call, call, ("u1", "a", "1", 11, None, "01000100", 1, 0), (None, *call[1:]), ("u2", "a", "1", 11, "46000000", "46000100", 1, 0)]
+    for name, rows, schema in (("voice", calls, VOICE_SCHEMA), ("sms", [], SMS_SCHEMA), ("subscribers", [("u1", None)], ROSTER_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    (tmp_path / "wa.parquet").mkdir()  # a log without any file
+    got = ingest.ingest_logs(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted(tuple(r) for r in got) == [("sms", 0, 0, 0, 0, 0, 0), ("voice", 5, 3, 2, 1, 1, 1), ("wa", 0, 0, 0, 0, 0, 0)]
+
+
+def test_audit_reads_only_written_rows_and_the_roster(spark, odd, tmp_path, capsys):
+    t, paths = LogTables(spark, odd), ingest.ingest_sms_log(spark, odd, str(tmp_path))
+    valid, rejects = (spark.read.parquet(paths[name]) for name in ("messages", "sms_rejects"))
+    ingest._audit("sms", t.sms(), valid, rejects, load_roster(t.subscribers()), "day").explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
+
+
 def test_logs_handed_on_as_text_come_back_whole(spark, odd, tmp_path):
     back = ingest.delimited_log_round_trip(spark, odd, str(tmp_path))
     assert_frames_match(back.toPandas(), duck(odd, ingest.DELIMITED_LOG_SQL))
