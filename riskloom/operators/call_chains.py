call_sessions: order and sum most subscribers' calls after one shuffle

Symptom: The job shuffled about seven times its input: 361 MB for 50 MB of calls.
Evidence: So that one very active subscriber could not fill a task, every call went through a join by minute, then a grouping by number and one by session. These last three steps moved 307 MB, though nearly all subscribers have a few hundred calls.
Fix: Calls are counted per hash of the subscriber first. Subscribers with up to 10,000 calls are put in order and summed in one task each, after one shuffle; only the others still take the join. call_before_message uses the same count, now against the average, so that it also finds heavy keys in much larger logs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 517 s, shuffle 3.76 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.60 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 2919 -> 1868 s, shuffle 23.02 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 9.59 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 661 -> 478 s, shuffle 3.33 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.53 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -18,23 +18,35 @@ from riskloom.sources.logs import with_call_seconds
 
 #: Minutes without a new call that end a session.
 SESSION_GAP = 30
-#: Rows with the same keys that may be ordered in one task, and parts in which rows are counted to find such keys.
-TOGETHER, COUNT_PARTS = 100_000, 65_536
+#: Calls of a subscriber, and rows of a subscriber and number, that are put in order in one task.
+MOST_CALLS, MOST_WITH_NUMBER = 10_000, 100_000
+#: Parts in which rows are counted to find keys with more.
+COUNT_PARTS = 16_384
 
 
-def call_sessions(calls: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each subscriber's calls in sessions that start less than ``gap`` minutes after one another.
+def _crowded(keys: list[str], most: int, *tables: DataFrame) -> Column:
+    """Whether a row's keys may be shared by more than ``most`` rows of the tables.
 
-    Seconds are cut from start times first.  Returns the first and last start,
-    the calls, the distinct numbers and the summed minutes of every session.
-    Sessions are found among the minutes in which a subscriber calls; calls meet
-    their session by subscriber and minute."""
-    timed = with_call_seconds(calls)
+    Rows are counted per hash of the keys, so that the counts stay few however many
+    keys there are.  Keys are crowded where their part holds over ``most`` rows more
+    than the average one; a few others may share such a part."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(COUNT_PARTS))
+    parts = reduce(DataFrame.union, [t.select(part.alias("part")) for t in tables])
+    counts = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
+    average = sum(counts.values()) / COUNT_PARTS
+    return part.isin([p for p, n in counts.items() if n > average + most])
+
+
+def _with_session(rows: DataFrame, gap: int) -> DataFrame:
+    """Adds the ``session`` of each row: the minute of the call that opens it."""
     earlier = Window.partitionBy("id").orderBy("start_minute")
     opens = F.coalesce(F.col("start_minute") - F.lag("start_minute").over(earlier) >= gap, F.lit(True))
-    minutes = timed.select("id", "start_minute").distinct().withColumn("_opens", F.when(opens, F.col("start_minute")))
-    sessions = minutes.select("id", "start_minute", F.max("_opens").over(earlier).alias("session"))
-    contacts = (timed.join(sessions, ["id", "start_minute"]).groupBy("id", "session", "opp_num")
+    opened = rows.withColumn("_opens", F.when(opens, F.col("start_minute")))
+    return opened.withColumn("session", F.max("_opens").over(earlier)).drop("_opens")
+
+
+def _session_totals(calls: DataFrame) -> DataFrame:
+    contacts = (calls.groupBy("id", "session", "opp_num")
                 .agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"),
                      F.count(F.lit(1)).alias("n"), F.sum("dur_s").alias("dur_s")))
     return contacts.groupBy("id", "session").agg(
@@ -42,15 +54,20 @@ def call_sessions(calls: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.count("opp_num").alias("contacts"), (F.sum("dur_s") / 60.0).alias("minutes")).drop("session")
 
 
-def _crowded(keys: list[str], *tables: DataFrame) -> Column:
-    """Whether a row's keys may be shared by more than ``TOGETHER`` rows of the tables.
+def call_sessions(calls: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each subscriber's calls in sessions that start less than ``gap`` minutes after one another.
 
-    Rows are counted per hash of the keys, so that few counts are moved and kept
-    however many keys there are; a key may be called crowded for its neighbours."""
-    part = F.pmod(F.xxhash64(*keys), F.lit(COUNT_PARTS))
-    parts = reduce(DataFrame.union, [t.select(part.alias("part")) for t in tables])
-    full = parts.groupBy("part").count().where(F.col("count") > TOGETHER)
-    return part.isin([r.part for r in full.collect()])
+    Seconds are cut from start times first.  Returns the first and last start,
+    the calls, the distinct numbers and the summed minutes of every session.
+    A subscriber's calls are put in order and summed in one task.  Where they are
+    many, sessions are found among the minutes in which the subscriber calls, and
+    calls meet their session by subscriber and minute."""
+    timed = with_call_seconds(calls)
+    crowded = _crowded(["id"], MOST_CALLS, calls)
+    few, many = timed.where(~crowded), timed.where(crowded)
+    minutes = _with_session(many.select("id", "start_minute").distinct(), gap)
+    return _session_totals(_with_session(few, gap)).unionByName(
+        _session_totals(many.join(minutes, ["id", "start_minute"])))
 
 
 def call_before_message(messages: DataFrame, calls: DataFrame) -> DataFrame:
@@ -62,7 +79,7 @@ def call_before_message(messages: DataFrame, calls: DataFrame) -> DataFrame:
     of the days before it."""
     pair = ["id", "opp_num"]  # packed times sort in order of time
     called = calls.where("opp_num IS NOT NULL").select(*pair, "day", "start_s", F.col("start_time").alias("_call"))
-    crowded = _crowded(pair, messages, called)
+    crowded = _crowded(pair, MOST_WITH_NUMBER, messages, called)
     rows = messages.unionByName(called, allowMissingColumns=True).withColumn("_day", F.when(crowded, F.col("day")))
     days = rows.where(crowded).groupBy(*pair, "_day").agg(F.max("_call").alias("_call"))
     before = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

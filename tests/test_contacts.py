@@ -32,9 +32,9 @@ def write_calls(spark, path, calls):
     spark.createDataFrame([("u9", None)], "id string, label int").write.parquet(f"{path}/subscribers.parquet")
 
 
-@pytest.mark.parametrize("together", [100_000, 2])
-def test_last_call_before_each_message(spark, tmp_path, monkeypatch, together):
-    monkeypatch.setattr(call_chains, "TOGETHER", together)  # 2: numbers with more rows are merged day by day
+@pytest.mark.parametrize("most", [100_000, 2])
+def test_last_call_before_each_message(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(call_chains, "MOST_WITH_NUMBER", most)  # 2: numbers with more rows are merged day by day
     write_calls(spark, tmp_path, [("u1", "a", "01100000", "01100100"), ("u1", "a", "01100000", "01100100"), ("u1", "a", "03090000", "03090100"),
                                   ("u1", None, "01000000", "01000100"), ("u2", "a", "01000000", "01000100"), ("u2", "b", "00235959", "01000100")])
     # made-up messages: before any call, in a call's own second, days later, twice, without a number, after a call on day 00
@@ -50,9 +50,23 @@ def test_calls_and_messages_are_moved_once(spark, sf0001, capsys):
     contacts.call_before_message(spark, sf0001).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+    contacts.call_sessions(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("most", [100_000, 3])
+def test_sessions_of_repeated_calls_and_calls_without_a_number(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(call_chains, "MOST_CALLS", most)
+    call = ("u1", None, "01000000", "01000030")  # made up: one call three times, then two in later minutes
+    write_calls(spark, tmp_path, [call, call, call, ("u1", "a", "01002959", "01002859"), ("u1", "a", "01005900", "01005900"), ("u2", None, "00235959", "01000059")])
+    got = sorted(tuple(r) for r in contacts.call_sessions(spark, str(tmp_path)).collect())
+    assert got == [("u1", "01000000", "01002959", 4, 1, 0.5), ("u1", "01005900", "01005900", 1, 1, 0.0), ("u2", "00235959", "00235959", 1, 0, 1.0)]
 
 
-def test_sessions_cross_midnight_and_end_after_thirty_minutes(spark, tmp_path):
+@pytest.mark.parametrize("most", [100_000, 2])
+def test_sessions_cross_midnight_and_end_after_thirty_minutes(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(call_chains, "MOST_CALLS", most)  # 2: u1 has more calls and meets its sessions by minute
     write_calls(spark, tmp_path, [("u1", "a", "01234559", "01234700"), ("u1", "b", "02001459", "02001359"), ("u1", "a", "02001459", "02001559"),
                                   ("u1", None, "02004400", "02004400"), ("u2", "a", "02000000", "02000100")])
     got = sorted(tuple(r) for r in contacts.call_sessions(spark, str(tmp_path)).collect())
